@@ -1,0 +1,22 @@
+"""Join helpers: broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side (rows) that is shipped to every executor.  Dimension tables of
+# this project (contracts, series config, calendar, code lists) are far below it
+# at the sizes seen so far; past it the join falls back to a shuffle join and
+# AQE's skew-join handling splits hot keys.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The count runs on the small dimension side only (a cheap job); the large
+    fact side is never counted.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
