@@ -17,27 +17,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR = F.expr("INTERVAL 1 HOUR")
+def one_hour() -> Column:
+    return F.expr("INTERVAL 1 HOUR")
 
-BY_SERIES = Window.partitionBy("series_id").orderBy("date_start")
 
+def by_series() -> Window:
+    """Per-series window in time order."""
+    return Window.partitionBy("series_id").orderBy("date_start")
 
-def dense_series(store: DataFrame) -> DataFrame:
-    """Known facts of ``store`` on a dense per-series hour spine.
 
-    Columns ``series_id, date_start, fact, known``; ``known`` is true where the
-    hour had a fact (largest fact when stored twice), false on filled hours.
+def dense_series(store: DataFrame, values: tuple[str, ...] = ("fact",)) -> DataFrame:
+    """Known values of ``store`` on a dense per-series hour spine.
+
+    Columns ``series_id, date_start, *values, known``; ``known`` is true where
+    the hour had a value of the first column (the largest when stored twice),
+    false on filled hours.
     """
-    rows = store.filter(F.col("fact").isNotNull()).select("series_id", "date_start", "fact")
+    first = values[0]
+    rows = store.filter(F.col(first).isNotNull()).select("series_id", "date_start", *values)
     bounds = rows.groupBy("series_id").agg(F.min("date_start").alias("lo"),
                                            F.max("date_start").alias("hi"))
-    spine = bounds.select("series_id", F.explode(F.sequence("lo", "hi", HOUR)).alias("date_start"),
-                          F.lit(None).cast("double").alias("fact"))
+    spine = bounds.select("series_id", F.explode(F.sequence("lo", "hi", one_hour())).alias("date_start"),
+                          *[F.lit(None).cast("double").alias(v) for v in values])
     return (rows.unionByName(spine)
             .repartition("series_id")
             .groupBy("series_id", "date_start")
-            .agg(F.max("fact").alias("fact"))
-            .withColumn("known", F.col("fact").isNotNull()))
+            .agg(*[F.max(v).alias(v) for v in values])
+            .withColumn("known", F.col(first).isNotNull()))
 
 
 def dense_from_series(series: DataFrame) -> DataFrame:
@@ -47,15 +53,15 @@ def dense_from_series(series: DataFrame) -> DataFrame:
 
 def lag_hours(col: str, k: int) -> Column:
     """Value ``k`` clock hours earlier (on a dense frame)."""
-    return F.lag(col, k).over(BY_SERIES)
+    return F.lag(col, k).over(by_series())
 
 
 def lead_hours(col: str, k: int) -> Column:
     """Value ``k`` clock hours later (on a dense frame)."""
-    return F.lead(col, k).over(BY_SERIES)
+    return F.lead(col, k).over(by_series())
 
 
 def window_stat(fn, col: str, lo: int, hi: int) -> tuple[Column, Column]:
     """Aggregate over rows ``[lo, hi]`` relative to the current hour plus the count of known values."""
-    w = BY_SERIES.rowsBetween(lo, hi)
+    w = by_series().rowsBetween(lo, hi)
     return fn(col).over(w), F.count(col).over(w)

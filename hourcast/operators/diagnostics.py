@@ -7,9 +7,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.operators.dense import BY_SERIES, lag_hours, lead_hours
+from hourcast.operators.dense import by_series, lag_hours, lead_hours
 
-SERIES = Window.partitionBy("series_id")
 
 
 def seasonal_decompose(dense: DataFrame, period: int = 24) -> DataFrame:
@@ -21,7 +20,7 @@ def seasonal_decompose(dense: DataFrame, period: int = 24) -> DataFrame:
     window aggregates over the series partitioning, so nothing is joined back.
     """
     half = period // 2
-    inner = BY_SERIES.rowsBetween(-(half - 1), half - 1)
+    inner = by_series().rowsBetween(-(half - 1), half - 1)
     ends = lag_hours("fact", half) + lead_hours("fact", half)
     trend = F.when(F.count("fact").over(inner) == period - 1,
                    ends / (2.0 * period) + F.sum("fact").over(inner) / float(period))
@@ -31,7 +30,7 @@ def seasonal_decompose(dense: DataFrame, period: int = 24) -> DataFrame:
     t = t.filter("known")
     phase_mean = F.avg(F.col("fact") - F.col("trend")).over(Window.partitionBy("series_id", "phase"))
     t = t.withColumn("_pm", phase_mean)
-    phases = F.collect_set(F.when(F.col("_pm").isNotNull(), F.struct("phase", "_pm"))).over(SERIES)
+    phases = F.collect_set(F.when(F.col("_pm").isNotNull(), F.struct("phase", "_pm"))).over(Window.partitionBy("series_id"))
     t = t.withColumn("_ps", phases)
     centre = F.aggregate("_ps", F.lit(0.0), lambda acc, s: acc + s["_pm"]) / F.size("_ps")
     seasonal = F.col("_pm") - centre

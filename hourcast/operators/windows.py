@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.operators.dense import BY_SERIES, lag_hours, lead_hours
+from hourcast.operators.dense import by_series, lag_hours, lead_hours
 
 
 def lag_columns(n: int = 24, col: str = "fact", prefix: str = "lag_") -> list:
@@ -39,7 +39,7 @@ def rolling_features(dense: DataFrame, n: int = 24) -> DataFrame:
     """
     if n <= 1:
         raise ValueError("rolling window needs n > 1")
-    w = BY_SERIES.rowsBetween(-n, -1)
+    w = by_series().rowsBetween(-n, -1)
     full = F.count("fact").over(w) == n
     return (dense.select("series_id", "date_start", "fact", "known",
                          F.when(full, F.avg("fact").over(w)).alias("rolling_mean"),
@@ -58,7 +58,7 @@ def seasonal_diff(dense: DataFrame, lag_diff: int = 24) -> DataFrame:
 
 def moving_average(dense: DataFrame, n: int = 168) -> DataFrame:
     """Trailing mean over the last ``n`` hours including the current one; NULL until all are known."""
-    w = BY_SERIES.rowsBetween(-(n - 1), 0)
+    w = by_series().rowsBetween(-(n - 1), 0)
     return (dense.select("series_id", "date_start", "fact", "known",
                          F.when(F.count("fact").over(w) == n, F.avg("fact").over(w)).alias("moving_avg"))
             .filter("known").drop("known"))

@@ -126,4 +126,5 @@ def save_artifact(df: DataFrame, path: str, version_col: str = "version") -> Non
 def load_artifact(spark: SparkSession, path: str, version, version_col: str = "version") -> DataFrame:
     """Rows of one saved version (partition pruning reads only that folder)."""
     df = spark.read.parquet(path)
-    return df.filter(F.col(version_col) == F.lit(version))
+    # partition values are compared as text, whatever type discovery inferred
+    return df.filter(F.col(version_col).cast("string") == F.lit(str(version)))

@@ -20,7 +20,7 @@ def boxcox_fit(spark: SparkSession, data_dir: str, end: dt.datetime | None = Non
     params = bc.boxcox_fit(ps.input_series(spark, data_dir), end)
     if not save:
         return params
-    path = artifact_root(spark, "boxcox")
+    path = artifact_root(spark, "boxcox_params")
     version = end.strftime("%Y-%m-%dT%H") if end is not None else "all"
     st.save_artifact(params.withColumn("version", F.lit(version)), path)
     return st.load_artifact(spark, path, version).select("series_id", "n", "const", "best_lambda")
