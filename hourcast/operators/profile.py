@@ -2,8 +2,8 @@
 
 A profile groups each series' hourly facts by (non-working flag, month, hour)
 -- or any other calendar grouping -- and keeps the count, mean, median and the
-1, 2, 25, 75, 98 and 99 % quantiles (linear interpolation between order
-statistics, position ``(n - 1)·p``).  All statistics come from one aggregate.
+1, 2, 25, 75, 98 and 99 % quantiles (linear interpolation ``a + (b - a)·frac``
+between the exact order statistics around position ``(n - 1)·p``).
 
 Outliers lie strictly outside ``[q25 - k·IQR, q75 + k·IQR]`` of their group and
 are replaced by the group median rounded half-to-even.  When the profile is
@@ -45,39 +45,66 @@ def with_groups(series: DataFrame, calendar: DataFrame | None, groups: list[str]
     return out
 
 
-def _percentiles(col: str, exact: bool, accuracy: int) -> Column:
-    levels = [p for _, p in QUANTILES]
-    if exact:
-        return F.percentile(F.col(col), levels)
-    return F.percentile_approx(F.col(col), levels, accuracy)
+def _ranked(keyed: DataFrame, keys: list[str], col: str) -> DataFrame:
+    """Rows of each group with their 1-based rank by value and the group size."""
+    w = Window.partitionBy(*keys).orderBy(F.col(col))
+    return (keyed.filter(F.col(col).isNotNull())
+            .withColumn("_rn", F.row_number().over(w))
+            .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))))
+
+
+def _quantile_parts(p: float) -> tuple[Column, Column, Column]:
+    """Ranks of the two order statistics around position ``(n - 1)·p`` and the fraction between."""
+    pos = (F.col("_n") - 1) * F.lit(p)
+    lo = F.floor(pos)
+    return lo + 1, F.least(lo + 2, F.col("_n")), pos - lo
 
 
-def _stat_columns(q: Column, count: Column, mean: Column) -> list[Column]:
-    return ([count.cast("long").alias("fact_count"), mean.alias("fact_mean")]
-            + [q[i].alias(name) for i, (name, _) in enumerate(QUANTILES)])
+def _exact_stat_aggs(col: str) -> list[Column]:
+    """Profile statistics over ranked rows: ``a + (b - a)·frac`` from exact order statistics."""
+    out = [F.count(col).cast("long").alias("fact_count"), F.avg(col).alias("fact_mean")]
+    for name, p in QUANTILES:
+        r_lo, r_hi, frac = _quantile_parts(p)
+        a = F.max(F.when(F.col("_rn") == r_lo, F.col(col)))
+        b = F.max(F.when(F.col("_rn") == r_hi, F.col(col)))
+        out.append((a + (b - a) * F.first(frac)).alias(name))
+    return out
 
 
 def seasonal_profile(series: DataFrame, calendar: DataFrame | None = None,
                      groups: list[str] = DEFAULT_GROUPS, exact: bool = True,
                      accuracy: int = 10000, col: str = "fact") -> DataFrame:
-    """Profile rows ``(series_id, *groups, fact_count, fact_mean, ...)`` from one aggregate.
+    """Profile rows ``(series_id, *groups, fact_count, fact_mean, ...)``.
 
+    Exact quantiles interpolate between exact order statistics found by a rank
+    window over the group (a sort that spills, not an in-memory buffer); the
+    aggregate reuses the window's partitioning, so there is one shuffle.
     ``exact=False`` uses ``percentile_approx`` (rank error at most
-    ``1/accuracy`` of the group) for very many series.
+    ``1/accuracy`` of the group) in one partial aggregate, for very many series.
     """
     keyed = with_groups(series, calendar, groups)
-    agg = keyed.groupBy("series_id", *groups).agg(
-        F.count(col).alias("_n"), F.avg(col).alias("_m"), _percentiles(col, exact, accuracy).alias("_q"))
-    return agg.select("series_id", *groups, *_stat_columns(F.col("_q"), F.col("_n"), F.col("_m")))
+    keys = ["series_id", *groups]
+    if exact:
+        return _ranked(keyed, keys, col).groupBy(*keys).agg(*_exact_stat_aggs(col))
+    levels = [p for _, p in QUANTILES]
+    agg = keyed.groupBy(*keys).agg(F.count(col).alias("_n"), F.avg(col).alias("_m"),
+                                   F.percentile_approx(F.col(col), levels, accuracy).alias("_q"))
+    return agg.select(*keys, F.col("_n").cast("long").alias("fact_count"), F.col("_m").alias("fact_mean"),
+                      *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(QUANTILES)])
 
 
-def with_profile(series: DataFrame, calendar: DataFrame | None, groups: list[str] = DEFAULT_GROUPS,
-                 exact: bool = True) -> DataFrame:
+def with_profile(series: DataFrame, calendar: DataFrame | None, groups: list[str] = DEFAULT_GROUPS) -> DataFrame:
     """Attach each hour's own group statistics as window aggregates (no join back)."""
-    keyed = with_groups(series, calendar, groups)
-    w = Window.partitionBy("series_id", *groups)
-    q = _percentiles("fact", exact, 10000).over(w)
-    return keyed.select("*", *_stat_columns(q, F.count("fact").over(w), F.avg("fact").over(w)))
+    keys = ["series_id", *groups]
+    ranked = _ranked(with_groups(series, calendar, groups), keys, "fact")
+    w = Window.partitionBy(*keys)
+    cols = [F.count("fact").over(w).cast("long").alias("fact_count"), F.avg("fact").over(w).alias("fact_mean")]
+    for name, p in QUANTILES:
+        r_lo, r_hi, frac = _quantile_parts(p)
+        a = F.max(F.when(F.col("_rn") == r_lo, F.col("fact"))).over(w)
+        b = F.max(F.when(F.col("_rn") == r_hi, F.col("fact"))).over(w)
+        cols.append((a + (b - a) * frac).alias(name))
+    return ranked.select(*[c for c in ranked.columns if c not in ("_rn", "_n")], *cols)
 
 
 def outlier_flag(k: float = K_DEFAULT, col: str = "fact") -> Column:

@@ -91,3 +91,77 @@ def artifact_roundtrip(spark: SparkSession, data_dir: str, version: dt.datetime
     save_profile(spark, prof, v)
     back = load_profile(spark, v)
     return back.select("series_id", F.col("version").cast("date"), *pf.DEFAULT_GROUPS, *pf.STATS)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+_INPUT = """SELECT series_id, date_start, max(fact) AS fact FROM series_store
+            WHERE fact IS NOT NULL GROUP BY ALL"""
+
+GROUPED_INPUT_SQL = f"""
+SELECT s.*, (c.day IS NOT NULL)::INT AS weekend, month(s.date_start) AS month, hour(s.date_start) AS hour
+FROM ({_INPUT}) s LEFT JOIN (SELECT DISTINCT day FROM nonwork_days) c ON c.day = s.date_start::DATE
+"""
+
+def _quantile_sql(p: float) -> str:
+    """Linear interpolation a + (b - a)·frac between exact order statistics of the sorted list ``l``."""
+    pos = f"((n - 1) * {p})"
+    lo = f"(floor{pos}::BIGINT + 1)"
+    hi = f"least(floor{pos}::BIGINT + 2, n)"
+    return f"(l[{lo}] + (l[{hi}] - l[{lo}]) * ({pos} - floor{pos}))"
+
+
+_LEVELS = [("fact_median", 0.5), ("fact_q25", 0.25), ("fact_q75", 0.75), ("fact_q2", 0.02),
+           ("fact_q98", 0.98), ("fact_q1", 0.01), ("fact_q99", 0.99)]
+
+
+def _profile_sql(source: str, keys: str) -> str:
+    stats = ", ".join(f"{_quantile_sql(p)} AS {name}" for name, p in _LEVELS)
+    return f"""
+SELECT {keys}, n AS fact_count, m AS fact_mean, {stats}
+FROM (SELECT {keys}, count(fact) AS n, avg(fact) AS m, list_sort(list(fact)) AS l FROM ({source}) GROUP BY ALL)
+"""
+
+
+SEASONAL_PROFILE_SQL = _profile_sql(GROUPED_INPUT_SQL, "series_id, weekend, month, hour")
+
+SEASONAL_PROFILE_BY_WEEKDAY_SQL = _profile_sql(
+    f"SELECT series_id, isodow(date_start) - 1 AS weekday, hour(date_start) AS hour, fact FROM ({_INPUT})",
+    "series_id, weekday, hour")
+
+GROUP_SIZE_HISTOGRAM_SQL = f"""
+SELECT series_id, group_size, sum(group_size)::BIGINT AS n_rows
+FROM (SELECT series_id, count(*) AS group_size FROM ({GROUPED_INPUT_SQL}) GROUP BY series_id, weekend, month, hour)
+GROUP BY ALL
+"""
+
+WITH_PROFILE_SQL = f"""
+SELECT g.*, p.* EXCLUDE (series_id, weekend, month, hour)
+FROM ({GROUPED_INPUT_SQL}) g JOIN ({SEASONAL_PROFILE_SQL}) p USING (series_id, weekend, month, hour)
+"""
+
+OUTLIER_REPORT_SQL = f"""
+SELECT series_id, count(*) AS n,
+  count(*) FILTER (fact < fact_q25 - 1.5 * (fact_q75 - fact_q25) OR fact > fact_q75 + 1.5 * (fact_q75 - fact_q25)) AS out_iqr15,
+  100.0 * out_iqr15 / n AS pct_iqr15,
+  count(*) FILTER (fact < fact_q25 - 1.2 * (fact_q75 - fact_q25) OR fact > fact_q75 + 1.2 * (fact_q75 - fact_q25)) AS out_iqr12,
+  100.0 * out_iqr12 / n AS pct_iqr12,
+  count(*) FILTER (fact < fact_q1 OR fact > fact_q99) AS out_q1_q99, 100.0 * out_q1_q99 / n AS pct_q1_q99,
+  count(*) FILTER (fact < fact_q2 OR fact > fact_q98) AS out_q2_q98, 100.0 * out_q2_q98 / n AS pct_q2_q98
+FROM ({WITH_PROFILE_SQL}) GROUP BY series_id
+"""
+
+REPLACE_OUTLIERS_SQL = f"""
+SELECT series_id, date_start, fact,
+  CASE WHEN replaced THEN round_even(fact_median, 0) ELSE fact END AS fact_clean, replaced
+FROM (SELECT *, (fact < fact_q25 - 1.5 * (fact_q75 - fact_q25)
+                 OR fact > fact_q75 + 1.5 * (fact_q75 - fact_q25)) AS replaced FROM ({WITH_PROFILE_SQL}))
+"""
+
+REPLACE_OUTLIERS_PAST_YEARS_SQL = f"""
+SELECT series_id, date_start, fact,
+  CASE WHEN replaced THEN round_even(fact_median, 0) ELSE fact END AS fact_clean, replaced
+FROM (SELECT *, (fact < fact_q25 - 1.5 * (fact_q75 - fact_q25)
+                 OR fact > fact_q75 + 1.5 * (fact_q75 - fact_q25)) AND year(date_start) <> 2025 AS replaced
+      FROM ({WITH_PROFILE_SQL}))
+"""

@@ -107,3 +107,72 @@ def replace_best(spark: SparkSession, data_dir: str, month: dt.datetime = SCORE_
     out = trials.replace_best(best_t.read(), tuning_t.read(), month)
     v = best_t.write(out)
     return tables.read_path(spark, best_t.path_of(v), "best_trials")
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+_INPUT = """SELECT series_id, date_start, max(fact) AS fact FROM series_store
+            WHERE fact IS NOT NULL GROUP BY ALL"""
+
+
+def naive_sql(first_origin: str, last_origin: str) -> str:
+    """Seasonal-naive (y, p) pairs at complete midnight origins in ``[first, last]``."""
+    return f"""
+SELECT * FROM (
+  SELECT a.series_id, date_trunc('day', a.date_start) AS origin, hour(a.date_start) AS h, a.fact AS y, b.fact AS p,
+         count(*) OVER (PARTITION BY a.series_id, date_trunc('day', a.date_start)) AS n
+  FROM ({_INPUT}) a JOIN ({_INPUT}) b ON b.series_id = a.series_id AND b.date_start = a.date_start - INTERVAL 24 HOUR
+  WHERE date_trunc('day', a.date_start) BETWEEN TIMESTAMP '{first_origin}' AND TIMESTAMP '{last_origin}')
+WHERE n = 24
+"""
+
+
+_NAIVE = naive_sql("2025-03-01", "2025-03-24")
+
+_R2 = "CASE WHEN count(*) < 2 THEN NULL WHEN var_pop(y) = 0 THEN (sum((y - p) ^ 2) = 0)::INT ELSE 1 - sum((y - p) ^ 2) / (var_pop(y) * count(*)) END"
+
+ERROR_METRICS_SQL = f"""
+WITH n AS ({_NAIVE}),
+h AS (SELECT series_id, h, sqrt(avg((y - p) ^ 2)) AS rmse_h FROM n GROUP BY ALL)
+SELECT series_id, count(DISTINCT origin) AS n_origins, round_even(avg(abs(y - p)), 2) AS mae,
+  round_even(avg(abs(y - p) / (y + 1)), 2) AS mape,
+  round_even(any_value((SELECT avg(rmse_h) FROM h WHERE h.series_id = n.series_id)), 2) AS rmse,
+  round_even(avg((y - p) ^ 2), 2) AS mse
+FROM n GROUP BY series_id
+"""
+
+R2_BY_ORIGIN_SQL = f"""
+SELECT series_id, count(*) AS n_origins, round_even(avg(r2), 2) AS r2
+FROM (SELECT series_id, origin, {_R2} AS r2 FROM ({_NAIVE}) GROUP BY ALL) GROUP BY series_id
+"""
+
+SCORES_BY_HORIZON_SQL = f"""
+SELECT series_id, h AS hour, round_even(sqrt(avg((y - p) ^ 2)), 2) AS rmse, round_even(avg(abs(y - p)), 2) AS mae,
+  round_even(avg(abs(y - p) / (y + 1)), 2) AS mape, round_even({_R2}, 2) AS r2
+FROM ({_NAIVE}) GROUP BY ALL
+"""
+
+TRAINING_PERIODS_SQL = """
+SELECT c.series_id, 'model_cb_' || c.series_id || '_01032025.cbm' AS model_name,
+  min(s.date_start) AS date_start_train, TIMESTAMP '2025-01-31 23:00' AS date_end_train,
+  TIMESTAMP '2025-02-01' AS date_start_test, TIMESTAMP '2025-02-28 23:00' AS date_end_test,
+  TIMESTAMP '2025-03-01' AS date_start_plan, TIMESTAMP '2025-03-31 23:00' AS date_end_plan
+FROM series_config c JOIN series_store s ON s.series_id = c.series_id
+WHERE s.fact IS NOT NULL AND s.date_start < TIMESTAMP '2025-03-01' GROUP BY c.series_id
+"""
+
+BEST_TRIAL_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_name
+      ORDER BY mape_test, depth, iter, rmse_test NULLS LAST, time, rmse_train NULLS LAST,
+               date_start_train, techn_proc) AS rn
+  FROM (SELECT DISTINCT * FROM tuning_trials) WHERE mape_test IS NOT NULL) WHERE rn = 1
+"""
+
+BEST_PARAMS_LOOKUP_SQL = """
+SELECT series_id, model_name, depth, iter FROM (
+  SELECT c.series_id, b.model_name, b.depth, b.iter,
+         row_number() OVER (PARTITION BY c.series_id ORDER BY b.mape_test NULLS LAST, b.depth, b.iter) AS rn
+  FROM series_config c JOIN best_trials b ON b.model_name = 'model_cb_' || c.series_id || '_01032025.cbm')
+WHERE rn = 1
+"""

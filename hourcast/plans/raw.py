@@ -96,3 +96,90 @@ def operations_quality_report(spark: SparkSession, data_dir: str, quarantine: bo
         # one version per run; readers take the newest complete one
         q.write.mode("errorifexists").parquet(st.next_version_path(spark, root))
     return quality.operations_quality(classified)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what the jobs above return; the test suite compares the two.
+
+QUALIFYING_OPERATIONS_SQL = """
+SELECT DISTINCT o.series_id, o.ts, o.oper_id,
+       o.ts + to_hours(c.offset_hours) AS local_ts
+FROM operations o
+JOIN series_config c ON c.series_id = o.series_id AND c.mode = 'count'
+JOIN contracts k ON k.contract_id = o.contract_id AND k.status IN (2, 3, 17)
+JOIN products p ON p.product_id = k.product_id AND p.kind = 3
+WHERE o.code IS NOT NULL AND o.code NOT IN (SELECT code FROM excluded_codes)
+"""
+
+DISTINCT_OPERATIONS_SQL = """
+SELECT series_id, ts, oper_id, count(*) AS n_copies FROM operations GROUP BY ALL
+"""
+
+HOURLY_COUNT_SQL = """
+SELECT series_id, date_trunc('hour', ts) AS hour, count(*) AS n FROM operations GROUP BY ALL
+"""
+
+HOURLY_SUM_SQL = """
+SELECT item_id, date_trunc('hour', TIMESTAMP '1970-01-01' + to_seconds(epoch_s)) AS hour,
+       sum(value) AS total, count(*) AS n
+FROM metric_samples GROUP BY ALL
+"""
+
+FILL_GAPS_SQL = f"""
+WITH q AS ({QUALIFYING_OPERATIONS_SQL}),
+spine AS (
+  SELECT c.series_id, h AS date_start
+  FROM series_config c,
+       generate_series(TIMESTAMP '2025-03-01', TIMESTAMP '2025-03-31 23:00', INTERVAL 1 HOUR) t(h)
+  WHERE c.mode = 'count'),
+n AS (SELECT series_id, date_trunc('hour', local_ts) AS date_start, count(*) AS n FROM q GROUP BY ALL)
+SELECT s.series_id, s.date_start, coalesce(n.n, 0)::DOUBLE AS fact
+FROM spine s LEFT JOIN n USING (series_id, date_start)
+"""
+
+OPERATION_EXTRACT_SQL = f"""
+SELECT series_id, local_ts, oper_id FROM ({QUALIFYING_OPERATIONS_SQL})
+WHERE local_ts >= TIMESTAMP '2025-03-27' AND local_ts < TIMESTAMP '2025-03-28'
+"""
+
+METRIC_EXTRACT_SQL = """
+SELECT c.series_id, TIMESTAMP '1970-01-01' + to_seconds(m.epoch_s) + to_hours(c.offset_hours) AS local_ts, m.value
+FROM metric_samples m JOIN series_config c ON c.item_id = m.item_id AND c.mode = 'sum'
+WHERE TIMESTAMP '1970-01-01' + to_seconds(m.epoch_s) + to_hours(c.offset_hours) >= TIMESTAMP '2025-03-27'
+  AND TIMESTAMP '1970-01-01' + to_seconds(m.epoch_s) + to_hours(c.offset_hours) < TIMESTAMP '2025-03-28'
+"""
+
+INCIDENT_EXTRACT_SQL = """
+SELECT i.ticket, m.series_id, i.service, i.started, i.ended
+FROM incidents i JOIN service_map m ON m.service = i.service
+WHERE i.started >= TIMESTAMP '2024-01-01' AND i.updated >= TIMESTAMP '2025-03-31'
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT series_id, ts, oper_id, loaded_at,
+       (epoch_us(loaded_at) - epoch_us(ts)) / 3.6e9 AS delay_hours
+FROM operations WHERE loaded_at >= date_trunc('hour', ts) + INTERVAL 24 HOUR
+"""
+
+OPERATIONS_QUALITY_SQL = """
+WITH r AS (
+  SELECT o.*, k.contract_id IS NOT NULL AS found, k.status, p.kind,
+         o.code IN (SELECT code FROM excluded_codes) AS excl
+  FROM operations o LEFT JOIN contracts k ON k.contract_id = o.contract_id
+  LEFT JOIN products p ON p.product_id = k.product_id),
+f AS (
+  SELECT *, contract_id IS NULL AS null_contract,
+         contract_id IS NOT NULL AND NOT found AS unknown_contract,
+         found AND NOT coalesce(status IN (2, 3, 17), false) AS bad_status,
+         found AND NOT coalesce(kind = 3, false) AS bad_product,
+         code IS NULL AS null_code, coalesce(excl, false) AS excluded_code FROM r)
+SELECT series_id, count(*) AS n_rows,
+  count(*) FILTER (null_contract) AS null_contract, count(*) FILTER (unknown_contract) AS unknown_contract,
+  count(*) FILTER (bad_status) AS bad_status, count(*) FILTER (bad_product) AS bad_product,
+  count(*) FILTER (null_code) AS null_code, count(*) FILTER (excluded_code) AS excluded_code,
+  count(*) - count(DISTINCT (ts, oper_id)) AS repeated,
+  count(*) FILTER (loaded_at >= date_trunc('hour', ts) + INTERVAL 24 HOUR) AS late,
+  count(DISTINCT (ts, oper_id)) FILTER (NOT (null_contract OR unknown_contract OR bad_status OR bad_product
+                                             OR null_code OR excluded_code)) AS qualifying
+FROM f GROUP BY series_id
+"""

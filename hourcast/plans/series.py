@@ -101,3 +101,102 @@ def clip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (rows.filter(F.col("known") & F.col("p").isNotNull())
             .select("series_id", "date_start", "p", floor_count("p").alias("floored"),
                     round_count("p").alias("rounded")))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+INPUT_SERIES_SQL = """
+SELECT series_id, date_start, max(fact) AS fact FROM series_store WHERE fact IS NOT NULL GROUP BY ALL
+"""
+
+CALENDAR_SQL = "SELECT DISTINCT day FROM nonwork_days WHERE day IS NOT NULL"
+
+
+def _offset_sql(expr_name: str, k: int) -> str:
+    """Value ``k`` clock hours away (negative: earlier) as a RANGE window frame."""
+    frame = (f"RANGE BETWEEN INTERVAL {-k} HOUR PRECEDING AND INTERVAL {-k} HOUR PRECEDING" if k < 0 else
+             f"RANGE BETWEEN INTERVAL {k} HOUR FOLLOWING AND INTERVAL {k} HOUR FOLLOWING")
+    return f"max(fact) OVER (PARTITION BY series_id ORDER BY date_start {frame}) AS {expr_name}"
+
+
+LOAD_SERIES_SQL = INPUT_SERIES_SQL
+
+LOAD_CALENDAR_SQL = CALENDAR_SQL
+
+CALENDAR_FLAG_SQL = f"""
+SELECT s.series_id, s.date_start, s.fact, (c.day IS NOT NULL)::INT AS weekend
+FROM series_store s LEFT JOIN ({CALENDAR_SQL}) c ON c.day = s.date_start::DATE
+"""
+
+CALENDAR_PARTS_SQL = """
+SELECT DISTINCT series_id, date_start, year(date_start) AS year, quarter(date_start) AS quarter,
+       month(date_start) AS month, weekofyear(date_start) AS week, isodow(date_start) - 1 AS weekday,
+       hour(date_start) AS hour
+FROM series_store
+"""
+
+LAST_N_SQL = f"""
+SELECT * FROM (SELECT series_id, date_start, fact,
+                      row_number() OVER (PARTITION BY series_id ORDER BY date_start DESC) AS rank
+               FROM ({INPUT_SERIES_SQL})) WHERE rank <= 168
+"""
+
+LAG_FEATURES_SQL = ("SELECT series_id, date_start, fact, "
+                    + ", ".join(_offset_sql(f"lag_{i}", -i) for i in range(1, 25))
+                    + f" FROM ({INPUT_SERIES_SQL})")
+
+HORIZON_TARGETS_SQL = ("SELECT series_id, date_start, fact AS fact_0, "
+                       + ", ".join(_offset_sql(f"fact_{h}", h) for h in range(1, 24))
+                       + f" FROM ({INPUT_SERIES_SQL})")
+
+ROLLING_FEATURES_SQL = f"""
+SELECT series_id, date_start, fact,
+  CASE WHEN n = 24 THEN m END AS rolling_mean, CASE WHEN n = 24 THEN sd END AS rolling_std
+FROM (SELECT *,
+  count(fact) OVER w AS n, avg(fact) OVER w AS m, stddev_samp(fact) OVER w AS sd
+  FROM ({INPUT_SERIES_SQL})
+  WINDOW w AS (PARTITION BY series_id ORDER BY date_start
+               RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING))
+"""
+
+SEASONAL_DIFF_SQL = f"""
+SELECT a.series_id, a.date_start, a.fact, b.fact AS fact_lag, a.fact - b.fact AS diff
+FROM ({INPUT_SERIES_SQL}) a JOIN ({INPUT_SERIES_SQL}) b
+  ON b.series_id = a.series_id AND b.date_start = a.date_start - INTERVAL 24 HOUR
+"""
+
+MOVING_AVERAGE_SQL = f"""
+SELECT series_id, date_start, fact, CASE WHEN n = 168 THEN m END AS moving_avg
+FROM (SELECT *, count(fact) OVER w AS n, avg(fact) OVER w AS m FROM ({INPUT_SERIES_SQL})
+  WINDOW w AS (PARTITION BY series_id ORDER BY date_start
+               RANGE BETWEEN INTERVAL 167 HOUR PRECEDING AND CURRENT ROW))
+"""
+
+STORE_COVERAGE_SQL = """
+WITH h AS (SELECT series_id, date_start, count(*) AS rows, count(fact) AS facts,
+                  count(DISTINCT fact) AS distinct_facts FROM series_store GROUP BY ALL),
+l AS (SELECT series_id, max(date_start) FILTER (facts > 0) AS lf FROM h GROUP BY ALL)
+SELECT h.series_id, min(date_start) AS first_hour, max(date_start) AS last_hour, any_value(l.lf) AS last_fact_hour,
+  sum(rows)::BIGINT AS n_rows, count(*) AS n_hours,
+  (epoch(max(date_start)) - epoch(min(date_start))) // 3600 + 1 - count(*) AS missing_hours,
+  count(*) FILTER (facts = 0 AND date_start <= l.lf) AS null_fact_hours,
+  count(*) FILTER (rows > 1) AS repeated_hours, count(*) FILTER (distinct_facts >= 2) AS conflicting_hours
+FROM h JOIN l USING (series_id) GROUP BY h.series_id
+"""
+
+PUBLISHED_FORECAST_ACCURACY_SQL = """
+SELECT series_id, date_start::DATE AS day, count(*) AS n_hours, avg(abs(fact - predict)) AS mae,
+  avg(abs(fact - predict) / (fact + 1)) AS mape, sqrt(avg((fact - predict) ^ 2)) AS rmse,
+  avg(predict - fact) AS bias
+FROM (SELECT DISTINCT series_id, date_start, fact, predict FROM series_store
+      WHERE fact IS NOT NULL AND predict IS NOT NULL) GROUP BY ALL
+"""
+
+CLIP_COUNTS_SQL = f"""
+SELECT series_id, date_start, p,
+  CASE WHEN p < 0 THEN 0 ELSE floor(p + 1e-9) END AS floored,
+  CASE WHEN p < 0 THEN 0 ELSE round_even(p, 0) END AS rounded
+FROM (SELECT a.series_id, a.date_start, (a.fact - b.fact) / 3 AS p
+      FROM ({INPUT_SERIES_SQL}) a JOIN ({INPUT_SERIES_SQL}) b
+        ON b.series_id = a.series_id AND b.date_start = a.date_start - INTERVAL 24 HOUR)
+"""

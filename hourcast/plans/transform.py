@@ -61,3 +61,34 @@ def seasonal_decompose(spark: SparkSession, data_dir: str, period: int = 24) ->
 
 def dickey_fuller_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return dg.dickey_fuller(ps.dense(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+_INPUT = """SELECT series_id, date_start, max(fact) AS fact FROM series_store
+            WHERE fact IS NOT NULL GROUP BY ALL"""
+
+HISTOGRAM_SQL = f"""
+WITH s AS (SELECT *, min(fact) OVER (PARTITION BY series_id) AS lo, max(fact) OVER (PARTITION BY series_id) AS hi
+           FROM ({_INPUT})),
+b AS (SELECT series_id, CASE WHEN hi = lo THEN 0 ELSE least(floor((fact - lo) / ((hi - lo) / 20)), 19) END AS bin,
+             count(*) AS n FROM s GROUP BY ALL),
+st AS (SELECT DISTINCT series_id, lo, hi FROM s),
+sp AS (SELECT series_id, lo, hi, bin FROM st, range(20) r(bin) WHERE hi > lo OR bin = 0)
+SELECT sp.series_id, sp.bin::INT AS bin,
+  CASE WHEN hi = lo THEN lo ELSE lo + sp.bin * ((hi - lo) / 20) END AS lower,
+  CASE WHEN hi = lo THEN lo ELSE lo + sp.bin * ((hi - lo) / 20) + (hi - lo) / 20 END AS upper,
+  coalesce(b.n, 0) AS n
+FROM sp LEFT JOIN b ON b.series_id = sp.series_id AND b.bin = sp.bin
+"""
+
+DICKEY_FULLER_STATISTIC_SQL = f"""
+WITH p AS (SELECT a.series_id, b.fact AS x, a.fact - b.fact AS d
+           FROM ({_INPUT}) a JOIN ({_INPUT}) b ON b.series_id = a.series_id AND b.date_start = a.date_start - INTERVAL 1 HOUR),
+m AS (SELECT series_id, count(*) AS n, regr_slope(d, x) AS b, var_pop(x) * count(*) AS sxx,
+             var_pop(d) * count(*) AS sdd, covar_pop(x, d) * count(*) AS sxd FROM p GROUP BY ALL)
+SELECT series_id, n AS n_pairs, b,
+  CASE WHEN sdd - sxd * sxd / sxx <= 1e-12 * sdd THEN NULL
+       ELSE b / sqrt(((sdd - sxd * sxd / sxx) / (n - 2)) / sxx) END AS stat
+FROM m WHERE n >= 3 AND sxx > 0
+"""
