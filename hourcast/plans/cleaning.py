@@ -16,8 +16,8 @@ CURRENT_AS_OF = dt.datetime(2025, 3, 25)   # default "now" of the monthly jobs
 PROFILE_SPLIT = dt.datetime(2025, 3, 1)    # default split between fitted and new hours
 
 
-def artifact_root(spark: SparkSession, kind: str) -> str:
-    return f"{session.work_dir(spark)}/artifacts/{kind}"
+def artifact_root(spark: SparkSession, data_dir: str, kind: str) -> str:
+    return f"{session.dataset_dir(spark, data_dir)}/artifacts/{kind}"
 
 
 def seasonal_profile(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
@@ -61,14 +61,14 @@ def replace_outliers_past_years(spark: SparkSession, data_dir: str, as_of: dt.da
                                keep_year_of=as_of)
 
 
-def save_profile(spark: SparkSession, profile: DataFrame, version: dt.date) -> str:
-    path = artifact_root(spark, "profile")
+def save_profile(spark: SparkSession, data_dir: str, profile: DataFrame, version: dt.date) -> str:
+    path = artifact_root(spark, data_dir, "profile")
     st.save_artifact(profile.withColumn("version", F.lit(version)), path)
     return path
 
 
-def load_profile(spark: SparkSession, version: dt.date) -> DataFrame:
-    return st.load_artifact(spark, artifact_root(spark, "profile"), version)
+def load_profile(spark: SparkSession, data_dir: str, version: dt.date) -> DataFrame:
+    return st.load_artifact(spark, artifact_root(spark, data_dir, "profile"), version)
 
 
 def replace_outliers_saved(spark: SparkSession, data_dir: str, split: dt.datetime = PROFILE_SPLIT,
@@ -77,8 +77,8 @@ def replace_outliers_saved(spark: SparkSession, data_dir: str, split: dt.datetim
     s = ps.input_series(spark, data_dir)
     cal = ps.calendar(spark, data_dir)
     version = split.date()
-    save_profile(spark, pf.seasonal_profile(s.filter(F.col("date_start") < F.lit(split)), cal), version)
-    prof = load_profile(spark, version)
+    save_profile(spark, data_dir, pf.seasonal_profile(s.filter(F.col("date_start") < F.lit(split)), cal), version)
+    prof = load_profile(spark, data_dir, version)
     new = s.filter(F.col("date_start") >= F.lit(split))
     return pf.replace_with_profile(new, prof, cal, k)
 
@@ -88,8 +88,8 @@ def artifact_roundtrip(spark: SparkSession, data_dir: str, version: dt.datetime
     s = ps.input_series(spark, data_dir)
     prof = pf.seasonal_profile(s.filter(F.col("date_start") < F.lit(version)), ps.calendar(spark, data_dir))
     v = version.date() if isinstance(version, dt.datetime) else version
-    save_profile(spark, prof, v)
-    back = load_profile(spark, v)
+    save_profile(spark, data_dir, prof, v)
+    back = load_profile(spark, data_dir, v)
     return back.select("series_id", F.col("version").cast("date"), *pf.DEFAULT_GROUPS, *pf.STATS)
 
 

@@ -101,7 +101,7 @@ def best_params_lookup(spark: SparkSession, data_dir: str, as_of: dt.datetime =
 
 def replace_best(spark: SparkSession, data_dir: str, month: dt.datetime = SCORE_START) -> DataFrame:
     """Best-trial table after replacing the rows of ``month``'s tuned models; written as a new version."""
-    work = session.work_dir(spark)
+    work = session.dataset_dir(spark, data_dir)
     best_t = st.trials_table(spark, work, data_dir, "best_trials")
     tuning_t = st.trials_table(spark, work, data_dir, "tuning_trials")
     out = trials.replace_best(best_t.read(), tuning_t.read(), month)

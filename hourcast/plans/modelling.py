@@ -128,16 +128,17 @@ def evaluate(spark: SparkSession, data_dir: str, as_of: dt.datetime, depth, iter
     train = frame["rows"].filter(F.col("split") == "train")
     models = fit_models(train, depth, iterations).checkpoint()
     pred = predict_staged(frame["rows"], models, counts)
-    return frame, models, scored(pred, frame["rows"], frame["params"])
+    # scored once: several aggregates read it
+    return frame, models, scored(pred, frame["rows"], frame["params"]).checkpoint()
 
 
-def _save_artifacts(spark: SparkSession, frame: dict, models: DataFrame, kind: str = "") -> None:
+def _save_artifacts(spark: SparkSession, data_dir: str, frame: dict, models: DataFrame, kind: str = "") -> None:
     version = F.lit(frame["periods"]["end"].date())
-    st.save_artifact(frame["profile"].withColumn("version", version), artifact_root(spark, "profile" + kind))
+    st.save_artifact(frame["profile"].withColumn("version", version), artifact_root(spark, data_dir, "profile" + kind))
     st.save_artifact(frame["params"].select("series_id", "n", "const", "best_lambda").withColumn("version", version),
-                     artifact_root(spark, "boxcox" + kind))
+                     artifact_root(spark, data_dir, "boxcox" + kind))
     st.save_artifact(models.select("series_id", "depth", "iterations", "n_train", "model").withColumn("version", version),
-                     artifact_root(spark, "model" + kind))
+                     artifact_root(spark, data_dir, "model" + kind))
 
 
 def train_evaluate(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURRENT_AS_OF,
@@ -147,7 +148,7 @@ def train_evaluate(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURR
     The profile, Box-Cox parameters and model are saved keyed by series and month.
     """
     frame, models, scores = evaluate(spark, data_dir, as_of, depth, iterations)
-    _save_artifacts(spark, frame, models, "_holdout")
+    _save_artifacts(spark, data_dir, frame, models, "_holdout")
     out = _metric_table(scores, frame)
     return out.drop("depth", "iter")
 
@@ -188,7 +189,7 @@ def monthly_tuning(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURR
                              F.floor("secs").cast("int").alias("time"))
     res = (out.join(elapsed.withColumnRenamed("series_id", "techn_proc"), ["techn_proc", "depth", "iter"])
            .select(*trials.TRIAL_COLUMNS)).checkpoint()
-    work = session.work_dir(spark)
+    work = session.dataset_dir(spark, data_dir)
     tuning_t = st.trials_table(spark, work, data_dir, "tuning_trials")
     best_t = st.trials_table(spark, work, data_dir, "best_trials")
     v = tuning_t.write(trials.upsert_trials(tuning_t.read(), res))
@@ -210,7 +211,7 @@ def publish(spark: SparkSession, data_dir: str, as_of: dt.datetime, params: Data
     prm = params.select("series_id", F.col("depth").cast("int"), F.col("iter").cast("int").alias("iterations"))
     rows = frame["rows"].join(prm, "series_id")
     hold = fit_models(rows.filter(F.col("split") == "train")).checkpoint()
-    sc = scored(predict_staged(frame["rows"], hold), frame["rows"], frame["params"])
+    sc = scored(predict_staged(frame["rows"], hold), frame["rows"], frame["params"]).checkpoint()
     bounds = [F.col("date_start_train"), F.lit(p["date_end_train"]).alias("date_end_train"),
               F.lit(p["date_start_test"]).alias("date_start_test"), F.lit(p["date_end_test"]).alias("date_end_test")]
     by_h = metrics.by_horizon(sc.filter(F.col("split") == "test"))
@@ -218,12 +219,12 @@ def publish(spark: SparkSession, data_dir: str, as_of: dt.datetime, params: Data
                .select(trials.model_name(F.col("series_id"), p["end"]).alias("model_name"),
                        F.col("series_id").alias("techn_proc"), *bounds, "hour", "rmse", "mae", "mape", "r2")
                ).checkpoint()
-    work = session.work_dir(spark)
+    work = session.dataset_dir(spark, data_dir)
     st.save_artifact(holdout.withColumn("version", F.lit(p["end"].date())), f"{work}/scores_holdout")
     # refit on every origin before the model month and save the artifacts the daily jobs use
     full = fit_models(rows).checkpoint()
-    _save_artifacts(spark, frame, full)
-    fit_sc = scored(predict_staged(frame["rows"], full), frame["rows"], frame["params"])
+    _save_artifacts(spark, data_dir, frame, full)
+    fit_sc = scored(predict_staged(frame["rows"], full), frame["rows"], frame["params"]).checkpoint()
     refit = (metrics.by_horizon(fit_sc).join(frame["first"], "series_id")
              .select(trials.model_name(F.col("series_id"), p["end"]).alias("model_name"),
                      F.col("series_id").alias("techn_proc"), F.col("date_start_train").alias("date_start"),
@@ -239,7 +240,7 @@ def publish(spark: SparkSession, data_dir: str, as_of: dt.datetime, params: Data
 def refit_publish(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURRENT_AS_OF) -> DataFrame:
     """Monthly publish with the tuned parameters found in best_trials for this month's models."""
     p = periods(as_of)
-    work = session.work_dir(spark)
+    work = session.dataset_dir(spark, data_dir)
     best = st.trials_table(spark, work, data_dir, "best_trials").read()
     config = tables.read(spark, data_dir, "series_config")
     params = trials.best_params(config, best, p["end"]).checkpoint()
@@ -255,8 +256,8 @@ def publish_empty(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _saved(spark: SparkSession, kind: str, month: dt.datetime) -> DataFrame | None:
-    path = artifact_root(spark, kind)
+def _saved(spark: SparkSession, data_dir: str, kind: str, month: dt.datetime) -> DataFrame | None:
+    path = artifact_root(spark, data_dir, kind)
     try:
         return st.load_artifact(spark, path, month.date())
     except Exception:  # no artifact written yet
@@ -270,17 +271,17 @@ def ensure_artifacts(spark: SparkSession, data_dir: str, as_of: dt.datetime) ->
     """
     month = month_start(as_of)
     config = tables.read(spark, data_dir, "series_config").select("series_id")
-    models = _saved(spark, "model", month)
+    models = _saved(spark, data_dir, "model", month)
     missing = config if models is None else config.join(models.select("series_id"), "series_id", "left_anti")
     if not missing.isEmpty():
-        work = session.work_dir(spark)
+        work = session.dataset_dir(spark, data_dir)
         best = trials.best_params(tables.read(spark, data_dir, "series_config"),
                                   st.trials_table(spark, work, data_dir, "best_trials").read(), month)
         params = (missing.join(best.select("series_id", "depth", "iter"), "series_id", "left")
                   .select("series_id", F.coalesce("depth", F.lit(DEFAULT_DEPTH)).alias("depth"),
                           F.coalesce("iter", F.lit(DEFAULT_ITERATIONS)).alias("iter")))
         publish(spark, data_dir, as_of, params)
-    return {k: _saved(spark, k, month) for k in ("model", "profile", "boxcox")}
+    return {k: _saved(spark, data_dir, k, month) for k in ("model", "profile", "boxcox")}
 
 
 def _transformed(values: DataFrame, art: dict, cal: DataFrame) -> DataFrame:
@@ -306,7 +307,7 @@ def backcast(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURRENT_AS
     sc = scored(predict_staged(rows, models), rows, values.select("series_id", "const", "best_lambda").distinct())
     sc = sc.checkpoint()
     st.save_artifact(metrics.overall(sc).withColumn("version", F.lit(month.date())),
-                     f"{session.work_dir(spark)}/scores_backcast")
+                     f"{session.dataset_dir(spark, data_dir)}/scores_backcast")
     return sc.select("series_id", F.timestamp_add("HOUR", F.col("h"), F.col("origin")).alias("date_start"),
                      F.col("y").alias("fact"), F.col("p").alias("predict"))
 
@@ -331,7 +332,7 @@ def forecast_next_day(spark: SparkSession, data_dir: str, as_of: dt.datetime = C
             .join(art["boxcox"].select("series_id", "const", "best_lambda"), "series_id")
             .select("series_id", F.timestamp_add("HOUR", F.col("h"), F.col("origin")).alias("date_start"),
                     floor_count(inv_boxcox("yhat", "const", "best_lambda")).alias("predict"))).checkpoint()
-    store_t = st.store_table(spark, session.work_dir(spark), data_dir)
+    store_t = st.store_table(spark, session.dataset_dir(spark, data_dir), data_dir)
     current = store_t.read()
     stored = current.groupBy("series_id", "date_start").agg(F.max("fact").alias("fact"))
     out = pred.join(stored, ["series_id", "date_start"], "left").select("series_id", "date_start", "fact", "predict")

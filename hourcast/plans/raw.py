@@ -91,7 +91,7 @@ def operations_quality_report(spark: SparkSession, data_dir: str, quarantine: bo
                                             "excluded_codes")
     classified = quality.classify_operations(ops, contracts, products, excluded)
     if quarantine:
-        root = f"{session.work_dir(spark)}/operations_quarantine"
+        root = f"{session.dataset_dir(spark, data_dir)}/operations_quarantine"
         q = quality.quarantine_rows(classified)
         # one version per run; readers take the newest complete one
         q.write.mode("errorifexists").parquet(st.next_version_path(spark, root))

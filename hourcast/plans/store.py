@@ -121,6 +121,7 @@ def save_artifact(df: DataFrame, path: str, version_col: str = "version") -> Non
     """Write ``df`` partitioned by ``version``, replacing only the versions it contains."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(version_col).parquet(path))
+    df.sparkSession.catalog.refreshByPath(path)  # drop cached listings of replaced files
 
 
 def load_artifact(spark: SparkSession, path: str, version, version_col: str = "version") -> DataFrame:

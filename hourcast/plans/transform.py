@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.transforms import inv_boxcox
-from hourcast.operators import boxcox as bc, diagnostics as dg
+from hourcast.operators import adf, boxcox as bc, diagnostics as dg
 from hourcast.plans import series as ps
 from hourcast.plans import store as st
 from hourcast.plans.cleaning import artifact_root
@@ -20,7 +20,7 @@ def boxcox_fit(spark: SparkSession, data_dir: str, end: dt.datetime | None = Non
     params = bc.boxcox_fit(ps.input_series(spark, data_dir), end)
     if not save:
         return params
-    path = artifact_root(spark, "boxcox_params")
+    path = artifact_root(spark, data_dir, "boxcox_params")
     version = end.strftime("%Y-%m-%dT%H") if end is not None else "all"
     st.save_artifact(params.withColumn("version", F.lit(version)), path)
     return st.load_artifact(spark, path, version).select("series_id", "n", "const", "best_lambda")
@@ -59,6 +59,11 @@ def seasonal_decompose(spark: SparkSession, data_dir: str, period: int = 24) ->
     return dg.seasonal_decompose(ps.dense(spark, data_dir), period)
 
 
+def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Augmented Dickey-Fuller test per series: statistic, lag order, p-value, stationary flag."""
+    return adf.adf_test(ps.dense(spark, data_dir))
+
+
 def dickey_fuller_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return dg.dickey_fuller(ps.dense(spark, data_dir))
 

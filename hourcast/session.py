@@ -47,3 +47,17 @@ def work_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def dataset_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder under the work folder for everything derived from the tables in ``data_dir``.
+
+    Stores, artifacts and stream checkpoints of different data sets never mix.
+    """
+    import hashlib
+    import os
+
+    name = os.path.basename(data_dir.rstrip("/")) or "data"
+    slug = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in name)
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return f"{work_dir(spark)}/{slug}-{digest}"

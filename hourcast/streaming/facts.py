@@ -59,7 +59,7 @@ def _sink_batch(spark: SparkSession, root: str, data_dir: str, zero_fill: bool):
         latest = latest_facts(spark, root)
         if zero_fill:
             latest = fill_between(latest)
-        table = st.store_table(spark, session.work_dir(spark), data_dir)
+        table = st.store_table(spark, session.dataset_dir(spark, data_dir), data_dir)
         table.write(st.keyed_update(table.read(), latest, ["series_id", "date_start"], ["fact"], insert=True))
 
     return write
@@ -90,7 +90,7 @@ def stream_hourly_facts(spark: SparkSession, data_dir: str, root: str | None = N
     ``source`` is a landing folder of operation files (default: the table).
     """
     session.prepare(spark)
-    root = root or f"{session.work_dir(spark)}/streams/hourly_facts"
+    root = root or f"{session.dataset_dir(spark, data_dir)}/streams/hourly_facts"
     ops = _stream(spark, data_dir, "operations", max_files, source)
     contracts, products, excluded, config = [tables.read(spark, data_dir, n) for n in
                                              ("contracts", "products", "excluded_codes", "series_config")]
@@ -112,7 +112,7 @@ def stream_metric_sums(spark: SparkSession, data_dir: str, root: str | None = No
                        max_files: int | None = None, source: str | None = None) -> DataFrame:
     """Run the monitoring-sample stream to the end of the available input and return hourly sums."""
     session.prepare(spark)
-    root = root or f"{session.work_dir(spark)}/streams/metric_sums"
+    root = root or f"{session.dataset_dir(spark, data_dir)}/streams/metric_sums"
     samples = _stream(spark, data_dir, "metric_samples", max_files, source)
     series = extract.sum_series(tables.read(spark, data_dir, "series_config"))
     rows = (samples.join(F.broadcast(series), "item_id", "inner")
