@@ -44,11 +44,17 @@ def hourly_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample.hourly_sum(s)
 
 
-def approx_hourly_distinct(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct operation ids per series and hour (HyperLogLog++, ~1 % error)."""
+def approx_hourly_distinct(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:
+    """Approximate distinct operation ids per series and hour.
+
+    A DataSketches HLL sketch per group (``2^lg_k`` buckets, about 0.4 %
+    relative error at 16) merges map-side, so the shuffle carries one small
+    sketch per group and task whatever the raw volume.  Small groups stay in
+    the sketch's exact list mode, so counts of a few dozen are exact.
+    """
     (ops,) = _t(spark, data_dir, "operations")
     return (ops.groupBy("series_id", F.date_trunc("hour", "ts").alias("hour"))
-            .agg(F.approx_count_distinct("oper_id", rsd).alias("approx_distinct")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("oper_id", lg_k)).alias("approx_distinct")))
 
 
 def fill_gaps(spark: SparkSession, data_dir: str, start: dt.datetime = MONTH_START,
