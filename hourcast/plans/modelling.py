@@ -201,15 +201,20 @@ def monthly_tuning(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURR
     return res
 
 
-def publish(spark: SparkSession, data_dir: str, as_of: dt.datetime, params: DataFrame) -> DataFrame:
+def publish(spark: SparkSession, data_dir: str, as_of: dt.datetime, params: DataFrame,
+            holdout: bool = True) -> DataFrame | None:
     """Hold-out scores per horizon hour with per-series parameters, then refit on all history and save.
 
-    ``params`` holds ``series_id, depth, iter``.  Returns the hold-out score rows.
+    ``params`` holds ``series_id, depth, iter``.  Returns the hold-out score
+    rows; ``holdout=False`` only refits and saves (returns None).
     """
     frame = monthly_frame(spark, data_dir, as_of)
     p = frame["periods"]
     prm = params.select("series_id", F.col("depth").cast("int"), F.col("iter").cast("int").alias("iterations"))
     rows = frame["rows"].join(prm, "series_id")
+    if not holdout:
+        _save_artifacts(spark, data_dir, frame, fit_models(rows).checkpoint())
+        return None
     hold = fit_models(rows.filter(F.col("split") == "train")).checkpoint()
     sc = scored(predict_staged(frame["rows"], hold), frame["rows"], frame["params"]).checkpoint()
     bounds = [F.col("date_start_train"), F.lit(p["date_end_train"]).alias("date_end_train"),
@@ -280,7 +285,7 @@ def ensure_artifacts(spark: SparkSession, data_dir: str, as_of: dt.datetime) ->
         params = (missing.join(best.select("series_id", "depth", "iter"), "series_id", "left")
                   .select("series_id", F.coalesce("depth", F.lit(DEFAULT_DEPTH)).alias("depth"),
                           F.coalesce("iter", F.lit(DEFAULT_ITERATIONS)).alias("iter")))
-        publish(spark, data_dir, as_of, params)
+        publish(spark, data_dir, as_of, params, holdout=False)
     return {k: _saved(spark, data_dir, k, month) for k in ("model", "profile", "boxcox")}
 
 
