@@ -7,9 +7,9 @@ where all lags of the largest order exist); the chosen order is then refitted
 on every row where its own lags exist.  Lags are clock hours on the dense frame,
 so a missing hour removes the rows whose lags touch it.
 
-Spark computes the cross-product sums XᵀX, Xᵀy and yᵀy of every series in one
-aggregate per pass; only these small matrices reach Python, where the nested
-least-squares fits are solved.  The p-value uses MacKinnon's (1994) response
+The cross-product sums XᵀX, Xᵀy and yᵀy of every series are reduced per
+Arrow batch inside the tasks and summed per series; only these small matrices
+are solved, one row per series.  The p-value uses MacKinnon's (1994) response
 surface for the constant-only case.
 """
 
@@ -61,14 +61,38 @@ def _design(dense: DataFrame, lags: int) -> DataFrame:
 
 
 def _cross_sums(rows: DataFrame, k_col: str, lags: int) -> DataFrame:
-    """Sums of products of [1, y_{t-1}, Δy lags...] (lags beyond ``k_col`` zeroed) and Δy."""
-    v = [F.lit(1.0), F.col("ylag")] + [F.when(F.lit(j) <= F.col(k_col), F.col(f"dl{j}")).otherwise(0.0)
-                                       for j in range(1, lags + 1)]
-    m = len(v)
-    aggs = [F.count(F.lit(1)).alias("nobs"), F.sum(F.col("dy") * F.col("dy")).alias("yy")]
-    aggs += [F.array(*[F.sum(v[i] * F.col("dy")) for i in range(m)]).alias("xy")]
-    aggs += [F.array(*[F.sum(v[i] * v[j]) for i in range(m) for j in range(i, m)]).alias("xx")]
-    return rows.groupBy("series_id", k_col).agg(*aggs)
+    """Per series: sums of products of [1, y_{t-1}, Δy lags...] (lags beyond ``k_col`` zeroed) and Δy.
+
+    Each Arrow batch is reduced to one small partial matrix per series with
+    NumPy (``mapInPandas``); partials are then summed per series, so the
+    shuffle carries one row per series and batch.
+    """
+    m = lags + 2
+    lag_cols = [f"dl{j}" for j in range(1, lags + 1)]
+
+    def partial(batches):
+        for pdf in batches:
+            for (sid, k), g in pdf.groupby(["series_id", k_col], sort=False):
+                x = np.column_stack([np.ones(len(g)), g["ylag"].to_numpy(dtype=float)]
+                                    + [g[c].fillna(0.0).to_numpy(dtype=float) * (j + 1 <= k)
+                                       for j, c in enumerate(lag_cols)])
+                y = g["dy"].to_numpy(dtype=float)
+                iu = np.triu_indices(m)
+                yield pd.DataFrame({"series_id": [sid], k_col: [int(k)], "nobs": [len(g)],
+                                    "yy": [float(y @ y)], "xy": [(x.T @ y).tolist()],
+                                    "xx": [(x.T @ x)[iu].tolist()]})
+
+    schema = f"series_id string, {k_col} int, nobs long, yy double, xy array<double>, xx array<double>"
+    cols = ["series_id", k_col, "dy", "ylag", *lag_cols]
+    parts = rows.select(*cols).mapInPandas(partial, schema)
+
+    def total(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"series_id": [pdf["series_id"].iloc[0]], k_col: [int(pdf[k_col].iloc[0])],
+                             "nobs": [int(pdf["nobs"].sum())], "yy": [float(pdf["yy"].sum())],
+                             "xy": [np.sum(np.stack(pdf["xy"].map(np.asarray).to_list()), axis=0).tolist()],
+                             "xx": [np.sum(np.stack(pdf["xx"].map(np.asarray).to_list()), axis=0).tolist()]})
+
+    return parts.groupBy("series_id", k_col).applyInPandas(total, schema)
 
 
 def _unpack(row, m: int):

@@ -103,10 +103,10 @@ def replace_best(spark: SparkSession, data_dir: str, month: dt.datetime = SCORE_
     """Best-trial table after replacing the rows of ``month``'s tuned models; written as a new version."""
     work = session.dataset_dir(spark, data_dir)
     best_t = st.trials_table(spark, work, data_dir, "best_trials")
-    tuning_t = st.trials_table(spark, work, data_dir, "tuning_trials")
-    out = trials.replace_best(best_t.read(), tuning_t.read(), month)
-    v = best_t.write(out)
-    return tables.read_path(spark, best_t.path_of(v), "best_trials")
+    out = trials.replace_best(tables.read(spark, data_dir, "best_trials"),
+                              tables.read(spark, data_dir, "tuning_trials"), month).checkpoint()
+    best_t.write(out)
+    return out
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.

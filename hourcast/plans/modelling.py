@@ -245,8 +245,8 @@ def publish(spark: SparkSession, data_dir: str, as_of: dt.datetime, params: Data
 def refit_publish(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURRENT_AS_OF) -> DataFrame:
     """Monthly publish with the tuned parameters found in best_trials for this month's models."""
     p = periods(as_of)
-    work = session.dataset_dir(spark, data_dir)
-    best = st.trials_table(spark, work, data_dir, "best_trials").read()
+    session.work_dir(spark)
+    best = tables.read(spark, data_dir, "best_trials")
     config = tables.read(spark, data_dir, "series_config")
     params = trials.best_params(config, best, p["end"]).checkpoint()
     if params.isEmpty():
@@ -279,9 +279,8 @@ def ensure_artifacts(spark: SparkSession, data_dir: str, as_of: dt.datetime) ->
     models = _saved(spark, data_dir, "model", month)
     missing = config if models is None else config.join(models.select("series_id"), "series_id", "left_anti")
     if not missing.isEmpty():
-        work = session.dataset_dir(spark, data_dir)
         best = trials.best_params(tables.read(spark, data_dir, "series_config"),
-                                  st.trials_table(spark, work, data_dir, "best_trials").read(), month)
+                                  tables.read(spark, data_dir, "best_trials"), month)
         params = (missing.join(best.select("series_id", "depth", "iter"), "series_id", "left")
                   .select("series_id", F.coalesce("depth", F.lit(DEFAULT_DEPTH)).alias("depth"),
                           F.coalesce("iter", F.lit(DEFAULT_ITERATIONS)).alias("iter")))
@@ -337,10 +336,10 @@ def forecast_next_day(spark: SparkSession, data_dir: str, as_of: dt.datetime = C
             .join(art["boxcox"].select("series_id", "const", "best_lambda"), "series_id")
             .select("series_id", F.timestamp_add("HOUR", F.col("h"), F.col("origin")).alias("date_start"),
                     floor_count(inv_boxcox("yhat", "const", "best_lambda")).alias("predict"))).checkpoint()
-    store_t = st.store_table(spark, session.dataset_dir(spark, data_dir), data_dir)
-    current = store_t.read()
-    stored = current.groupBy("series_id", "date_start").agg(F.max("fact").alias("fact"))
+    delivered = tables.read(spark, data_dir, "series_store")
+    stored = delivered.groupBy("series_id", "date_start").agg(F.max("fact").alias("fact"))
     out = pred.join(stored, ["series_id", "date_start"], "left").select("series_id", "date_start", "fact", "predict")
     if write:
-        store_t.write(st.keyed_update(current, pred, ["series_id", "date_start"], ["predict"], insert=True))
+        store_t = st.store_table(spark, session.dataset_dir(spark, data_dir), data_dir)
+        store_t.write(st.keyed_update(store_t.read(), pred, ["series_id", "date_start"], ["predict"], insert=True))
     return out

@@ -11,6 +11,10 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# Bumped whenever the meaning of saved tables or artifacts changes, so that
+# older derived data in a shared work folder is never read back.
+LAYOUT_VERSION = 1
+
 UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
@@ -60,4 +64,4 @@ def dataset_dir(spark: SparkSession, data_dir: str) -> str:
     name = os.path.basename(data_dir.rstrip("/")) or "data"
     slug = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in name)
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    return f"{work_dir(spark)}/{slug}-{digest}"
+    return f"{work_dir(spark)}/hourcast-v{LAYOUT_VERSION}/{slug}-{digest}"

@@ -15,9 +15,14 @@ def input_series(store: DataFrame) -> DataFrame:
     """One row per ``(series_id, date_start)`` with a known fact.
 
     Exact repeats count once; an hour stored twice with different facts keeps
-    the largest.  Partial aggregation runs before the shuffle.
+    the largest.  Rows are hash-partitioned by ``series_id`` first: the
+    de-duplication needs no other exchange, and every later per-series window
+    or grouping (profiles, histograms, Box-Cox) reuses this partitioning.  A
+    series holds one row per hour, so a partition grows with the history
+    span, not with raw volume.
     """
-    return (store.filter(F.col("fact").isNotNull())
+    return (store.filter(F.col("fact").isNotNull()).select("series_id", TS, "fact")
+            .repartition("series_id")
             .groupBy("series_id", TS).agg(F.max("fact").alias("fact")))
 
 
