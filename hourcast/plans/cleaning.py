@@ -165,3 +165,22 @@ FROM (SELECT *, (fact < fact_q25 - 1.5 * (fact_q75 - fact_q25)
                  OR fact > fact_q75 + 1.5 * (fact_q75 - fact_q25)) AND year(date_start) <> 2025 AS replaced
       FROM ({WITH_PROFILE_SQL}))
 """
+
+_BEFORE_SPLIT = f"SELECT * FROM ({GROUPED_INPUT_SQL}) WHERE date_start < TIMESTAMP '2025-03-01'"
+
+REPLACE_OUTLIERS_SAVED_SQL = f"""
+SELECT series_id, date_start, fact,
+  CASE WHEN replaced THEN round_even(fact_median, 0) ELSE fact END AS fact_clean, replaced
+FROM (SELECT g.*, p.fact_median,
+             coalesce(g.fact < p.fact_q25 - 1.5 * (p.fact_q75 - p.fact_q25)
+                      OR g.fact > p.fact_q75 + 1.5 * (p.fact_q75 - p.fact_q25), false) AS replaced
+      FROM ({GROUPED_INPUT_SQL}) g
+      LEFT JOIN ({_profile_sql(_BEFORE_SPLIT, "series_id, weekend, month, hour")}) p
+        USING (series_id, weekend, month, hour)
+      WHERE g.date_start >= TIMESTAMP '2025-03-01')
+"""
+
+ARTIFACT_ROUNDTRIP_SQL = f"""
+SELECT series_id, DATE '2025-03-01' AS version, * EXCLUDE (series_id)
+FROM ({_profile_sql(_BEFORE_SPLIT, "series_id, weekend, month, hour")})
+"""

@@ -176,3 +176,60 @@ SELECT series_id, model_name, depth, iter FROM (
   FROM series_config c JOIN best_trials b ON b.model_name = 'model_cb_' || c.series_id || '_01032025.cbm')
 WHERE rn = 1
 """
+
+
+def _range_value(name: str, k: int) -> str:
+    """Fact ``k`` clock hours away (negative: earlier) as a RANGE frame."""
+    frame = (f"INTERVAL {-k} HOUR PRECEDING AND INTERVAL {-k} HOUR PRECEDING" if k < 0 else
+             f"INTERVAL {k} HOUR FOLLOWING AND INTERVAL {k} HOUR FOLLOWING")
+    return f"max(fact) OVER (PARTITION BY series_id ORDER BY date_start RANGE BETWEEN {frame}) AS {name}"
+
+
+_LAG_NAMES = [f"lag_{i}" for i in range(1, 25)]
+_TARGET_NAMES = [f"fact_{h}" for h in range(24)]
+
+FEATURE_TABLE_SQL = f"""
+WITH w AS (
+  SELECT series_id, date_start, {", ".join(_range_value(f"lag_{i}", -i) for i in range(1, 25))},
+         fact AS fact_0, {", ".join(_range_value(f"fact_{h}", h) for h in range(1, 24))}
+  FROM ({_INPUT}))
+SELECT w.series_id, w.date_start, (c.day IS NOT NULL)::INT AS weekend, month(w.date_start) AS month,
+       isodow(w.date_start) - 1 AS weekday, hour(w.date_start) AS hour,
+       {", ".join(_LAG_NAMES)}, {", ".join(_TARGET_NAMES)}
+FROM w LEFT JOIN (SELECT DISTINCT day FROM nonwork_days) c ON c.day = w.date_start::DATE
+WHERE hour(w.date_start) = 0 AND {" AND ".join(f"{c} IS NOT NULL" for c in _LAG_NAMES + _TARGET_NAMES)}
+"""
+
+TIME_SPLIT_SUMMARY_SQL = f"""
+SELECT series_id, part, n, 100.0 * n / sum(n) OVER (PARTITION BY series_id) AS pct
+FROM (SELECT series_id, CASE WHEN date_start <= TIMESTAMP '2025-02-28 23:00' THEN 'train' ELSE 'test' END AS part,
+             count(*) AS n FROM ({FEATURE_TABLE_SQL}) GROUP BY ALL)
+"""
+
+APPEND_ORIGIN_SQL = f"""
+SELECT series_id, TIMESTAMP '2025-03-25' AS origin, (SELECT count(*) FROM nonwork_days WHERE day = DATE '2025-03-25') > 0
+       AS weekend_flag, 3 AS month, 1 AS weekday, 0 AS hour,
+       {", ".join(f"max(fact) FILTER (date_start = TIMESTAMP '2025-03-25' - INTERVAL {i} HOUR) AS lag_{i}" for i in range(1, 25))}
+FROM ({_INPUT}) WHERE date_start >= TIMESTAMP '2025-03-24' AND date_start < TIMESTAMP '2025-03-25'
+GROUP BY series_id HAVING count(*) = 24
+"""
+APPEND_ORIGIN_SQL = APPEND_ORIGIN_SQL.replace(
+    "(SELECT count(*) FROM nonwork_days WHERE day = DATE '2025-03-25') > 0\n       AS weekend_flag",
+    "((SELECT count(*) FROM nonwork_days WHERE day = DATE '2025-03-25') > 0)::INT AS weekend")
+
+_NAIVE_ALL = naive_sql("1970-01-01", "2025-03-24")
+
+SCORE_SUMMARY_SQL = f"""
+WITH n AS (SELECT *, CASE WHEN origin < TIMESTAMP '2025-03-01' THEN 'train' ELSE 'test' END AS part FROM ({_NAIVE_ALL})),
+h AS (SELECT series_id, part, avg(rmse_h) AS rmse FROM
+        (SELECT series_id, part, h, sqrt(avg((y - p) ^ 2)) AS rmse_h FROM n GROUP BY ALL) GROUP BY ALL),
+o AS (SELECT series_id, part, avg(r2) AS r2 FROM (SELECT series_id, part, origin, {_R2} AS r2 FROM n GROUP BY ALL) GROUP BY ALL),
+m AS (SELECT series_id, part, avg(abs(y - p)) AS mae, avg(abs(y - p) / (y + 1)) AS mape FROM n GROUP BY ALL),
+a AS (SELECT * FROM m JOIN h USING (series_id, part) JOIN o USING (series_id, part))
+SELECT series_id,
+  round_even(max(rmse) FILTER (part = 'train'), 2) AS rmse_train, round_even(max(mae) FILTER (part = 'train'), 2) AS mae_train,
+  round_even(max(mape) FILTER (part = 'train'), 2) AS mape_train, round_even(max(r2) FILTER (part = 'train'), 2) AS r2_train,
+  round_even(max(rmse) FILTER (part = 'test'), 2) AS rmse_test, round_even(max(mae) FILTER (part = 'test'), 2) AS mae_test,
+  round_even(max(mape) FILTER (part = 'test'), 2) AS mape_test, round_even(max(r2) FILTER (part = 'test'), 2) AS r2_test
+FROM a GROUP BY series_id
+"""

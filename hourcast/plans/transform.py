@@ -97,3 +97,22 @@ SELECT series_id, n AS n_pairs, b,
        ELSE b / sqrt(((sdd - sxd * sxd / sxx) / (n - 2)) / sxx) END AS stat
 FROM m WHERE n >= 3 AND sxx > 0
 """
+
+SEASONAL_DECOMPOSE_SQL = f"""
+WITH t AS (
+  SELECT series_id, date_start, fact,
+    CASE WHEN count(fact) OVER c = 23 AND l12 IS NOT NULL AND f12 IS NOT NULL
+         THEN (l12 + f12) / 48 + sum(fact) OVER c / 24 END AS trend
+  FROM (SELECT *,
+          max(fact) OVER (PARTITION BY series_id ORDER BY date_start
+                          RANGE BETWEEN INTERVAL 12 HOUR PRECEDING AND INTERVAL 12 HOUR PRECEDING) AS l12,
+          max(fact) OVER (PARTITION BY series_id ORDER BY date_start
+                          RANGE BETWEEN INTERVAL 12 HOUR FOLLOWING AND INTERVAL 12 HOUR FOLLOWING) AS f12
+        FROM ({_INPUT}))
+  WINDOW c AS (PARTITION BY series_id ORDER BY date_start
+               RANGE BETWEEN INTERVAL 11 HOUR PRECEDING AND INTERVAL 11 HOUR FOLLOWING)),
+ph AS (SELECT series_id, hour(date_start) AS phase, avg(fact - trend) AS pm FROM t WHERE trend IS NOT NULL GROUP BY ALL),
+pc AS (SELECT series_id, phase, pm - avg(pm) OVER (PARTITION BY series_id) AS seasonal FROM ph)
+SELECT t.series_id, t.date_start, t.fact, t.trend, pc.seasonal, t.fact - t.trend - pc.seasonal AS resid
+FROM t LEFT JOIN pc ON pc.series_id = t.series_id AND pc.phase = hour(t.date_start)
+"""
