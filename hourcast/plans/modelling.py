@@ -70,15 +70,26 @@ def origin_rows(values: DataFrame, cal: DataFrame, with_targets: bool = True) ->
                        *LAGS, *((TARGETS + ACTUALS) if with_targets else []))
 
 
-def monthly_frame(spark: SparkSession, data_dir: str, as_of: dt.datetime, n_period: int = 1) -> dict:
-    """Cleaned, transformed feature rows of the monthly model, with its fitted artifacts."""
+def monthly_frame(spark: SparkSession, data_dir: str, as_of: dt.datetime, n_period: int = 1,
+                  fit_scope: str = "history") -> dict:
+    """Cleaned, transformed feature rows of the monthly model, with its fitted artifacts.
+
+    ``fit_scope`` chooses the hours the profile and Box-Cox λ are fitted on:
+    ``"history"`` (all hours before the model month) or ``"train"`` (hours
+    before the split only, so nothing of the test month leaks into them).
+    """
     session.work_dir(spark)
     p = periods(as_of, n_period)
     hist, cal = _inputs(spark, data_dir)
     hist = hist.filter(F.col("date_start") < F.lit(p["end"]))
-    cleaned = pf.replace_outliers(hist, cal).select("series_id", "date_start",
-                                                    F.col("fact_clean").alias("clean"))
-    params = bc.boxcox_fit(cleaned.withColumnRenamed("clean", "fact")).checkpoint()
+    fit_hours = hist if fit_scope == "history" else hist.filter(F.col("date_start") < F.lit(p["split"]))
+    if fit_scope == "history":
+        cleaned = pf.replace_outliers(hist, cal)
+    else:
+        cleaned = pf.replace_with_profile(hist, pf.seasonal_profile(fit_hours, cal), cal)
+    cleaned = cleaned.select("series_id", "date_start", F.col("fact_clean").alias("clean"))
+    fit_clean = cleaned.join(fit_hours.select("series_id", "date_start"), ["series_id", "date_start"], "left_semi")
+    params = bc.boxcox_fit(fit_clean.withColumnRenamed("clean", "fact")).checkpoint()
     values = (cleaned.join(params, "series_id")
               .withColumn("y", boxcox("clean", "const", "best_lambda")))
     rows = origin_rows(values, cal)
@@ -86,7 +97,7 @@ def monthly_frame(spark: SparkSession, data_dir: str, as_of: dt.datetime, n_peri
     rows = rows.withColumn("split", split).checkpoint()
     first = hist.groupBy("series_id").agg(F.min("date_start").alias("date_start_train"))
     return {"periods": p, "rows": rows, "params": params, "first": first,
-            "profile": pf.seasonal_profile(hist, cal), "calendar": cal}
+            "profile": pf.seasonal_profile(fit_hours, cal), "calendar": cal}
 
 
 def long_actuals(rows: DataFrame) -> DataFrame:
@@ -123,8 +134,8 @@ def _metric_table(scores: DataFrame, frame: dict) -> DataFrame:
 
 
 def evaluate(spark: SparkSession, data_dir: str, as_of: dt.datetime, depth, iterations,
-             counts: list[int] | None = None) -> tuple[dict, DataFrame, DataFrame]:
-    frame = monthly_frame(spark, data_dir, as_of)
+             counts: list[int] | None = None, fit_scope: str = "history") -> tuple[dict, DataFrame, DataFrame]:
+    frame = monthly_frame(spark, data_dir, as_of, fit_scope=fit_scope)
     train = frame["rows"].filter(F.col("split") == "train")
     models = fit_models(train, depth, iterations).checkpoint()
     pred = predict_staged(frame["rows"], models, counts)
@@ -142,12 +153,14 @@ def _save_artifacts(spark: SparkSession, data_dir: str, frame: dict, models: Dat
 
 
 def train_evaluate(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURRENT_AS_OF,
-                   depth: int = DEFAULT_DEPTH, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+                   depth: int = DEFAULT_DEPTH, iterations: int = DEFAULT_ITERATIONS,
+                   fit_scope: str = "history") -> DataFrame:
     """Monthly hold-out run per series: train and test metrics of one parameter set.
 
-    The profile, Box-Cox parameters and model are saved keyed by series and month.
+    The profile, Box-Cox parameters and model are saved keyed by series and
+    month.  ``fit_scope="train"`` fits profile and λ on training hours only.
     """
-    frame, models, scores = evaluate(spark, data_dir, as_of, depth, iterations)
+    frame, models, scores = evaluate(spark, data_dir, as_of, depth, iterations, fit_scope=fit_scope)
     _save_artifacts(spark, data_dir, frame, models, "_holdout")
     out = _metric_table(scores, frame)
     return out.drop("depth", "iter")

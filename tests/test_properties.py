@@ -163,3 +163,10 @@ def test_train_evaluate_is_deterministic(spark, odd_dir):
     a = modelling.train_evaluate(spark, odd_dir, depth=2, iterations=20).toPandas()
     b = modelling.train_evaluate(spark, odd_dir, depth=2, iterations=20).toPandas()
     assert a.sort_values("model_name").reset_index(drop=True).equals(b.sort_values("model_name").reset_index(drop=True))
+
+
+def test_train_scope_fits_artifacts_before_split(spark, odd_dir):
+    frame = modelling.monthly_frame(spark, odd_dir, dt.datetime(2025, 3, 25), fit_scope="train")
+    assert frame["profile"].filter(F.col("month") == 2).count() == 0
+    out = modelling.train_evaluate(spark, odd_dir, depth=2, iterations=10, fit_scope="train")
+    assert out.count() >= 1
