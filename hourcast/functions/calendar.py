@@ -33,10 +33,12 @@ def with_nonwork_flag(df: DataFrame, calendar: DataFrame, ts: str = "date_start"
     """Add ``name`` = 1 when the date of ``ts`` is in ``calendar`` (distinct days), else 0.
 
     It is a lookup, not weekday logic: an unlisted Saturday is a working day.
-    ``calendar`` must hold each day once (see ``load_calendar``); it has at most
-    one row per day and is broadcast, so the join never shuffles ``df``.
+    The calendar is reduced to distinct dates here, so a date listed twice
+    never multiplies rows; at most 366 rows per year of calendar, it is
+    broadcast and the join never shuffles ``df``.
     """
-    cal = F.broadcast(calendar.select(F.col("day").alias("_nw_day"), F.lit(1).alias("_nw_flag")))
+    days = calendar.filter(F.col("day").isNotNull()).select("day").distinct()
+    cal = F.broadcast(days.select(F.col("day").alias("_nw_day"), F.lit(1).alias("_nw_flag")))
     return (df.join(cal, F.to_date(F.col(ts)) == F.col("_nw_day"), "left")
             .withColumn(name, F.coalesce(F.col("_nw_flag"), F.lit(0)).cast("int"))
             .drop("_nw_day", "_nw_flag"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast import session
+from hourcast.operators.joins import small_side
 from hourcast.operators.quality import late_flag
 from hourcast.operators.resample import fill_between
 from hourcast.plans import store as st
@@ -43,9 +44,9 @@ def qualifying_stream(ops: DataFrame, contracts: DataFrame, products: DataFrame,
     series = extract.count_series(config)
     codes = excluded.select("code").distinct().withColumn("_x", F.lit(True))
     return (ops.filter(F.col("code").isNotNull() & F.col("contract_id").isNotNull())
-            .join(F.broadcast(codes), "code", "left").filter(F.col("_x").isNull())
-            .join(extract.qualifying_contracts(contracts, products), "contract_id", "left_semi")
-            .join(F.broadcast(series), "series_id", "inner")
+            .join(small_side(codes), "code", "left").filter(F.col("_x").isNull())
+            .join(small_side(extract.qualifying_contracts(contracts, products)), "contract_id", "left_semi")
+            .join(small_side(series), "series_id", "inner")
             .withColumn("local_ts", extract.shift_hours("ts", "offset_hours")))
 
 
@@ -115,7 +116,7 @@ def stream_metric_sums(spark: SparkSession, data_dir: str, root: str | None = No
     root = root or f"{session.dataset_dir(spark, data_dir)}/streams/metric_sums"
     samples = _stream(spark, data_dir, "metric_samples", max_files, source)
     series = extract.sum_series(tables.read(spark, data_dir, "series_config"))
-    rows = (samples.join(F.broadcast(series), "item_id", "inner")
+    rows = (samples.join(small_side(series), "item_id", "inner")
             .select("series_id", extract.shift_hours(extract.epoch_to_ts("epoch_s"), "offset_hours").alias("local_ts"),
                     "value")
             .withWatermark("local_ts", WATERMARK))
