@@ -19,10 +19,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.operators.dense import by_series, lag_hours
+from hourcast.operators.dense import lag_hours
 
 # MacKinnon (1994) approximate p-value coefficients, constant term, one series.
 TAU_MAX, TAU_MIN, TAU_STAR = 2.74, -18.83, -1.61
@@ -49,15 +49,14 @@ def max_lag(n: int) -> int:
 
 
 def _design(dense: DataFrame, lags: int) -> DataFrame:
-    """Per hour: Δy, y_{t-1}, Δy_{t-1..t-lags} and the run of known Δy values before t."""
+    """Per hour: Δy, y_{t-1}, Δy_{t-1..t-lags} and ``run``, the number of leading known Δy lags."""
     d = dense.withColumn("dy", F.col("fact") - lag_hours("fact", 1))
     cols = [lag_hours("dy", j).alias(f"dl{j}") for j in range(1, lags + 1)]
-    gap = F.max(F.when(F.col("dy").isNull(), F.col("date_start"))).over(
-        by_series().rowsBetween(Window.unboundedPreceding, -1))
-    run = F.floor((F.unix_micros("date_start") - F.unix_micros(gap)) / 3_600_000_000) - 1
-    first = F.min("date_start").over(Window.partitionBy("series_id"))
-    run = F.coalesce(run, F.floor((F.unix_micros("date_start") - F.unix_micros(first)) / 3_600_000_000) - 1)
-    return d.select("series_id", "dy", lag_hours("fact", 1).alias("ylag"), *cols, run.alias("run"))
+    out = d.select("series_id", "dy", lag_hours("fact", 1).alias("ylag"), *cols)
+    if lags == 0:
+        return out.withColumn("run", F.lit(0))
+    missing = F.array_position(F.array(*[F.col(f"dl{j}").isNull() for j in range(1, lags + 1)]), True)
+    return out.withColumn("run", F.when(missing == 0, F.lit(lags)).otherwise(missing - 1).cast("int"))
 
 
 def _cross_sums(rows: DataFrame, k_col: str, lags: int) -> DataFrame:

@@ -1,15 +1,16 @@
-"""Dense hourly frames: one row per series and clock hour between its first and last fact.
-
-Lags, leads and rolling windows are defined in clock hours, not rows.  On a
-dense frame the row offset equals the hour offset, so ``lag``/``lead`` and
-``rowsBetween`` frames give exact clock-hour semantics; a missing hour shows as
-a NULL fact and poisons every window that touches it.
-
-The frame is built with one shuffle: the stored rows and an hour spine are
-unioned, hash-partitioned by ``series_id`` and aggregated per hour.  The
-partitioning already satisfies the aggregate and every later per-series window,
-so no further exchange is planned.  A partition holds whole series, whose size
-is bounded by their time span (hours), not by raw data volume.
+"""Hourly frames: clock-hour offsets as RANGE window frames.
+
+Lags, leads and rolling windows are defined in clock hours, not rows.  Each
+hour gets an integer index (hours since 1970-01-01); ``lag_hours(col, k)`` is
+the value in the RANGE frame ``[-k, -k]`` of that index, so a missing hour
+yields NULL and is never skipped over.  No hour spine is generated: the
+window operator walks each series once, whatever its gaps.
+
+The frame needs one shuffle: stored rows are hash-partitioned by
+``series_id`` and de-duplicated per hour; that partitioning satisfies every
+later per-series window, so no further exchange is planned.  A partition holds
+whole series, whose size is bounded by their time span (hours), not by raw
+data volume.
 """
 
 from __future__ import annotations
@@ -17,33 +18,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def one_hour() -> Column:
     return F.expr("INTERVAL 1 HOUR")
 
 
+def hour_index(ts: str = "date_start") -> Column:
+    """Whole hours since 1970-01-01 00:00."""
+    return F.floor(F.unix_seconds(F.col(ts)) / 3600)
+
+
 def by_series() -> Window:
-    """Per-series window in time order."""
-    return Window.partitionBy("series_id").orderBy("date_start")
+    """Per-series window ordered by hour index (RANGE offsets are hours)."""
+    return Window.partitionBy("series_id").orderBy("_h")
 
 
 def dense_series(store: DataFrame, values: tuple[str, ...] = ("fact",)) -> DataFrame:
-    """Known values of ``store`` on a dense per-series hour spine.
+    """Known hourly values of ``store`` with their hour index, partitioned by series.
 
-    Columns ``series_id, date_start, *values, known``; ``known`` is true where
-    the hour had a value of the first column (the largest when stored twice),
-    false on filled hours.
+    Columns ``series_id, date_start, *values, known, _h``: one row per hour with
+    a value of the first column (the largest when stored twice); ``known`` is
+    always true and kept for readers that filter on it.
     """
     first = values[0]
     rows = store.filter(F.col(first).isNotNull()).select("series_id", "date_start", *values)
-    bounds = rows.groupBy("series_id").agg(F.min("date_start").alias("lo"),
-                                           F.max("date_start").alias("hi"))
-    spine = bounds.select("series_id", F.explode(F.sequence("lo", "hi", one_hour())).alias("date_start"),
-                          *[F.lit(None).cast("double").alias(v) for v in values])
-    return (rows.unionByName(spine)
-            .repartition("series_id")
+    return (rows.repartition("series_id")
             .groupBy("series_id", "date_start")
             .agg(*[F.max(v).alias(v) for v in values])
-            .withColumn("known", F.col(first).isNotNull()))
+            .withColumn("known", F.lit(True))
+            .withColumn("_h", hour_index()))
 
 
 def dense_from_series(series: DataFrame) -> DataFrame:
@@ -52,16 +55,10 @@ def dense_from_series(series: DataFrame) -> DataFrame:
 
 
 def lag_hours(col: str, k: int) -> Column:
-    """Value ``k`` clock hours earlier (on a dense frame)."""
-    return F.lag(col, k).over(by_series())
+    """Value exactly ``k`` clock hours earlier, NULL when that hour has none."""
+    return F.max(col).over(by_series().rangeBetween(-k, -k))
 
 
 def lead_hours(col: str, k: int) -> Column:
-    """Value ``k`` clock hours later (on a dense frame)."""
-    return F.lead(col, k).over(by_series())
-
-
-def window_stat(fn, col: str, lo: int, hi: int) -> tuple[Column, Column]:
-    """Aggregate over rows ``[lo, hi]`` relative to the current hour plus the count of known values."""
-    w = by_series().rowsBetween(lo, hi)
-    return fn(col).over(w), F.count(col).over(w)
+    """Value exactly ``k`` clock hours later, NULL when that hour has none."""
+    return F.max(col).over(by_series().rangeBetween(k, k))

@@ -20,7 +20,7 @@ def seasonal_decompose(dense: DataFrame, period: int = 24) -> DataFrame:
     window aggregates over the series partitioning, so nothing is joined back.
     """
     half = period // 2
-    inner = by_series().rowsBetween(-(half - 1), half - 1)
+    inner = by_series().rangeBetween(-(half - 1), half - 1)
     ends = lag_hours("fact", half) + lead_hours("fact", half)
     trend = F.when(F.count("fact").over(inner) == period - 1,
                    ends / (2.0 * period) + F.sum("fact").over(inner) / float(period))

@@ -1,7 +1,8 @@
 """Per-series window features in clock hours: lags, leads, rolling and moving statistics.
 
-Every function takes a dense frame from ``dense_series`` and returns one row per
-known hour.  All offsets of one call share a single sort of the series.
+Every function takes an hourly frame from ``dense_series`` and returns one row
+per known hour.  All offsets of one call share a single sort of the series;
+frames are RANGE frames over the hour index, so gaps are never skipped over.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def rolling_features(dense: DataFrame, n: int = 24) -> DataFrame:
     """
     if n <= 1:
         raise ValueError("rolling window needs n > 1")
-    w = by_series().rowsBetween(-n, -1)
+    w = by_series().rangeBetween(-n, -1)
     full = F.count("fact").over(w) == n
     return (dense.select("series_id", "date_start", "fact", "known",
                          F.when(full, F.avg("fact").over(w)).alias("rolling_mean"),
@@ -58,7 +59,7 @@ def seasonal_diff(dense: DataFrame, lag_diff: int = 24) -> DataFrame:
 
 def moving_average(dense: DataFrame, n: int = 168) -> DataFrame:
     """Trailing mean over the last ``n`` hours including the current one; NULL until all are known."""
-    w = by_series().rowsBetween(-(n - 1), 0)
+    w = by_series().rangeBetween(-(n - 1), 0)
     return (dense.select("series_id", "date_start", "fact", "known",
                          F.when(F.count("fact").over(w) == n, F.avg("fact").over(w)).alias("moving_avg"))
             .filter("known").drop("known"))
