@@ -233,3 +233,11 @@ SELECT series_id,
   round_even(max(mape) FILTER (part = 'test'), 2) AS mape_test, round_even(max(r2) FILTER (part = 'test'), 2) AS r2_test
 FROM a GROUP BY series_id
 """
+
+REPLACE_BEST_SQL = f"""
+WITH names AS (SELECT DISTINCT model_name FROM tuning_trials WHERE model_name LIKE '%\\_01032025.cbm' ESCAPE '\\'),
+win AS ({BEST_TRIAL_SQL.replace("FROM tuning_trials", "FROM tuning_trials WHERE model_name IN (SELECT model_name FROM names)")})
+SELECT * FROM best_trials WHERE model_name NOT IN (SELECT model_name FROM names)
+UNION ALL
+SELECT * FROM win
+"""

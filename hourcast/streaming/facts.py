@@ -124,3 +124,25 @@ def stream_metric_sums(spark: SparkSession, data_dir: str, root: str | None = No
         F.coalesce(F.sum("value"), F.lit(0)).alias("fact"))
     _run(sums, spark, root, data_dir, zero_fill=False, name=None)
     return latest_facts(spark, root)
+
+
+# Reference SQL (DuckDB dialect): the final result of each stream over the whole table.
+
+STREAM_HOURLY_FACTS_SQL = """
+SELECT o.series_id, date_trunc('hour', o.ts + to_hours(c.offset_hours)) AS date_start,
+       count(DISTINCT (o.ts, o.oper_id))::DOUBLE AS fact
+FROM operations o
+JOIN series_config c ON c.series_id = o.series_id AND c.mode = 'count'
+JOIN contracts k ON k.contract_id = o.contract_id AND k.status IN (2, 3, 17)
+JOIN products p ON p.product_id = k.product_id AND p.kind = 3
+WHERE o.code IS NOT NULL AND o.code NOT IN (SELECT code FROM excluded_codes)
+  AND o.loaded_at < date_trunc('hour', o.ts) + INTERVAL 24 HOUR
+GROUP BY ALL
+"""
+
+STREAM_METRIC_SUMS_SQL = """
+SELECT c.series_id,
+       date_trunc('hour', TIMESTAMP '1970-01-01' + to_seconds(m.epoch_s) + to_hours(c.offset_hours)) AS date_start,
+       coalesce(sum(m.value), 0)::DOUBLE AS fact
+FROM metric_samples m JOIN series_config c ON c.item_id = m.item_id AND c.mode = 'sum' GROUP BY ALL
+"""

@@ -170,3 +170,44 @@ def test_train_scope_fits_artifacts_before_split(spark, odd_dir):
     assert frame["profile"].filter(F.col("month") == 2).count() == 0
     out = modelling.train_evaluate(spark, odd_dir, depth=2, iterations=10, fit_scope="train")
     assert out.count() >= 1
+
+
+def _llf(z: np.ndarray, lam: float) -> float:
+    lz = np.log(z)
+    y = lz if lam == 0 else np.expm1(lam * lz) / lam
+    return (lam - 1) * lz.sum() - len(z) / 2 * np.log(y.var())
+
+
+def test_boxcox_fit_matches_brute_force(spark, sf_dir):
+    params = transform.boxcox_fit(spark, sf_dir, save=False).collect()
+    inp = series.input_series(spark, sf_dir).toPandas()
+    for r in params:
+        x = inp[inp.series_id == r.series_id].fact.to_numpy()
+        z = x + abs(x.min()) + 1
+        assert r.const == abs(x.min()) + 1 and r.n == len(x)
+        coarse = np.linspace(-5, 5, 1001)
+        c = coarse[int(np.argmax([_llf(z, v) for v in coarse]))]
+        fine = np.linspace(c - 0.01, c + 0.01, 2001)
+        vals = [_llf(z, v) for v in fine]
+        best = fine[int(np.argmax(vals))]
+        assert abs(r.best_lambda - best) < 1e-3 or abs(_llf(z, r.best_lambda) - max(vals)) <= 1e-9 * abs(max(vals))
+
+
+def test_boxcox_apply_matches_numpy(spark, sf_dir):
+    params = {r.series_id: r for r in transform.boxcox_fit(spark, sf_dir, save=False).collect()}
+    got = transform.boxcox_apply(spark, sf_dir).toPandas()
+    for sid, g in got.groupby("series_id"):
+        p = params[sid]
+        z = g.fact.to_numpy() + p.const
+        want = np.log(z) if p.best_lambda == 0 else (z ** p.best_lambda - 1) / p.best_lambda
+        assert np.allclose(g.y, want, rtol=1e-9, atol=1e-12)
+
+
+def test_constant_series_gets_lambda_one(spark):
+    # made-up constant series: no likelihood maximum, so lambda is 1
+    t0 = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame([("c", t0 + dt.timedelta(hours=i), 4.0) for i in range(30)],
+                               "series_id string, date_start timestamp, fact double")
+    from hourcast.operators import boxcox as bc
+    r = bc.boxcox_fit(df).first()
+    assert r.best_lambda == 1.0 and r.const == 5.0
