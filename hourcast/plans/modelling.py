@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from hourcast import session
 from hourcast.functions.calendar import weekday, with_nonwork_flag
-from hourcast.functions.periods import add_months, month_start, periods
+from hourcast.functions.periods import month_start, periods
 from hourcast.functions.transforms import boxcox, floor_count, inv_boxcox
 from hourcast.models.forecaster import TARGETS, fit_models, predict_staged
 from hourcast.operators import boxcox as bc, metrics, profile as pf, trials
 from hourcast.operators.dense import dense_series, lag_hours, lead_hours
-from hourcast.operators.features import FEATURES, HORIZON, LAGS
+from hourcast.operators.features import HORIZON, LAGS
 from hourcast.plans import store as st
 from hourcast.plans.cleaning import artifact_root
 from hourcast.sources import series as sr, tables
