@@ -23,12 +23,17 @@ MODULES = [raw, series, cleaning, transform, evaluation, facts, modelling, strea
 
 
 def jobs() -> dict:
-    """Every public job function taking ``(spark, data_dir, ...)``."""
+    """Public jobs: ``(spark, data_dir, **defaults) -> DataFrame`` functions of the plan modules."""
     found = {}
     for mod in MODULES:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == mod.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
+            sig = inspect.signature(fn)
+            params = list(sig.parameters.values())
+            if (fn.__module__ == mod.__name__ and not name.startswith("_")
+                    and [p.name for p in params[:2]] == ["spark", "data_dir"]
+                    and all(p.default is not inspect.Parameter.empty for p in params[2:])
+                    and str(sig.return_annotation) == "DataFrame"
+                    and name not in ("store", "calendar", "input_series", "dense")):
                 found.setdefault(name, fn)
     return found
 
