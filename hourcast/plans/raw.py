@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hourcast import session
 from hourcast.operators import quality, resample
+from hourcast.operators.joins import small_side
 from hourcast.plans import store as st
 from hourcast.sources import extract, tables
 
@@ -189,3 +190,49 @@ SELECT series_id, count(*) AS n_rows,
                                              OR null_code OR excluded_code)) AS qualifying
 FROM f GROUP BY series_id
 """
+
+
+def incident_hours(spark: SparkSession, data_dir: str, start: dt.datetime = MONTH_START,
+                   end: dt.datetime = MONTH_END) -> DataFrame:
+    """Open incidents per series and hour in ``[start, end)``, next to the stored fact.
+
+    An incident is open from the hour it started until ``ended`` (exclusive,
+    rounded up to the hour), or until ``end`` while still open; tickets ending
+    before they start are ignored.  Each incident contributes its open hours
+    inside the window only (an interval join by exploding that overlap), so the
+    work grows with incident-hours in the window, never with the full history.
+    Hours without incidents give no row.
+    """
+    inc, smap, store = _t(spark, data_dir, "incidents", "service_map", "series_store")
+    lo, hi = F.lit(start), F.lit(end)
+    first = F.greatest(F.date_trunc("hour", "started"), lo)
+    stop = F.least(F.coalesce(F.date_trunc("hour", F.timestamp_add("MICROSECOND", F.lit(3_599_999_999),
+                                                                    F.col("ended"))), hi), hi)
+    spans = (inc.filter(F.col("ended").isNull() | (F.col("ended") >= F.col("started")))
+             .join(small_side(smap), "service", "inner")
+             .select("ticket", "series_id", first.alias("a"), stop.alias("b"))
+             .filter(F.col("a") < F.col("b")))
+    hours = spans.select("series_id", "ticket", F.explode(F.sequence(
+        "a", F.timestamp_add("HOUR", F.lit(-1), F.col("b")), F.expr("INTERVAL 1 HOUR"))).alias("date_start"))
+    counts = hours.groupBy("series_id", "date_start").agg(F.count_distinct("ticket").alias("n_incidents"))
+    facts = (store.filter((F.col("date_start") >= lo) & (F.col("date_start") < hi))
+             .groupBy("series_id", "date_start").agg(F.max("fact").alias("fact")))
+    return counts.join(facts, ["series_id", "date_start"], "left").select(
+        "series_id", "date_start", "n_incidents", "fact")
+
+
+INCIDENT_HOURS_SQL = """
+WITH spans AS (
+  SELECT i.ticket, m.series_id,
+         greatest(date_trunc('hour', i.started), TIMESTAMP '2025-03-01') AS a,
+         least(coalesce(date_trunc('hour', i.ended + INTERVAL 3599999999 MICROSECOND), TIMESTAMP '2025-04-01'),
+               TIMESTAMP '2025-04-01') AS b
+  FROM incidents i JOIN service_map m ON m.service = i.service
+  WHERE i.ended IS NULL OR i.ended >= i.started),
+h AS (SELECT series_id, ticket, unnest(generate_series(a, b - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS date_start
+      FROM spans WHERE a < b),
+c AS (SELECT series_id, date_start, count(DISTINCT ticket) AS n_incidents FROM h GROUP BY ALL)
+SELECT c.series_id, c.date_start, c.n_incidents, s.fact
+FROM c LEFT JOIN (SELECT series_id, date_start, max(fact) AS fact FROM series_store GROUP BY ALL) s
+  USING (series_id, date_start)
+"""
