@@ -241,3 +241,25 @@ SELECT * FROM best_trials WHERE model_name NOT IN (SELECT model_name FROM names)
 UNION ALL
 SELECT * FROM win
 """
+
+
+def tuning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How flat each tuned model's optimum is: test MAPE by depth across iteration counts.
+
+    One row per model and depth with trials: the best and worst test MAPE over
+    the iteration grid, the iteration count of the best (fewest on ties), and
+    the number of trials with a MAPE; identical rows count once.
+    """
+    t = tables.read(spark, data_dir, "tuning_trials").select(*trials.TRIAL_COLUMNS).distinct()
+    best_iter = F.min_by("iter", F.struct(F.col("mape_test"), F.col("iter")))
+    return (t.filter(F.col("mape_test").isNotNull())
+            .groupBy("model_name", "techn_proc", "depth")
+            .agg(F.count(F.lit(1)).alias("n_trials"), F.min("mape_test").alias("best_mape"),
+                 F.max("mape_test").alias("worst_mape"), best_iter.alias("best_iter")))
+
+
+TUNING_SUMMARY_SQL = """
+SELECT model_name, techn_proc, depth, count(*) AS n_trials, min(mape_test) AS best_mape,
+       max(mape_test) AS worst_mape, arg_min(iter, (mape_test, iter)) AS best_iter
+FROM (SELECT DISTINCT * FROM tuning_trials) WHERE mape_test IS NOT NULL GROUP BY ALL
+"""
