@@ -35,18 +35,25 @@ class VersionedTable:
         self.spark, self.root, self.schema_name = spark, root.rstrip("/"), schema_name
         self.base, self.partition_by = base, partition_by or []
 
-    def versions(self) -> list[int]:
+    def versions(self, complete: bool = True) -> list[int]:
+        """Version numbers present; with ``complete`` only those whose write finished (``_SUCCESS``)."""
         p, fs = _fs(self.spark, self.root)
         if not fs.exists(p):
             return []
         out = []
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    st.getPath(), "_SUCCESS")):
+            if not name.startswith("v="):
+                continue
+            done = fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+            if done or not complete:
                 out.append(int(name[2:]))
         return sorted(out)
 
+    def next_version(self) -> int:
+        """After every folder present, finished or not: a write that died half way is never reused."""
+        return (self.versions(complete=False) or [0])[-1] + 1
+
     def path_of(self, version: int) -> str:
         return f"{self.root}/v={version:06d}"
 
@@ -64,7 +71,7 @@ class VersionedTable:
 
     def write(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number."""
-        v = (self.versions() or [0])[-1] + 1
+        v = self.next_version()
         cols = [f.name for f in tables.SCHEMAS[self.schema_name].fields]
         w = df.select(*cols)
         if self.partition_by:
@@ -78,7 +85,7 @@ class VersionedTable:
 def next_version_path(spark: SparkSession, root: str) -> str:
     """Folder of the next version of a free-form versioned table under ``root``."""
     t = VersionedTable(spark, root, "series_store")
-    return t.path_of((t.versions() or [0])[-1] + 1)
+    return t.path_of(t.next_version())
 
 
 def store_table(spark: SparkSession, work: str, data_dir: str) -> VersionedTable:
