@@ -28,19 +28,48 @@ def calendar_columns(ts: str = "date_start") -> list:
             F.hour(ts).cast("int").alias("hour")]
 
 
+def block_rows(hourly: DataFrame, cols: dict[str, str], target_hour: int = 0, n_lags: int = N_LAGS,
+               horizon: int = HORIZON, lag_col: str | None = None) -> DataFrame:
+    """Origin rows from 24-hour blocks starting at ``target_hour``.
+
+    Each series' hours are grouped into blocks ``[origin, origin + 24 h)``; one
+    aggregate gives every block's values by position, named
+    ``{cols[col]}_{h}`` (NULL where the hour is missing), and lags are the
+    previous block's values of ``lag_col`` through a single ``[-1, -1]`` frame
+    over the block index.  Work is one pass over the hours plus one window over
+    blocks (one row per series and day); the series partitioning of ``hourly``
+    is reused, so nothing is shuffled again.  Returns ``series_id, origin,
+    lag_1..lag_n`` and the block values of hours ``0..horizon-1``.
+    """
+    if n_lags > 24 or horizon > 24:
+        raise ValueError("blocks hold 24 hours: at most 24 lags and 24 targets")
+    lag_col = lag_col or next(iter(cols))
+    rel = F.floor(F.unix_seconds("date_start") / 3600) - target_hour
+    placed = (hourly.select("series_id", rel.alias("_rel"), *cols)
+              .select("series_id", F.floor(F.col("_rel") / 24).alias("_b"),
+                      F.pmod(F.col("_rel"), F.lit(24)).cast("int").alias("_pos"), *cols))
+    aggs = [F.max(F.when(F.col("_pos") == h, F.col(c))).alias(f"{p}_{h}") for c, p in cols.items() for h in range(24)]
+    blocks = placed.groupBy("series_id", "_b").agg(*aggs)
+    prev = Window.partitionBy("series_id").orderBy("_b").rangeBetween(-1, -1)
+    src = cols[lag_col]
+    lags = [F.max(F.col(f"{src}_{24 - i}")).over(prev).alias(f"lag_{i}") for i in range(1, n_lags + 1)]
+    origin = F.timestamp_seconds((F.col("_b") * 24 + target_hour) * 3600)
+    targets = [f"{p}_{h}" for p in cols.values() for h in range(horizon)]
+    return blocks.select("series_id", origin.alias("origin"), *lags, *targets)
+
+
 def feature_table(dense: DataFrame, calendar: DataFrame, target_hour: int = 0,
                   n_lags: int = N_LAGS, horizon: int = HORIZON) -> DataFrame:
     """Complete feature rows at hour ``target_hour`` of every day.
 
-    A row exists only when all lags and targets are known facts.  The lags and
-    leads share one window pass; the origin filter and the calendar lookup
-    (broadcast, one row per day) follow it.
+    A row exists only when all lags and targets are known facts; lags and
+    targets come from 24-hour blocks (``block_rows``), then the calendar lookup
+    (broadcast, one row per day) follows.
     """
     lags = [f"lag_{i}" for i in range(1, n_lags + 1)]
     targets = [f"fact_{h}" for h in range(horizon)]
-    rows = (dense.select("series_id", "date_start", "known", *lag_columns(n_lags), *lead_columns(horizon))
-            .filter(F.col("known") & (F.hour("date_start") == target_hour))
-            .dropna(subset=lags + targets))
+    rows = (block_rows(dense, {"fact": "fact"}, target_hour, n_lags, horizon)
+            .dropna(subset=lags + targets).withColumnRenamed("origin", "date_start"))
     rows = with_nonwork_flag(rows, calendar)
     return rows.select("series_id", "date_start", "weekend", *calendar_columns(), *lags, *targets)
 

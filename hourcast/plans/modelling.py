@@ -26,8 +26,8 @@ from hourcast.functions.periods import month_start, periods
 from hourcast.functions.transforms import boxcox, floor_count, inv_boxcox
 from hourcast.models.forecaster import TARGETS, fit_models, predict_staged
 from hourcast.operators import boxcox as bc, metrics, profile as pf, trials
-from hourcast.operators.dense import dense_series, lag_hours, lead_hours
-from hourcast.operators.features import HORIZON, LAGS
+from hourcast.operators.dense import dense_series
+from hourcast.operators.features import HORIZON, LAGS, block_rows
 from hourcast.plans import store as st
 from hourcast.plans.cleaning import artifact_root
 from hourcast.sources import series as sr, tables
@@ -56,14 +56,11 @@ def origin_rows(values: DataFrame, cal: DataFrame, with_targets: bool = True) ->
     Lags and targets are transformed values ``y``; ``actual_h`` are the cleaned
     facts.  Only complete rows are kept.
     """
-    dense = dense_series(values.select("series_id", "date_start", "y", "clean"), values=("y", "clean"))
-    cols = [lag_hours("y", i).alias(f"lag_{i}") for i in range(1, 25)]
-    if with_targets:
-        cols += [(F.col("y") if h == 0 else lead_hours("y", h)).alias(f"target_{h}") for h in range(HORIZON)]
-        cols += [(F.col("clean") if h == 0 else lead_hours("clean", h)).alias(f"actual_{h}") for h in range(HORIZON)]
-    rows = (dense.select("series_id", F.col("date_start").alias("origin"), "known", *cols)
-            .filter(F.col("known") & (F.hour("origin") == 0))
-            .dropna(subset=LAGS + (TARGETS + ACTUALS if with_targets else [])))
+    hourly = dense_series(values.select("series_id", "date_start", "y", "clean"), values=("y", "clean"))
+    names = {"y": "target", "clean": "actual"} if with_targets else {"y": "target"}
+    blocks = block_rows(hourly, names, 0, lag_col="y")
+    keep = LAGS + (TARGETS + ACTUALS if with_targets else [])
+    rows = blocks.select("series_id", "origin", *keep).dropna(subset=keep)
     rows = with_nonwork_flag(rows, cal, ts="origin")
     return rows.select("series_id", "origin", "weekend", F.month("origin").cast("int").alias("month"),
                        weekday("origin").alias("weekday"), F.hour("origin").cast("int").alias("hour"),
