@@ -87,22 +87,25 @@ def histogram(values: DataFrame, col: str = "fact", nbins: int = 20) -> DataFram
 def kde(values: DataFrame, col: str = "fact", points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points per series, bandwidth ``s·n^(-1/5)``.
 
-    Each value contributes to every grid point: the grid is exploded per value
-    and summed with map-side partial aggregation, so the shuffle carries at
-    most ``points`` rows per series and task.
+    Hourly values repeat a lot, so each series is first reduced to its distinct
+    values with their counts; the grid is then exploded per distinct value and
+    summed with map-side partial aggregation (the shuffle carries at most
+    ``points`` rows per series and task).  The result equals the sum over all
+    values.
     """
     stats = (values.groupBy("series_id").agg(F.count(col).alias("n"), F.stddev_samp(col).alias("s"),
                                              F.min(col).alias("lo"), F.max(col).alias("hi"))
              .filter((F.col("n") >= 2) & (F.col("s") > 0))
              .withColumn("bw", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
+    distinct = (values.filter(F.col(col).isNotNull())
+                .groupBy("series_id", F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_w")))
     step = (F.col("hi") - F.col("lo")) / float(points - 1)
     grid = F.sequence(F.lit(0), F.lit(points - 1))
-    rows = (values.select("series_id", col).filter(F.col(col).isNotNull())
-            .join(stats, "series_id")
-            .select("series_id", col, "lo", "bw", "n", step.alias("step"), F.explode(grid).alias("j")))
+    rows = (distinct.join(stats, "series_id")
+            .select("series_id", "_v", "_w", "lo", "bw", "n", step.alias("step"), F.explode(grid).alias("j")))
     x = F.col("lo") + F.col("j") * F.col("step")
-    u = (x - F.col(col)) / F.col("bw")
-    phi = F.exp(-0.5 * u * u) / math.sqrt(2 * math.pi)
+    u = (x - F.col("_v")) / F.col("bw")
+    phi = F.col("_w") * F.exp(-0.5 * u * u) / math.sqrt(2 * math.pi)
     dens = rows.groupBy("series_id", "j").agg(F.sum(phi).alias("_s"), F.first("lo").alias("lo"),
                                               F.first("step").alias("step"), F.first("bw").alias("bw"),
                                               F.first("n").alias("n"))
