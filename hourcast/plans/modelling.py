@@ -246,9 +246,11 @@ def publish(spark: SparkSession, data_dir: str, as_of: dt.datetime, params: Data
                      F.lit(p["date_end_test"]).alias("date_end"), F.lit(p["date_start_plan"]).alias("date_start_plan"),
                      F.lit(p["date_end_plan"]).alias("date_end_plan"), "hour", "rmse", "mae", "mape", "r2"))
     st.save_artifact(refit.withColumn("version", F.lit(p["end"].date())), f"{work}/scores_refit")
-    failed = prm.join(full.select("series_id"), "series_id", "left_anti").select("series_id").collect()
-    for r in failed:
-        log.warning("refit failed for series %s", r["series_id"])
+    failed = prm.join(full.select("series_id"), "series_id", "left_anti").select("series_id")
+    st.save_artifact(failed.withColumn("version", F.lit(p["end"].date())), f"{work}/refit_failures")
+    n_failed = failed.count()
+    if n_failed:
+        log.warning("refit for %s failed for %d series (see refit_failures)", p["end"].date(), n_failed)
     return holdout
 
 

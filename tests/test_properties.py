@@ -211,3 +211,15 @@ def test_constant_series_gets_lambda_one(spark):
     from hourcast.operators import boxcox as bc
     r = bc.boxcox_fit(df).first()
     assert r.best_lambda == 1.0 and r.const == 5.0
+
+
+def test_publish_scores_every_horizon_and_saves_models(spark, odd_dir):
+    as_of = dt.datetime(2025, 3, 25)
+    ids = [r.series_id for r in tables.read(spark, odd_dir, "series_config").select("series_id").collect()]
+    params = spark.createDataFrame([(s, 2, 10) for s in ids], "series_id string, depth int, iter int")
+    scores = modelling.publish(spark, odd_dir, as_of, params).toPandas()
+    assert set(scores.hour) == set(range(24))
+    assert scores.groupby("model_name").size().eq(24).all()
+    assert scores.model_name.str.endswith("_01032025.cbm").all()
+    saved = modelling.ensure_artifacts(spark, odd_dir, as_of)
+    assert saved["model"].select("series_id").distinct().count() == len(ids)
