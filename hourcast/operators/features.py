@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.calendar import weekday, with_nonwork_flag
-from hourcast.operators.windows import lag_columns, lead_columns
 
 N_LAGS = 24
 HORIZON = 24
