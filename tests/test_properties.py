@@ -223,3 +223,22 @@ def test_publish_scores_every_horizon_and_saves_models(spark, odd_dir):
     assert scores.model_name.str.endswith("_01032025.cbm").all()
     saved = modelling.ensure_artifacts(spark, odd_dir, as_of)
     assert saved["model"].select("series_id").distinct().count() == len(ids)
+
+
+def test_load_series_bounds_and_filter(spark, sf_dir, duck):
+    got = series.load_series(spark, sf_dir, series=["TP000000"], start="2025-03-01 06:00:00", end="2025-03-02")
+    want = duck.sql("""SELECT count(DISTINCT date_start) FROM series_store WHERE fact IS NOT NULL
+                       AND series_id = 'TP000000' AND date_start >= TIMESTAMP '2025-03-01 06:00'
+                       AND date_start < TIMESTAMP '2025-03-03'""").fetchall()[0][0]
+    assert got.count() == want > 0
+    assert got.agg(F.max("date_start")).first()[0] == dt.datetime(2025, 3, 2, 23)
+    inclusive = series.load_series(spark, sf_dir, series=["TP000000"], end=dt.datetime(2025, 3, 2, 5))
+    assert inclusive.agg(F.max("date_start")).first()[0] == dt.datetime(2025, 3, 2, 5)
+
+
+def test_profile_time_bounds(spark, sf_dir, duck):
+    got = cleaning.seasonal_profile(spark, sf_dir, start=dt.datetime(2025, 1, 1), end=dt.datetime(2025, 1, 31, 23))
+    assert set(r.month for r in got.select("month").distinct().collect()) == {1}
+    n = duck.sql("""SELECT count(*) FROM (SELECT DISTINCT series_id, date_start FROM series_store
+                    WHERE fact IS NOT NULL AND date_start BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-01-31 23:00')""").fetchall()[0][0]
+    assert got.agg(F.sum("fact_count")).first()[0] == n
