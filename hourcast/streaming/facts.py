@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from hourcast import session
 from hourcast.operators.joins import small_side
 from hourcast.operators.quality import late_flag
-from hourcast.operators.resample import fill_between
 from hourcast.plans import store as st
 from hourcast.sources import extract, tables
 
@@ -50,18 +49,55 @@ def qualifying_stream(ops: DataFrame, contracts: DataFrame, products: DataFrame,
             .withColumn("local_ts", extract.shift_hours("ts", "offset_hours")))
 
 
+def _latest_bounds(spark: SparkSession, root: str, before: int) -> DataFrame | None:
+    """Per-series first and last hour written by the newest batch before ``before``."""
+    p, fs = st._fs(spark, f"{root}/bounds")
+    if not fs.exists(p):
+        return None
+    ids = [int(x.getPath().getName().split("=")[1]) for x in fs.listStatus(p)
+           if x.getPath().getName().startswith("batch_id=")]
+    ids = [i for i in ids if i < before]
+    return spark.read.parquet(f"{root}/bounds/batch_id={max(ids)}") if ids else None
+
+
 def _sink_batch(spark: SparkSession, root: str, data_dir: str, zero_fill: bool):
-    """foreachBatch writer: batch rows to the sink, then latest hour values into the store."""
+    """foreachBatch writer: batch rows to the sink, then their hours into the store.
+
+    With ``zero_fill``, hours a series newly spans (between its earlier first
+    and last hour and this batch's) get 0 unless the batch counts them; a
+    small per-series bounds table carries first and last hours between
+    batches, so a batch never re-reads the sink.  Rewriting a batch after a
+    restart replaces its sink and bounds folders.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("series_id", F.col("window.start").alias("date_start"),
                             F.col("fact").cast("double").alias("fact"), F.lit(batch_id).alias("batch_id"))
         rows.write.mode("overwrite").parquet(f"{root}/sink/batch_id={batch_id}")
-        latest = latest_facts(spark, root)
+        new = spark.read.parquet(f"{root}/sink/batch_id={batch_id}").select("series_id", "date_start", "fact")
+        updates = new
         if zero_fill:
-            latest = fill_between(latest)
+            now = new.groupBy("series_id").agg(F.min("date_start").alias("lo"), F.max("date_start").alias("hi"))
+            prev = _latest_bounds(spark, root, batch_id)
+            if prev is None:
+                merged = now.select("series_id", "lo", "hi", F.lit(None).cast("timestamp").alias("plo"),
+                                    F.lit(None).cast("timestamp").alias("phi"))
+            else:
+                merged = (now.join(prev.select("series_id", F.col("lo").alias("plo"), F.col("hi").alias("phi")),
+                                   "series_id", "full")
+                          .select("series_id", F.least("lo", "plo").alias("lo"), F.greatest("hi", "phi").alias("hi"),
+                                  "plo", "phi"))
+            merged = merged.checkpoint()
+            merged.select("series_id", "lo", "hi").write.mode("overwrite").parquet(f"{root}/bounds/batch_id={batch_id}")
+            hours = merged.select("series_id", "plo", "phi",
+                                  F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("date_start"))
+            spanned = hours.filter(F.col("plo").isNull() | (F.col("date_start") < F.col("plo"))
+                                   | (F.col("date_start") > F.col("phi")))
+            zeros = (spanned.select("series_id", "date_start", F.lit(0.0).alias("fact"))
+                     .join(new, ["series_id", "date_start"], "left_anti"))
+            updates = new.unionByName(zeros)
         table = st.store_table(spark, session.dataset_dir(spark, data_dir), data_dir)
-        table.write(st.keyed_update(table.read(), latest, ["series_id", "date_start"], ["fact"], insert=True))
+        table.write(st.keyed_update(table.read(), updates, ["series_id", "date_start"], ["fact"], insert=True))
 
     return write
 

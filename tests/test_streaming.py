@@ -46,8 +46,17 @@ def test_hourly_counts_equal_batch_and_survive_restart(spark, sf_dir, duck):
     _stage(folder, files, 2)
     streams.stream_hourly_facts(spark, sf_dir, root=root, max_files=1, source=folder)
     _stage(folder, files, 4)
-    got = streams.stream_hourly_facts(spark, sf_dir, root=root, max_files=1, source=folder).toPandas()
+    result = streams.stream_hourly_facts(spark, sf_dir, root=root, max_files=1, source=folder)
+    got = result.toPandas()
     assert_same(got[["series_id", "date_start", "fact"]], want)
+    # the store carries every counted hour and 0 for the empty hours in between
+    from hourcast import session
+    from hourcast.operators.resample import fill_between
+    from hourcast.plans import store as st
+    stored = st.store_table(spark, session.dataset_dir(spark, sf_dir), sf_dir).read()
+    expected = fill_between(result.select("series_id", "date_start", "fact"))
+    joined = expected.join(stored.withColumnRenamed("fact", "stored"), ["series_id", "date_start"], "left")
+    assert joined.filter(~F.col("stored").eqNullSafe(F.col("fact"))).count() == 0
 
 
 def test_metric_sums_equal_batch(spark, sf_dir, duck):
