@@ -116,3 +116,13 @@ pc AS (SELECT series_id, phase, pm - avg(pm) OVER (PARTITION BY series_id) AS se
 SELECT t.series_id, t.date_start, t.fact, t.trend, pc.seasonal, t.fact - t.trend - pc.seasonal AS resid
 FROM t LEFT JOIN pc ON pc.series_id = t.series_id AND pc.phase = hour(t.date_start)
 """
+
+KDE_SQL = f"""
+WITH s AS ({_INPUT}),
+st AS (SELECT series_id, count(*) AS n, stddev_samp(fact) AS sd, min(fact) AS lo, max(fact) AS hi
+       FROM s GROUP BY ALL HAVING count(*) >= 2 AND stddev_samp(fact) > 0),
+g AS (SELECT series_id, j, lo + j * (hi - lo) / 199 AS x, n, sd * pow(n, -0.2) AS bw FROM st, range(200) r(j))
+SELECT g.series_id, g.j::INT AS j, g.x,
+       sum(exp(-0.5 * ((g.x - s.fact) / g.bw) ^ 2) / sqrt(2 * pi())) / (any_value(g.n) * any_value(g.bw)) AS density
+FROM g JOIN s USING (series_id) GROUP BY g.series_id, g.j, g.x
+"""
