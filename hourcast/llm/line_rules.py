@@ -107,16 +107,15 @@ def depleted_texts(documents: DataFrame, *, text: str = "text", host: str = "sou
         return F.regexp_replace(F.regexp_replace(F.trim(F.regexp_replace(F.lower(line), SPACE, " ")), r"\d", "0"), "0+", "0")
 
     whole = F.coalesce(F.col(text), F.lit(""))
-    lines = F.transform(_lines(whole), lambda line: _let(normal(line), lambda x: F.struct(
-        F.xxhash64(x).alias("line"), (F.length(x) - F.length(F.translate(x, " ", "")) + 1).alias("words"))))
-    rows = (documents.select(host_key(F.col(host)).alias("host"), text_key(F.col(text)).alias("key"),
-                             text_measures(whole).alias("m"), lines.alias("lines"))
+    lines = F.transform(_lines(whole), lambda line, i: _let(normal(line), lambda x: F.struct(
+        i.alias("at"), F.xxhash64(x).alias("line"), (F.length(x) - F.length(F.translate(x, " ", "")) + 1).alias("words"))))
+    rows = (documents.select(host_key(F.col(host)).alias("host"), text_key(F.col(text)).alias("key"), text_measures(whole).alias("m"), lines.alias("lines"))
             .select("host", "key", "m.opening", "m.n_words", F.inline("lines")))
-    # One row per text, however many copies and repeats of the line there are.
-    rows = rows.groupBy("host", "line", "key").agg(F.first("opening").alias("opening"), F.first("n_words").alias("n_words"), F.first("words").alias("words"))
     common = (rows.select("host", "line", "opening").distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
               .filter(F.col("documents") > max_documents).select("host", "line"))
-    removed = rows.join(common, ["host", "line"]).groupBy("host", "key").agg(F.sum("words").alias("removed"), F.first("n_words").alias("n_words"))
+    # Copies of a text give the same lines at the same places, and are one text here.
+    removed = (rows.join(common, ["host", "line"]).groupBy("host", "key", "at").agg(F.max(F.struct("n_words", "words")).alias("x"))
+               .groupBy("host", "key").agg(F.sum("x.words").alias("removed"), F.first("x.n_words").alias("n_words")))
     left = F.col("n_words") - F.col("removed")
     return removed.filter((100 * left < min_left_percent * F.col("n_words")) | (left < MIN_WORDS)).select("host", "key")
 

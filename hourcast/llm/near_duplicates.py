@@ -159,7 +159,8 @@ def near_duplicate_classes(documents: DataFrame, *, weighted: bool = False, piec
     sizes = (signed.select("node", "size").join(groups, "node").distinct().groupBy("component")
              .agg(F.ceil(F.sum("size") / piece_shingles).alias("pieces")))
     sizes = stored(sizes, "sizes")
-    members = (signed.select("node", "shingles").join(groups, "node").dropDuplicates(["node"]).join(sizes, "component")
+    # Members of groups grow with the corpus: sort-merge joins keep the plan the same at every size.
+    members = (signed.select("node", "shingles").join(groups.hint("merge"), "node").dropDuplicates(["node"]).join(sizes, "component")
                .withColumn("piece", F.pmod(F.xxhash64("node"), F.greatest("pieces", F.lit(1)))))
     labels = stored(members.groupBy("component", "piece").applyInArrow(_cluster_piece, "node binary, label binary"), "labels")
     if not sizes.filter("pieces > 1").isEmpty():
@@ -180,7 +181,7 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     classes = near_duplicate_classes(documents)
     kept = (classes.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("doc_id", "node").agg(F.count("*").alias("times"))
             .select(F.col("doc_id").alias("kept_id_"), F.col("node").alias("kept_node_"), F.col("times").alias("kept_times_")))
-    found = documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id_")) & (F.unhex(F.md5(F.coalesce("text", F.lit("")))) == F.col("kept_node_")))
+    found = documents.join(kept.hint("merge"), F.col("doc_id").eqNullSafe(F.col("kept_id_")) & (F.unhex(F.md5(F.coalesce("text", F.lit("")))) == F.col("kept_node_")))
     once = found.filter("kept_times_ = 1").select(documents.columns)
     again = found.filter("kept_times_ > 1").dropDuplicates(["kept_id_", "kept_node_"]).select(documents.columns)
     return once.unionByName(again)
