@@ -10,6 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from hourcast.llm.scratch import stored
+
 #: White space that parts words.
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -111,6 +113,7 @@ def depleted_texts(documents: DataFrame, *, text: str = "text", host: str = "sou
         i.alias("at"), F.xxhash64(x).alias("line"), (F.length(x) - F.length(F.translate(x, " ", "")) + 1).alias("words"))))
     rows = (documents.select(host_key(F.col(host)).alias("host"), text_key(F.col(text)).alias("key"), text_measures(whole).alias("m"), lines.alias("lines"))
             .select("host", "key", "m.opening", "m.n_words", F.inline("lines")))
+    rows = stored(rows, "lines")
     common = (rows.select("host", "line", "opening").distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
               .filter(F.col("documents") > max_documents).select("host", "line"))
     # Copies of a text give the same lines at the same places, and are one text here.

@@ -25,14 +25,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from hourcast.llm.scratch import stored
-from hourcast.llm.wordhash import hash_words, mix
+from hourcast.llm.wordhash import from_planes, hash_words, mix, to_planes
 
 ORDER = 2
 #: Weight of the shorter context, in observations.
 PRIOR = 20.0
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: Requests that one task adds up, in n-grams.
-BUCKET_GRAMS = 4_000_000
+BUCKET_GRAMS = 1_500_000
 
 _END = np.uint64(0x51ED270B9F1C3A55)
 
@@ -51,16 +51,16 @@ def _pack(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Re
             distinct, tokens = np.unique(hashes, return_inverse=True)
             row = {"ids": part["doc_id"], "train": part["train"], "ends": pa.array(words.ends + np.arange(1, part.num_rows + 1))}
             columns = {k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for k, v in row.items()}
-            yield pa.record_batch({"chunk": pa.array([chunk]), **columns, "words": pa.array([distinct.tobytes()], pa.binary()),
-                                   "tokens": pa.array([tokens.astype(np.int32).tobytes()], pa.binary())})
+            yield pa.record_batch({"chunk": pa.array([chunk]), **columns, "words": pa.array([to_planes(distinct)], pa.binary()),
+                                   "tokens": pa.array([to_planes(tokens.astype(np.int32))], pa.binary())})
             chunk, first = chunk + 1, last
 
 
 def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hash and number of each position, and its place within the document."""
-    tokens, ends = np.frombuffer(row["tokens"], np.int32), np.array(row["ends"], np.int64)
+    tokens, ends = from_planes(row["tokens"], np.int32), np.array(row["ends"], np.int64)
     begins = np.concatenate([[0], ends[:-1]])
-    return np.frombuffer(row["words"], np.uint64)[tokens], tokens, np.arange(len(tokens)) - np.repeat(begins, ends - begins)
+    return from_planes(row["words"], np.uint64)[tokens], tokens, np.arange(len(tokens)) - np.repeat(begins, ends - begins)
 
 
 def _grams(hashes: np.ndarray, place: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -76,7 +76,7 @@ def _grams(hashes: np.ndarray, place: np.ndarray, order: int) -> Iterator[tuple[
 def _request(batches: Iterator[pa.RecordBatch], order: int, buckets: int) -> Iterator[pa.RecordBatch]:
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
             hashes, _, place = _read(row)
             train = np.repeat(np.array(row["train"], bool), np.diff(row["ends"], prepend=0))
             for length, (at, distinct, _, which) in enumerate(_grams(hashes, place, order), 1):
@@ -85,8 +85,8 @@ def _request(batches: Iterator[pa.RecordBatch], order: int, buckets: int) -> Ite
                 full = np.flatnonzero(np.diff(cuts))
                 yield pa.record_batch({
                     "bucket": pa.array(full, pa.int64()), "chunk": pa.array(np.full(len(full), row["chunk"])), "length": pa.array(np.full(len(full), length), pa.int32()),
-                    "grams": pa.array([distinct[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary()),
-                    "counts": pa.array([counts[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary())})
+                    "grams": pa.array([to_planes(distinct[cuts[b]:cuts[b + 1]]) for b in full], pa.binary()),
+                    "counts": pa.array([to_planes(counts[cuts[b]:cuts[b + 1]]) for b in full], pa.binary())})
 
 
 def _answer(table: pa.Table) -> pa.Table:
@@ -97,12 +97,12 @@ def _answer(table: pa.Table) -> pa.Table:
     grams, counts = table["grams"].to_pylist(), table["counts"].to_pylist()
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
-        distinct, which = np.unique(np.concatenate([np.frombuffer(grams[i], np.uint64) for i in rows]), return_inverse=True)
-        total = np.bincount(which, np.concatenate([np.frombuffer(counts[i], np.uint32) for i in rows]), len(distinct)).astype(np.int64)
+        distinct, which = np.unique(np.concatenate([from_planes(grams[i], np.uint64) for i in rows]), return_inverse=True)
+        total = np.bincount(which, np.concatenate([from_planes(counts[i], np.uint32) for i in rows]), len(distinct)).astype(np.int64)
         begin = 0
         for i in rows:
             end = begin + len(grams[i]) // 8
-            answers[i], begin = total[which[begin:end]].tobytes(), end
+            answers[i], begin = to_planes(total[which[begin:end]]), end
         if length == 1:
             tokens[rows[0]], types[rows[0]] = total.sum(), (total > 0).sum()
     return pa.table({"chunk": table["chunk"], "length": table["length"], "bucket": table["bucket"], "totals": pa.array(answers, pa.binary()), "tokens": tokens, "types": types})
@@ -148,7 +148,7 @@ class Automaton:
 
 def _score(chunk: pa.Table, answers: pa.Table, n_tokens: int, n_types: int, order: int, prior: float) -> pa.Table:
     found = sorted(zip(*(answers[c].to_pylist() for c in ("length", "bucket", "totals"))))
-    totals = [np.frombuffer(b"".join(t for k, _, t in found if k == length), np.int64) for length in range(1, order + 1)]
+    totals = [np.concatenate([from_planes(t, np.int64) for k, _, t in found if k == length] or [np.zeros(0, np.int64)]) for length in range(1, order + 1)]
     row = chunk.to_pylist()[0]
     hashes, tokens, place = _read(row)
     model = Automaton(hashes, tokens, place, totals, n_tokens, n_types, prior)

@@ -116,3 +116,13 @@ def hash_shingles(words: Words, size: int) -> Words:
         runs[short] = 1
         ends = np.cumsum(runs)
     return Words(out, ends)
+
+
+def to_planes(numbers: np.ndarray) -> bytes:
+    """Integers as bytes with all first bytes together, then all second bytes and so on; small or sorted numbers then compress well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
