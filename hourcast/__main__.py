@@ -43,12 +43,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(jobs()))
     parser.add_argument("data_dir")
     parser.add_argument("--as-of", type=dt.datetime.fromisoformat, help="reference time of the job")
+    parser.add_argument("--current", action="store_true", help="read tables as earlier jobs have updated them, not as delivered")
     parser.add_argument("--output", help="write the result as Parquet here instead of printing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"hourcast-{args.job}").getOrCreate()
     fn = jobs()[args.job]
     kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
+    if args.current and "current" in inspect.signature(fn).parameters:
+        kwargs["current"] = True
     result = fn(spark, args.data_dir, **kwargs)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

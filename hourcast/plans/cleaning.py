@@ -62,13 +62,13 @@ def replace_outliers_past_years(spark: SparkSession, data_dir: str, as_of: dt.da
 
 
 def save_profile(spark: SparkSession, data_dir: str, profile: DataFrame, version: dt.date) -> str:
-    path = artifact_root(spark, data_dir, "profile")
+    path = artifact_root(spark, data_dir, "profile_cleaning")
     st.save_artifact(profile.withColumn("version", F.lit(version)), path)
     return path
 
 
 def load_profile(spark: SparkSession, data_dir: str, version: dt.date) -> DataFrame:
-    return st.load_artifact(spark, artifact_root(spark, data_dir, "profile"), version)
+    return st.load_artifact(spark, artifact_root(spark, data_dir, "profile_cleaning"), version)
 
 
 def replace_outliers_saved(spark: SparkSession, data_dir: str, split: dt.datetime = PROFILE_SPLIT,

@@ -99,14 +99,18 @@ def best_params_lookup(spark: SparkSession, data_dir: str, as_of: dt.datetime =
                               tables.read(spark, data_dir, "best_trials"), periods(as_of)["end"])
 
 
-def replace_best(spark: SparkSession, data_dir: str, month: dt.datetime = SCORE_START) -> DataFrame:
-    """Best-trial table after replacing the rows of ``month``'s tuned models; written as a new version."""
+def replace_best(spark: SparkSession, data_dir: str, month: dt.datetime = SCORE_START, current: bool = False) -> DataFrame:
+    """Best-trial table after replacing the rows of ``month``'s tuned models; written as a new version.
+
+    The version written builds on the previous one, so winners of other months
+    stay.  The result shows the change to the delivered tables, or with
+    ``current`` to the tables as the jobs have updated them.
+    """
     work = session.dataset_dir(spark, data_dir)
     best_t = st.trials_table(spark, work, data_dir, "best_trials")
-    out = trials.replace_best(tables.read(spark, data_dir, "best_trials"),
-                              tables.read(spark, data_dir, "tuning_trials"), month).checkpoint()
-    best_t.write(out)
-    return out
+    tuned = st.input_table(spark, data_dir, "tuning_trials", current)
+    best_t.write(trials.replace_best(best_t.read(), tuned, month).checkpoint())
+    return trials.replace_best(st.input_table(spark, data_dir, "best_trials", current), tuned, month)
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.

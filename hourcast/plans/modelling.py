@@ -43,8 +43,8 @@ ACTUALS = [f"actual_{h}" for h in range(HORIZON)]
 MIN_TRAIN_ORIGINS = 2
 
 
-def _inputs(spark: SparkSession, data_dir: str):
-    store = tables.read(spark, data_dir, "series_store")
+def _inputs(spark: SparkSession, data_dir: str, current: bool = False):
+    store = st.input_table(spark, data_dir, "series_store", current)
     config = tables.read(spark, data_dir, "series_config").select("series_id")
     cal = sr.load_calendar(tables.read(spark, data_dir, "nonwork_days"))
     return sr.input_series(store).join(config, "series_id", "left_semi"), cal
@@ -68,16 +68,17 @@ def origin_rows(values: DataFrame, cal: DataFrame, with_targets: bool = True) ->
 
 
 def monthly_frame(spark: SparkSession, data_dir: str, as_of: dt.datetime, n_period: int = 1,
-                  fit_scope: str = "history") -> dict:
+                  fit_scope: str = "history", current: bool = False) -> dict:
     """Cleaned, transformed feature rows of the monthly model, with its fitted artifacts.
 
     ``fit_scope`` chooses the hours the profile and Box-Cox λ are fitted on:
     ``"history"`` (all hours before the model month) or ``"train"`` (hours
     before the split only, so nothing of the test month leaks into them).
+    ``current`` reads the store as the jobs have updated it, not as delivered.
     """
     session.work_dir(spark)
     p = periods(as_of, n_period)
-    hist, cal = _inputs(spark, data_dir)
+    hist, cal = _inputs(spark, data_dir, current)
     hist = hist.filter(F.col("date_start") < F.lit(p["end"]))
     fit_hours = hist if fit_scope == "history" else hist.filter(F.col("date_start") < F.lit(p["split"]))
     if fit_scope == "history":
@@ -131,8 +132,8 @@ def _metric_table(scores: DataFrame, frame: dict) -> DataFrame:
 
 
 def evaluate(spark: SparkSession, data_dir: str, as_of: dt.datetime, depth, iterations,
-             counts: list[int] | None = None, fit_scope: str = "history") -> tuple[dict, DataFrame, DataFrame]:
-    frame = monthly_frame(spark, data_dir, as_of, fit_scope=fit_scope)
+             counts: list[int] | None = None, fit_scope: str = "history", current: bool = False) -> tuple[dict, DataFrame, DataFrame]:
+    frame = monthly_frame(spark, data_dir, as_of, fit_scope=fit_scope, current=current)
     train = frame["rows"].filter(F.col("split") == "train")
     models = fit_models(train, depth, iterations).checkpoint()
     pred = predict_staged(frame["rows"], models, counts)
@@ -141,7 +142,10 @@ def evaluate(spark: SparkSession, data_dir: str, as_of: dt.datetime, depth, iter
 
 
 def _save_artifacts(spark: SparkSession, data_dir: str, frame: dict, models: DataFrame, kind: str = "") -> None:
+    """Save each fitted series' model with the profile and Box-Cox parameters it was fitted on."""
     version = F.lit(frame["periods"]["end"].date())
+    fitted = models.select("series_id").distinct()
+    frame = frame | {k: frame[k].join(fitted, "series_id", "left_semi") for k in ("profile", "params")}
     st.save_artifact(frame["profile"].withColumn("version", version), artifact_root(spark, data_dir, "profile" + kind))
     st.save_artifact(frame["params"].select("series_id", "n", "const", "best_lambda").withColumn("version", version),
                      artifact_root(spark, data_dir, "boxcox" + kind))
@@ -167,7 +171,9 @@ def predict(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURRENT_AS_
             depth: int = DEFAULT_DEPTH, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """Train and test origin predictions of the monthly model, per horizon hour."""
     _, _, scores = evaluate(spark, data_dir, as_of, depth, iterations)
-    return scores.select("series_id", "origin", F.col("h").cast("int"), "split",
+    n = {part: F.count_distinct(F.when(F.col("split") == part, F.col("origin"))) for part in ("train", "test")}
+    enough = scores.groupBy("series_id").agg(n["train"].alias("a"), n["test"].alias("b")).filter((F.col("a") >= MIN_TRAIN_ORIGINS) & (F.col("b") >= 1))
+    return scores.join(enough, "series_id", "left_semi").select("series_id", "origin", F.col("h").cast("int"), "split",
                          F.timestamp_add("HOUR", F.col("h"), F.col("origin")).alias("date_start"),
                          F.col("y").alias("actual"), F.col("p").alias("predicted"))
 
@@ -183,7 +189,8 @@ def fit_forecaster(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURR
 
 
 def monthly_tuning(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURRENT_AS_OF,
-                   depths: list[int] = GRID_DEPTHS, iterations: list[int] = GRID_ITERATIONS) -> DataFrame:
+                   depths: list[int] = GRID_DEPTHS, iterations: list[int] = GRID_ITERATIONS,
+                   current: bool = False) -> DataFrame:
     """Grid search over depth and iterations per series, time split only.
 
     One fit per series and depth with the largest iteration count; smaller
@@ -192,7 +199,7 @@ def monthly_tuning(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURR
     tuning_trials (keyed by model_name, depth, iter) and each tuned model's
     winner replaces its rows in best_trials.
     """
-    frame, models, scores = evaluate(spark, data_dir, as_of, list(depths), max(iterations), list(iterations))
+    frame, models, scores = evaluate(spark, data_dir, as_of, list(depths), max(iterations), list(iterations), current=current)
     out = _metric_table(scores, frame)
     elapsed = models.select("series_id", "depth", F.posexplode("elapsed").alias("i", "secs"))
     elapsed = elapsed.select("series_id", "depth", (F.col("i") + 1).alias("iter"),
@@ -212,13 +219,13 @@ def monthly_tuning(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURR
 
 
 def publish(spark: SparkSession, data_dir: str, as_of: dt.datetime, params: DataFrame,
-            holdout: bool = True) -> DataFrame | None:
+            holdout: bool = True, current: bool = False) -> DataFrame | None:
     """Hold-out scores per horizon hour with per-series parameters, then refit on all history and save.
 
     ``params`` holds ``series_id, depth, iter``.  Returns the hold-out score
     rows; ``holdout=False`` only refits and saves (returns None).
     """
-    frame = monthly_frame(spark, data_dir, as_of)
+    frame = monthly_frame(spark, data_dir, as_of, current=current)
     p = frame["periods"]
     prm = params.select("series_id", F.col("depth").cast("int"), F.col("iter").cast("int").alias("iterations"))
     rows = frame["rows"].join(prm, "series_id")
@@ -235,7 +242,7 @@ def publish(spark: SparkSession, data_dir: str, as_of: dt.datetime, params: Data
                        F.col("series_id").alias("techn_proc"), *bounds, "hour", "rmse", "mae", "mape", "r2")
                ).checkpoint()
     work = session.dataset_dir(spark, data_dir)
-    st.save_artifact(holdout.withColumn("version", F.lit(p["end"].date())), f"{work}/scores_holdout")
+    st.save_artifact(holdout.withColumn("version", F.lit(p["end"].date())), f"{work}/scores_holdout", key=("model_name", "hour"))
     # refit on every origin before the model month and save the artifacts the daily jobs use
     full = fit_models(rows).checkpoint()
     _save_artifacts(spark, data_dir, frame, full)
@@ -245,7 +252,7 @@ def publish(spark: SparkSession, data_dir: str, as_of: dt.datetime, params: Data
                      F.col("series_id").alias("techn_proc"), F.col("date_start_train").alias("date_start"),
                      F.lit(p["date_end_test"]).alias("date_end"), F.lit(p["date_start_plan"]).alias("date_start_plan"),
                      F.lit(p["date_end_plan"]).alias("date_end_plan"), "hour", "rmse", "mae", "mape", "r2"))
-    st.save_artifact(refit.withColumn("version", F.lit(p["end"].date())), f"{work}/scores_refit")
+    st.save_artifact(refit.withColumn("version", F.lit(p["end"].date())), f"{work}/scores_refit", key=("model_name", "hour"))
     failed = prm.join(full.select("series_id"), "series_id", "left_anti").select("series_id")
     st.save_artifact(failed.withColumn("version", F.lit(p["end"].date())), f"{work}/refit_failures")
     n_failed = failed.count()
@@ -254,16 +261,19 @@ def publish(spark: SparkSession, data_dir: str, as_of: dt.datetime, params: Data
     return holdout
 
 
-def refit_publish(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURRENT_AS_OF) -> DataFrame:
-    """Monthly publish with the tuned parameters found in best_trials for this month's models."""
+def refit_publish(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURRENT_AS_OF, current: bool = False) -> DataFrame:
+    """Monthly publish with the tuned parameters found in best_trials for this month's models.
+
+    ``current`` takes facts and winners as earlier jobs have written them.
+    """
     p = periods(as_of)
     session.work_dir(spark)
-    best = tables.read(spark, data_dir, "best_trials")
+    best = st.input_table(spark, data_dir, "best_trials", current)
     config = tables.read(spark, data_dir, "series_config")
     params = trials.best_params(config, best, p["end"]).checkpoint()
     if params.isEmpty():
         return publish_empty(spark)
-    return publish(spark, data_dir, as_of, params)
+    return publish(spark, data_dir, as_of, params, current=current)
 
 
 def publish_empty(spark: SparkSession) -> DataFrame:
@@ -275,13 +285,10 @@ def publish_empty(spark: SparkSession) -> DataFrame:
 
 def _saved(spark: SparkSession, data_dir: str, kind: str, month: dt.datetime) -> DataFrame | None:
     path = artifact_root(spark, data_dir, kind)
-    try:
-        return st.load_artifact(spark, path, month.date())
-    except Exception:  # no artifact written yet
-        return None
+    return st.load_artifact(spark, path, month.date()) if st.exists(spark, path) else None
 
 
-def ensure_artifacts(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> dict:
+def ensure_artifacts(spark: SparkSession, data_dir: str, as_of: dt.datetime, current: bool = False) -> dict:
     """Saved artifacts of ``as_of``'s month; series without a saved model are refitted first.
 
     Tuned parameters come from best_trials when present, else the defaults.
@@ -292,11 +299,11 @@ def ensure_artifacts(spark: SparkSession, data_dir: str, as_of: dt.datetime) ->
     missing = config if models is None else config.join(models.select("series_id"), "series_id", "left_anti")
     if not missing.isEmpty():
         best = trials.best_params(tables.read(spark, data_dir, "series_config"),
-                                  tables.read(spark, data_dir, "best_trials"), month)
+                                  st.input_table(spark, data_dir, "best_trials", current), month)
         params = (missing.join(best.select("series_id", "depth", "iter"), "series_id", "left")
                   .select("series_id", F.coalesce("depth", F.lit(DEFAULT_DEPTH)).alias("depth"),
                           F.coalesce("iter", F.lit(DEFAULT_ITERATIONS)).alias("iter")))
-        publish(spark, data_dir, as_of, params, holdout=False)
+        publish(spark, data_dir, as_of, params, holdout=False, current=current)
     return {k: _saved(spark, data_dir, k, month) for k in ("model", "profile", "boxcox")}
 
 
@@ -308,11 +315,11 @@ def _transformed(values: DataFrame, art: dict, cal: DataFrame) -> DataFrame:
             .withColumn("y", boxcox("clean", "const", "best_lambda")))
 
 
-def backcast(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURRENT_AS_OF) -> DataFrame:
+def backcast(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURRENT_AS_OF, current: bool = False) -> DataFrame:
     """Predict every complete day of ``as_of``'s month so far with the saved monthly model."""
-    art = ensure_artifacts(spark, data_dir, as_of)
+    art = ensure_artifacts(spark, data_dir, as_of, current)
     month = month_start(as_of)
-    hist, cal = _inputs(spark, data_dir)
+    hist, cal = _inputs(spark, data_dir, current)
     recent = hist.filter((F.col("date_start") >= F.lit(month - dt.timedelta(hours=24)))
                          & (F.col("date_start") < F.lit(as_of)))
     values = _transformed(recent, art, cal)
@@ -329,11 +336,15 @@ def backcast(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURRENT_AS
 
 
 def forecast_next_day(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURRENT_AS_OF,
-                      write: bool = True) -> DataFrame:
-    """The 24 hourly values after ``as_of``'s day start, written into the store's ``predict``."""
-    art = ensure_artifacts(spark, data_dir, as_of)
+                      write: bool = True, current: bool = False) -> DataFrame:
+    """The 24 hourly values after ``as_of``'s day start, written into the store's ``predict``.
+
+    ``current`` takes the last day's facts from the store as the fact jobs have
+    refreshed it, not as delivered.
+    """
+    art = ensure_artifacts(spark, data_dir, as_of, current)
     d = dt.datetime(as_of.year, as_of.month, as_of.day)
-    hist, cal = _inputs(spark, data_dir)
+    hist, cal = _inputs(spark, data_dir, current)
     recent = hist.filter((F.col("date_start") >= F.lit(d - dt.timedelta(hours=24))) & (F.col("date_start") < F.lit(d)))
     values = _transformed(recent, art, cal)
     lags = [F.max(F.when(F.col("date_start") == F.lit(d - dt.timedelta(hours=i)), F.col("y"))).alias(f"lag_{i}")
@@ -348,8 +359,8 @@ def forecast_next_day(spark: SparkSession, data_dir: str, as_of: dt.datetime = C
             .join(art["boxcox"].select("series_id", "const", "best_lambda"), "series_id")
             .select("series_id", F.timestamp_add("HOUR", F.col("h"), F.col("origin")).alias("date_start"),
                     floor_count(inv_boxcox("yhat", "const", "best_lambda")).alias("predict"))).checkpoint()
-    delivered = tables.read(spark, data_dir, "series_store")
-    stored = delivered.groupBy("series_id", "date_start").agg(F.max("fact").alias("fact"))
+    day = (F.col("date_start") >= F.lit(d)) & (F.col("date_start") < F.lit(d + dt.timedelta(hours=24)))
+    stored = st.input_table(spark, data_dir, "series_store", current).filter(day).groupBy("series_id", "date_start").agg(F.max("fact").alias("fact"))
     out = pred.join(stored, ["series_id", "date_start"], "left").select("series_id", "date_start", "fact", "predict")
     if write:
         store_t = st.store_table(spark, session.dataset_dir(spark, data_dir), data_dir)

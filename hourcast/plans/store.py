@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast import session
 from hourcast.sources import tables
 
 
@@ -23,6 +24,14 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+#: Groups of series that are written apart within a month.
+SERIES_BUCKETS = 64
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another job wrote the table since this one read it; run the job again."""
+
+
 class VersionedTable:
     """A table stored as complete numbered versions under ``root``.
 
@@ -33,7 +42,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema_name: str, base: str | None = None,
                  partition_by: list[str] | None = None):
         self.spark, self.root, self.schema_name = spark, root.rstrip("/"), schema_name
-        self.base, self.partition_by = base, partition_by or []
+        self.base, self.partition_by, self.seen = base, partition_by or [], None
 
     def versions(self, complete: bool = True) -> list[int]:
         """Version numbers present; with ``complete`` only those whose write finished (``_SUCCESS``)."""
@@ -62,7 +71,7 @@ class VersionedTable:
         return self.path_of(v[-1]) if v else self.base
 
     def read(self) -> DataFrame:
-        path = self.current_path()
+        path = self.seen = self.current_path()
         if path is None:
             raise FileNotFoundError(self.root)
         cols = [f.name for f in tables.SCHEMAS[self.schema_name].fields]
@@ -70,13 +79,21 @@ class VersionedTable:
         return df.select(*cols)
 
     def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number."""
+        """Write ``df`` as the next version and return its number.
+
+        Fails if another job has written a version since this object last read the
+        table, as its changes would be lost.
+        """
+        if self.seen not in (None, self.current_path()):
+            raise ConcurrentWrite(self.root)
         v = self.next_version()
         cols = [f.name for f in tables.SCHEMAS[self.schema_name].fields]
         w = df.select(*cols)
         if self.partition_by:
             w = w.withColumn("_part", F.date_format(F.col(self.partition_by[0]), "yyyy-MM"))
-            w.repartition("_part").write.mode("errorifexists").partitionBy("_part").parquet(self.path_of(v))
+            # a month of all series is spread over several tasks, each series in one of them
+            spread = F.pmod(F.xxhash64(w.columns[0]), F.lit(SERIES_BUCKETS))
+            w.repartition("_part", spread).write.mode("errorifexists").partitionBy("_part").parquet(self.path_of(v))
         else:
             w.write.mode("errorifexists").parquet(self.path_of(v))
         return v
@@ -98,6 +115,15 @@ def trials_table(spark: SparkSession, work: str, data_dir: str, name: str) -> Ve
     return VersionedTable(spark, f"{work}/{name}", name, base=tables.table_path(data_dir, name))
 
 
+def input_table(spark: SparkSession, data_dir: str, name: str, current: bool) -> DataFrame:
+    """A table as delivered, or with ``current`` as the jobs have updated it since."""
+    if not current:
+        return tables.read(spark, data_dir, name)
+    work = session.dataset_dir(spark, data_dir)
+    table = store_table(spark, work, data_dir) if name == "series_store" else trials_table(spark, work, data_dir, name)
+    return table.read()
+
+
 def keyed_update(target: DataFrame, updates: DataFrame, key: list[str], set_cols: list[str],
                  insert: bool = False) -> DataFrame:
     """``target`` with ``set_cols`` replaced where its key matches an update row.
@@ -124,8 +150,23 @@ def keyed_update(target: DataFrame, updates: DataFrame, key: list[str], set_cols
     return out
 
 
-def save_artifact(df: DataFrame, path: str, version_col: str = "version") -> None:
-    """Write ``df`` partitioned by ``version``, replacing only the versions it contains."""
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def save_artifact(df: DataFrame, path: str, version_col: str = "version", key: tuple[str, ...] = ("series_id",)) -> None:
+    """Write ``df`` partitioned by ``version``; rows saved earlier under other keys of a version stay.
+
+    Saving some series therefore never removes what is saved for the others.
+    """
+    spark = df.sparkSession
+    if exists(spark, path):
+        df = df.checkpoint()
+        saved = spark.read.parquet(path).withColumn(version_col, F.col(version_col).cast(df.schema[version_col].dataType))
+        kept = (saved.join(F.broadcast(df.select(version_col).distinct()), version_col, "left_semi")
+                .join(df.select(version_col, *key).distinct(), [version_col, *key], "left_anti"))
+        df = df.unionByName(kept.select(df.columns)).checkpoint()  # the files read are replaced below
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(version_col).parquet(path))
     df.sparkSession.catalog.refreshByPath(path)  # drop cached listings of replaced files

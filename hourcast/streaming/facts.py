@@ -21,9 +21,14 @@ from hourcast.operators.quality import late_flag
 from hourcast.plans import store as st
 from hourcast.sources import extract, tables
 
-# Event-time watermark: rows are accepted for 24 h after their hour starts,
-# plus the largest source-clock offset between ts and local time.
-WATERMARK = "27 hours"
+# Rows are accepted for 24 h after their hour starts.
+CORRECTION_HOURS = 24
+
+
+def watermark(config: DataFrame) -> str:
+    """How long operations are waited for: the correction window plus the largest offset between source and local clock."""
+    offset = config.agg(F.max(F.abs("offset_hours"))).first()[0]
+    return f"{CORRECTION_HOURS + (offset or 0)} hours"
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None, source: str | None):
@@ -137,7 +142,7 @@ def stream_hourly_facts(spark: SparkSession, data_dir: str, root: str | None = N
      .option("checkpointLocation", f"{root}/late_checkpoint").option("path", f"{root}/late")
      .trigger(availableNow=True).start().awaitTermination())
     on_time = (q.filter(~late_flag())
-               .withWatermark("local_ts", WATERMARK)
+               .withWatermark("local_ts", watermark(config))
                .dropDuplicates(["series_id", "ts", "oper_id", "local_ts"]))
     counts = (on_time.groupBy("series_id", F.window("local_ts", "1 hour"))
               .agg(F.count(F.lit(1)).alias("fact")))
@@ -147,19 +152,35 @@ def stream_hourly_facts(spark: SparkSession, data_dir: str, root: str | None = N
 
 def stream_metric_sums(spark: SparkSession, data_dir: str, root: str | None = None,
                        max_files: int | None = None, source: str | None = None) -> DataFrame:
-    """Run the monitoring-sample stream to the end of the available input and return hourly sums."""
+    """Run the monitoring-sample stream to the end of the available input and return hourly sums.
+
+    Sums need no state: each micro-batch saves its part, and parts are added up.
+    So no sample comes too late, and a batch repeated after a restart replaces its part.
+    """
     session.prepare(spark)
     root = root or f"{session.dataset_dir(spark, data_dir)}/streams/metric_sums"
     samples = _stream(spark, data_dir, "metric_samples", max_files, source)
     series = extract.sum_series(tables.read(spark, data_dir, "series_config"))
     rows = (samples.join(small_side(series), "item_id", "inner")
-            .select("series_id", extract.shift_hours(extract.epoch_to_ts("epoch_s"), "offset_hours").alias("local_ts"),
-                    "value")
-            .withWatermark("local_ts", WATERMARK))
-    sums = rows.groupBy("series_id", F.window("local_ts", "1 hour")).agg(
-        F.coalesce(F.sum("value"), F.lit(0)).alias("fact"))
-    _run(sums, spark, root, data_dir, zero_fill=False, name=None)
-    return latest_facts(spark, root)
+            .select("series_id", F.date_trunc("hour", extract.shift_hours(extract.epoch_to_ts("epoch_s"), "offset_hours")).alias("date_start"),
+                    "value"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        part = batch.groupBy("series_id", "date_start").agg(F.coalesce(F.sum("value"), F.lit(0)).cast("double").alias("fact"))
+        part.write.mode("overwrite").parquet(f"{root}/sink/batch_id={batch_id}")
+        touched = spark.read.parquet(f"{root}/sink/batch_id={batch_id}").select("series_id", "date_start")
+        totals = total_sums(spark, root).join(touched, ["series_id", "date_start"], "left_semi")
+        table = st.store_table(spark, session.dataset_dir(spark, data_dir), data_dir)
+        table.write(st.keyed_update(table.read(), totals, ["series_id", "date_start"], ["fact"], insert=True))
+
+    (rows.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write)
+     .trigger(availableNow=True).start().awaitTermination())
+    return total_sums(spark, root)
+
+
+def total_sums(spark: SparkSession, root: str) -> DataFrame:
+    """Sum per series and hour over all micro-batches, in whatever order their samples came."""
+    return spark.read.parquet(f"{root}/sink").groupBy("series_id", "date_start").agg(F.sum("fact").alias("fact"))
 
 
 # Reference SQL (DuckDB dialect): the final result of each stream over the whole table.

@@ -66,3 +66,19 @@ def test_metric_sums_equal_batch(spark, sf_dir, duck):
     got = streams.stream_metric_sums(spark, sf_dir, root=tempfile.mkdtemp(prefix="stream-"), max_files=1,
                                      source=folder).toPandas()
     assert_same(got[["series_id", "date_start", "fact"]], want)
+
+
+def test_metric_sums_do_not_depend_on_the_order_of_arrival(spark, sf_dir, duck, tmp_path):
+    """Samples that land newest first count in full, in the result and in the store."""
+    from hourcast import session
+    from hourcast.plans import store as st
+
+    data = str(tmp_path / "tables")
+    os.symlink(sf_dir, data)
+    folder, files = _land(spark, data, "metric_samples", F.desc("epoch_s"), 3)
+    _stage(folder, files, 3)
+    got = streams.stream_metric_sums(spark, data, root=str(tmp_path / "stream"), max_files=1, source=folder)
+    assert_same(got.toPandas()[["series_id", "date_start", "fact"]], duck.sql(STREAM_SUMS_SQL).df())
+    stored = st.store_table(spark, session.dataset_dir(spark, data), data).read().withColumnRenamed("fact", "stored")
+    joined = got.join(stored, ["series_id", "date_start"], "left")
+    assert joined.filter(~F.col("stored").eqNullSafe(F.col("fact"))).isEmpty()
