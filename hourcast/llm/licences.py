@@ -63,7 +63,7 @@ class LicenceModel(NamedTuple):
 def _normal(texts: list[str]) -> pa.Array:
     """Lower case, with everything but letters, digits and dots within numbers as blanks."""
     table = {i: " " for i in range(128) if not chr(i).isalnum() and chr(i) != "."}
-    return pa.array([t.lower().translate(table).replace(". ", " ").rstrip(". ") for t in texts])
+    return pa.array([t.lower().translate(table).replace(". ", " ").rstrip(". ") for t in texts], pa.string())
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -18,8 +18,9 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW = 5
-#: A line in more than so many documents of one host is boilerplate.
+#: A line in more than so many documents of one host, and in more than this share of them, is boilerplate.
 MAX_DOCUMENTS = 100
+MAX_PERCENT = 2
 #: A document is depleted if less than this part of its words is outside such lines.
 MIN_LEFT_PERCENT = 20
 
@@ -47,17 +48,13 @@ def _covered(windows: Column) -> Column:
 
 
 def text_measures(text: Column) -> Column:
-    """Struct of ``n_words``, ``n_repeat_words`` and ``opening``, the least hash of a window of five words.
-
-    Texts that differ by a few words mostly have the same ``opening``.
-    """
+    """Struct of ``n_words`` and ``n_repeat_words``."""
 
     def measure(hashes: Column) -> Column:
         n = F.size(hashes)
         windows = F.when(n >= WINDOW, F.transform(F.sequence(F.lit(0), n - WINDOW), lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW)])))
         return _let(F.coalesce(windows, F.array().cast("array<bigint>")), lambda w: F.struct(
-            n.cast("bigint").alias("n_words"), _covered(w).cast("bigint").alias("n_repeat_words"),
-            F.coalesce(F.array_min(w), F.xxhash64(hashes)).alias("opening")))
+            n.cast("bigint").alias("n_words"), _covered(w).cast("bigint").alias("n_repeat_words")))
 
     return _let(F.transform(_words(text), lambda w: F.xxhash64(w)), measure)
 
@@ -96,13 +93,14 @@ def host_key(host: Column) -> Column:
 
 
 def depleted_texts(documents: DataFrame, *, text: str = "text", host: str = "source", max_documents: int = MAX_DOCUMENTS,
-                   min_left_percent: int = MIN_LEFT_PERCENT) -> DataFrame:
+                   max_percent: float = MAX_PERCENT, min_left_percent: int = MIN_LEFT_PERCENT) -> DataFrame:
     """``(host, key)`` of the texts that boilerplate lines leave too little of.
 
     Lines are compared in lower case, with white space joined and digits as 0.
-    A line is boilerplate on a host if more than ``max_documents`` documents of the host have it;
-    copies of a text, and most near copies, count as one document, so that a
-    popular text isn't taken for boilerplate.  A null host is a host of its own.
+    A line is boilerplate on a host if more than ``max_documents`` documents of the host have it, and
+    more than ``max_percent`` of them.  Copies of a text count as one document, so
+    that a popular text isn't taken for boilerplate; the share keeps groups of near
+    copies from it.  A null host is a host of its own.
     """
 
     def normal(line: Column) -> Column:
@@ -111,11 +109,13 @@ def depleted_texts(documents: DataFrame, *, text: str = "text", host: str = "sou
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.transform(_lines(whole), lambda line, i: _let(normal(line), lambda x: F.struct(
         i.alias("at"), F.xxhash64(x).alias("line"), (F.length(x) - F.length(F.translate(x, " ", "")) + 1).alias("words"))))
-    rows = (documents.select(host_key(F.col(host)).alias("host"), text_key(F.col(text)).alias("key"), text_measures(whole).alias("m"), lines.alias("lines"))
-            .select("host", "key", "m.opening", "m.n_words", F.inline("lines")))
+    total = F.aggregate("lines", F.lit(0), lambda n, line: n + line["words"])
+    rows = (documents.select(host_key(F.col(host)).alias("host"), text_key(F.col(text)).alias("key"), lines.alias("lines"))
+            .select("host", "key", total.alias("n_words"), F.inline("lines")))
     rows = stored(rows, "lines")
-    common = (rows.select("host", "line", "opening").distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
-              .filter(F.col("documents") > max_documents).select("host", "line"))
+    hosts = documents.groupBy(host_key(F.col(host)).alias("host")).agg((F.count("*") * max_percent / 100).alias("share"))
+    common = (rows.select("host", "line", "key").distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
+              .filter(F.col("documents") > max_documents).join(hosts, "host").filter("documents > share").select("host", "line"))
     # Copies of a text give the same lines at the same places, and are one text here.
     removed = (rows.join(common, ["host", "line"]).groupBy("host", "key", "at").agg(F.max(F.struct("n_words", "words")).alias("x"))
                .groupBy("host", "key").agg(F.sum("x.words").alias("removed"), F.first("x.n_words").alias("n_words")))

@@ -71,7 +71,7 @@ def frequent_pieces(documents: DataFrame, *, text: str = "text", size: int = FRE
     """
     pieces = documents.select(F.explode(F.regexp_extract_all(text, F.lit(SPLIT_PATTERN), F.lit(0))).alias("piece"))
     groups = pieces.groupBy(F.pmod(F.spark_partition_id(), F.lit(64)).alias("part")).agg(F.expr(f"approx_top_k_accumulate(piece, {tracked})").alias("state"))
-    top = groups.agg(F.expr(f"approx_top_k_combine(state, {tracked})").alias("state")).select(F.expr(f"approx_top_k_estimate(state, {size})").alias("top"))
+    top = groups.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(state, {tracked})").alias("state")).select(F.expr(f"approx_top_k_estimate(state, {size})").alias("top"))
     row = top.first()
     return [x["item"] for x in (row["top"] if row and row["top"] else []) if len(x["item"]) <= 100]
 
