@@ -90,6 +90,15 @@ def published_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
     return metrics.published_accuracy(store(spark, data_dir))
 
 
+def forecast_bias_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of forecast minus fact per series, non-working flag and hour of day; above 0 where forecasts are too high."""
+    rows = store(spark, data_dir).dropna(subset=["fact", "predict"]).distinct()
+    return (with_nonwork_flag(rows, calendar(spark, data_dir), ts="date_start")
+            .groupBy("series_id", F.col("weekend").cast("int").alias("weekend"), F.hour("date_start").alias("hour"))
+            .agg(F.count("*").alias("n_hours"), F.avg("fact").alias("mean_fact"), F.avg("predict").alias("mean_predict"),
+                 F.avg(F.col("predict") - F.col("fact")).alias("bias")))
+
+
 def clip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts from real-valued predictions, floored and half-to-even rounded.
 
@@ -200,3 +209,9 @@ FROM (SELECT a.series_id, a.date_start, (a.fact - b.fact) / 3 AS p
       FROM ({INPUT_SERIES_SQL}) a JOIN ({INPUT_SERIES_SQL}) b
         ON b.series_id = a.series_id AND b.date_start = a.date_start - INTERVAL 24 HOUR)
 """
+
+FORECAST_BIAS_BY_CALENDAR_SQL = """
+SELECT series_id, (date_start::DATE IN (SELECT day FROM nonwork_days))::INT AS weekend, hour(date_start)::INT AS hour,
+       count(*) AS n_hours, avg(fact) AS mean_fact, avg(predict) AS mean_predict, avg(predict - fact) AS bias
+FROM (SELECT DISTINCT * FROM series_store WHERE fact IS NOT NULL AND predict IS NOT NULL) GROUP BY ALL
+"""
