@@ -40,10 +40,11 @@ def _covered(windows: Column) -> Column:
     def repeated(found: Column) -> Column:
         again = F.filter(F.transform(found, lambda x, i: F.when(
             (x["hash"] == F.get(found, i - 1)["hash"]) | (x["hash"] == F.get(found, i + 1)["hash"]), x["at"])), lambda at: at.isNotNull())
-        return _let(F.array_sort(again), lambda at: F.aggregate(
+        return _let(F.sort_array(again), lambda at: F.aggregate(
             F.transform(at, lambda x, i: F.least(F.lit(WINDOW), F.coalesce(F.get(at, i + 1) - x, F.lit(WINDOW)))), F.lit(0), lambda a, x: a + x))
 
-    marked = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    # sort_array compares values directly; array_sort would call a function for each comparison.
+    marked = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(_let(marked, repeated))
 
 
@@ -75,8 +76,8 @@ def text_rules(documents: DataFrame, *, text: str = "text") -> DataFrame:
     measures = text_measures(whole)
     return (documents.withColumn("measures_", measures)
             .withColumn("n_words", F.col("measures_.n_words"))
-            .withColumn("word_chars", F.length(F.translate(whole, " \t\n\x0b\f\r", "")).cast("bigint"))
-            .withColumn("n_symbols", (F.length(whole) - F.length(F.translate(whole, SYMBOLS, ""))).cast("bigint"))
+            .withColumn("word_chars", F.length(F.regexp_replace(F.replace(whole, F.lit(" "), F.lit("")), r"[\x09-\x0D]+", "")).cast("bigint"))
+            .withColumn("n_symbols", (F.length(whole) - F.length(F.regexp_replace(whole, f"[{SYMBOLS}]+", ""))).cast("bigint"))
             .withColumn("n_dup_lines", _let(_lines(whole), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint"))
             .withColumn("n_repeat_words", F.col("measures_.n_repeat_words"))
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
