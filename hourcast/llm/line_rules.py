@@ -84,6 +84,14 @@ def text_rules(documents: DataFrame, *, text: str = "text") -> DataFrame:
             .drop("measures_"))
 
 
+def _count(text: Column, *chars: str) -> Column:
+    """How often these characters occur in a text."""
+    rest = text
+    for char in chars:
+        rest = F.replace(rest, F.lit(char), F.lit(""))
+    return F.length(text) - F.length(rest)
+
+
 def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
@@ -104,15 +112,14 @@ def depleted_texts(documents: DataFrame, *, text: str = "text", host: str = "sou
     copies from it.  A null host is a host of its own.
     """
 
-    def normal(line: Column) -> Column:
-        return F.regexp_replace(F.regexp_replace(F.trim(F.regexp_replace(F.lower(line), SPACE, " ")), r"\d", "0"), "0+", "0")
-
-    whole = F.coalesce(F.col(text), F.lit(""))
-    lines = F.transform(_lines(whole), lambda line, i: _let(normal(line), lambda x: F.struct(
-        i.alias("at"), F.xxhash64(x).alias("line"), (F.length(x) - F.length(F.translate(x, " ", "")) + 1).alias("words"))))
-    total = F.aggregate("lines", F.lit(0), lambda n, line: n + line["words"])
-    rows = (documents.select(host_key(F.col(host)).alias("host"), text_key(F.col(text)).alias("key"), lines.alias("lines"))
-            .select("host", "key", total.alias("n_words"), F.inline("lines")))
+    # The whole text is brought into its compared form at once; functions over array elements would be interpreted.
+    flat = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x09\x0B-\x0D][\x20\x09\x0B-\x0D]*|\x20[\x20\x09\x0B-\x0D]+", " ")
+    flat = F.regexp_replace(F.regexp_replace(flat, r"\d+", "0"), r" ?\n[ \n]*", "\n")
+    rows = (documents.select(host_key(F.col(host)).alias("host"), text_key(F.col(text)).alias("key"), F.btrim(flat, F.lit(" \n")).alias("flat"))
+            .withColumn("n_words", _count(F.col("flat"), " ", "\n") + 1)
+            .select("host", "key", "n_words", F.posexplode_outer(F.split("flat", "\n")).alias("at", "line"))
+            .filter("line != ''")
+            .select("host", "key", "n_words", "at", F.xxhash64("line").alias("line"), (_count(F.col("line"), " ") + 1).alias("words")))
     rows = stored(rows, "lines")
     hosts = documents.groupBy(host_key(F.col(host)).alias("host")).agg((F.count("*") * max_percent / 100).alias("share"))
     common = (rows.select("host", "line", "key").distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
