@@ -33,15 +33,13 @@ def block_rows(hourly: DataFrame, cols: dict[str, str], target_hour: int = 0, n_
 
     Each series' hours are grouped into blocks ``[origin, origin + 24 h)``; one
     aggregate gives every block's values by position, named
-    ``{cols[col]}_{h}`` (NULL where the hour is missing), and lags are the
-    previous block's values of ``lag_col`` through a single ``[-1, -1]`` frame
-    over the block index.  Work is one pass over the hours plus one window over
+    ``{cols[col]}_{h}`` (NULL where the hour is missing).  Lags of ``lag_col``
+    come from earlier blocks and targets beyond 24 hours from later ones,
+    through frames over the block index.  Work is one pass over the hours plus one window over
     blocks (one row per series and day); the series partitioning of ``hourly``
     is reused, so nothing is shuffled again.  Returns ``series_id, origin,
-    lag_1..lag_n`` and the block values of hours ``0..horizon-1``.
+    lag_1..lag_n`` and the values of hours ``0..horizon-1``.
     """
-    if n_lags > 24 or horizon > 24:
-        raise ValueError("blocks hold 24 hours: at most 24 lags and 24 targets")
     lag_col = lag_col or next(iter(cols))
     rel = F.floor(F.unix_seconds("date_start") / 3600) - target_hour
     placed = (hourly.select("series_id", rel.alias("_rel"), *cols)
@@ -49,28 +47,45 @@ def block_rows(hourly: DataFrame, cols: dict[str, str], target_hour: int = 0, n_
                       F.pmod(F.col("_rel"), F.lit(24)).cast("int").alias("_pos"), *cols))
     aggs = [F.max(F.when(F.col("_pos") == h, F.col(c))).alias(f"{p}_{h}") for c, p in cols.items() for h in range(24)]
     blocks = placed.groupBy("series_id", "_b").agg(*aggs)
-    prev = Window.partitionBy("series_id").orderBy("_b").rangeBetween(-1, -1)
-    src = cols[lag_col]
-    lags = [F.max(F.col(f"{src}_{24 - i}")).over(prev).alias(f"lag_{i}") for i in range(1, n_lags + 1)]
+    by_block = Window.partitionBy("series_id").orderBy("_b")
+
+    def hour(name: str, h: int):
+        """The value ``h`` hours after the origin (before it if negative)."""
+        block, at = divmod(h, 24)
+        value = F.col(f"{name}_{at}")
+        return F.max(value).over(by_block.rangeBetween(block, block)) if block else value
+
+    lags = [hour(cols[lag_col], -i).alias(f"lag_{i}") for i in range(1, n_lags + 1)]
     origin = F.timestamp_seconds((F.col("_b") * 24 + target_hour) * 3600)
-    targets = [f"{p}_{h}" for p in cols.values() for h in range(horizon)]
+    targets = [hour(name, h).alias(f"{name}_{h}") for name in cols.values() for h in range(horizon)]
     return blocks.select("series_id", origin.alias("origin"), *lags, *targets)
 
 
 def feature_table(dense: DataFrame, calendar: DataFrame, target_hour: int = 0,
-                  n_lags: int = N_LAGS, horizon: int = HORIZON) -> DataFrame:
+                  n_lags: int = N_LAGS, horizon: int = HORIZON, rolling: int | None = None) -> DataFrame:
     """Complete feature rows at hour ``target_hour`` of every day.
 
     A row exists only when all lags and targets are known facts; lags and
     targets come from 24-hour blocks (``block_rows``), then the calendar lookup
-    (broadcast, one row per day) follows.
+    (broadcast, one row per day) follows.  ``rolling`` adds ``rolling_mean`` and
+    ``rolling_std`` (sample deviation) of so many hours before the origin, which
+    must all be known too.
     """
-    lags = [f"lag_{i}" for i in range(1, n_lags + 1)]
-    targets = [f"fact_{h}" for h in range(horizon)]
-    rows = (block_rows(dense, {"fact": "fact"}, target_hour, n_lags, horizon)
-            .dropna(subset=lags + targets).withColumnRenamed("origin", "date_start"))
+    if rolling is not None and rolling <= 1:
+        raise ValueError("rolling window needs more than one hour")
+    before = [f"lag_{i}" for i in range(1, max(n_lags, rolling or 0) + 1)]
+    lags, targets = before[:n_lags], [f"fact_{h}" for h in range(horizon)]
+    rows = (block_rows(dense, {"fact": "fact"}, target_hour, len(before), horizon)
+            .dropna(subset=before + targets).withColumnRenamed("origin", "date_start"))
+    extra = []
+    if rolling:
+        window = F.array(*before[:rolling])
+        rows = rows.withColumn("rolling_mean", F.aggregate(window, F.lit(0.0), lambda total, x: total + x) / rolling)
+        squares = F.aggregate(window, F.lit(0.0), lambda total, x: total + (x - F.col("rolling_mean")) * (x - F.col("rolling_mean")))
+        rows = rows.withColumn("rolling_std", F.sqrt(squares / (rolling - 1)))
+        extra = ["rolling_mean", "rolling_std"]
     rows = with_nonwork_flag(rows, calendar)
-    return rows.select("series_id", "date_start", "weekend", *calendar_columns(), *lags, *targets)
+    return rows.select("series_id", "date_start", "weekend", *calendar_columns(), *lags, *extra, *targets)
 
 
 def append_origin(series: DataFrame, calendar: DataFrame, as_of: dt.datetime,

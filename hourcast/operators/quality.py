@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.operators.joins import small_side
 from hourcast.sources.extract import QUALIFYING_PRODUCT_KIND, QUALIFYING_STATUSES
 
 LATE_AFTER_HOURS = 24  # an hour is refreshed for this long after it starts
@@ -28,10 +27,10 @@ def classify_operations(operations: DataFrame, contracts: DataFrame, products: D
     """Raw operations with one boolean column per extraction rule they fail."""
     c = contracts.select("contract_id", "status", "product_id", F.lit(True).alias("_c_found"))
     p = products.select("product_id", "kind")
-    cp = c.join(small_side(p), "product_id", "left")
+    cp = c.join(p, "product_id", "left")
     x = excluded.select("code").distinct().withColumn("_excluded", F.lit(True))
-    rows = (operations.join(small_side(cp), "contract_id", "left")
-            .join(small_side(x), "code", "left"))
+    rows = (operations.join(cp, "contract_id", "left")
+            .join(x, "code", "left"))
     found = F.coalesce(F.col("_c_found"), F.lit(False))
     return rows.select(
         "series_id", "ts", "oper_id", "contract_id", "code", "loaded_at",

@@ -364,5 +364,5 @@ def forecast_next_day(spark: SparkSession, data_dir: str, as_of: dt.datetime = C
     out = pred.join(stored, ["series_id", "date_start"], "left").select("series_id", "date_start", "fact", "predict")
     if write:
         store_t = st.store_table(spark, session.dataset_dir(spark, data_dir), data_dir)
-        store_t.write(st.keyed_update(store_t.read(), pred, ["series_id", "date_start"], ["predict"], insert=True))
+        store_t.update(pred, ["series_id", "date_start"], ["predict"], insert=True)
     return out

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from hourcast import session
 from hourcast.operators import quality, resample
-from hourcast.operators.joins import small_side
 from hourcast.plans import store as st
 from hourcast.sources import extract, tables
 
@@ -209,7 +208,7 @@ def incident_hours(spark: SparkSession, data_dir: str, start: dt.datetime = MONT
     stop = F.least(F.coalesce(F.date_trunc("hour", F.timestamp_add("MICROSECOND", F.lit(3_599_999_999),
                                                                     F.col("ended"))), hi), hi)
     spans = (inc.filter(F.col("ended").isNull() | (F.col("ended") >= F.col("started")))
-             .join(small_side(smap), "service", "inner")
+             .join(smap, "service", "inner")
              .select("ticket", "series_id", first.alias("a"), stop.alias("b"))
              .filter(F.col("a") < F.col("b")))
     hours = spans.select("series_id", "ticket", F.explode(F.sequence(

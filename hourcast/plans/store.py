@@ -2,9 +2,10 @@
 
 Parquet has no row-level update and a path must not be overwritten while the
 plan writing it still reads it.  A table is therefore a folder of numbered
-versions; a write produces the next complete version from a plan that reads
+versions; a write produces the next version from a plan that reads
 the previous one, and readers take the newest version with a ``_SUCCESS``
-marker.  Artifacts (profiles, Box-Cox parameters, models) are Parquet tables
+marker.  A table split by month writes only the months that an update touches;
+readers take each month from the newest version that has it.  Artifacts (profiles, Box-Cox parameters, models) are Parquet tables
 partitioned by ``version``; saving a version again overwrites only that
 partition (dynamic partition overwrite).
 """
@@ -33,7 +34,7 @@ class ConcurrentWrite(RuntimeError):
 
 
 class VersionedTable:
-    """A table stored as complete numbered versions under ``root``.
+    """A table stored as numbered versions under ``root``.
 
     ``base`` is the path read while no version has been written yet (the
     table as delivered by its source system).
@@ -66,31 +67,55 @@ class VersionedTable:
     def path_of(self, version: int) -> str:
         return f"{self.root}/v={version:06d}"
 
-    def current_path(self) -> str | None:
-        v = self.versions()
-        return self.path_of(v[-1]) if v else self.base
-
-    def read(self) -> DataFrame:
-        path = self.seen = self.current_path()
-        if path is None:
+    def current_paths(self, months: list[str] | None = None) -> list[str]:
+        """Folders that make up the table now; ``months`` (``yyyy-MM``) keeps those of some months."""
+        versions = self.versions()
+        if not versions:
+            return [self.base] if self.base else []
+        if not self.partition_by:
+            return [self.path_of(versions[-1])]
+        p, fs = _fs(self.spark, f"{self.root}/v=*/_part=*")
+        newest: dict[str, tuple[int, str]] = {}
+        for st in fs.globStatus(p):
+            path = st.getPath()
+            version, month = int(path.getParent().getName()[2:]), path.getName()[len("_part="):]
+            if version in versions and (months is None or month in months):
+                newest[month] = max(newest.get(month, (0, "")), (version, path.toString()))
+        return [path for _, path in newest.values()]
+
+    def read(self, months: list[str] | None = None) -> DataFrame:
+        """The table now, or only some of its months once it has been written by month."""
+        self.seen = (self.versions() or [0])[-1]
+        if not self.seen and self.base is None:
             raise FileNotFoundError(self.root)
-        cols = [f.name for f in tables.SCHEMAS[self.schema_name].fields]
-        df = self.spark.read.schema(tables.SCHEMAS[self.schema_name]).parquet(path)
-        return df.select(*cols)
+        paths, schema = self.current_paths(months), tables.SCHEMAS[self.schema_name]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+
+    def update(self, updates: DataFrame, key: list[str], set_cols: list[str], insert: bool = False) -> int:
+        """``keyed_update`` as the next version, reading and writing only the months of ``updates``."""
+        months = None
+        if self.partition_by and self.versions():
+            months = [r[0] for r in updates.select(self._month()).distinct().collect()]
+        return self.write(keyed_update(self.read(months), updates, key, set_cols, insert))
+
+    def _month(self):
+        return F.date_format(F.col(self.partition_by[0]), "yyyy-MM")
 
     def write(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number.
 
-        Fails if another job has written a version since this object last read the
+        In a table split by month, months without rows in ``df`` stay as they are.  Fails if another job has written a version since this object last read the
         table, as its changes would be lost.
         """
-        if self.seen not in (None, self.current_path()):
+        if self.seen not in (None, (self.versions() or [0])[-1]):
             raise ConcurrentWrite(self.root)
         v = self.next_version()
         cols = [f.name for f in tables.SCHEMAS[self.schema_name].fields]
         w = df.select(*cols)
         if self.partition_by:
-            w = w.withColumn("_part", F.date_format(F.col(self.partition_by[0]), "yyyy-MM"))
+            w = w.withColumn("_part", self._month())
             # a month of all series is spread over several tasks, each series in one of them
             spread = F.pmod(F.xxhash64(w.columns[0]), F.lit(SERIES_BUCKETS))
             w.repartition("_part", spread).write.mode("errorifexists").partitionBy("_part").parquet(self.path_of(v))

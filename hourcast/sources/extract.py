@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.operators.joins import small_side
 
 QUALIFYING_STATUSES = (2, 3, 17)  # contract states whose operations are counted
 QUALIFYING_PRODUCT_KIND = 3       # product kind whose operations are counted
@@ -36,7 +35,7 @@ def qualifying_contracts(contracts: DataFrame, products: DataFrame) -> DataFrame
     """Contract ids whose operations count: allowed status and a product of the counted kind."""
     kinds = products.filter(F.col("kind") == QUALIFYING_PRODUCT_KIND).select("product_id")
     return (contracts.filter(F.col("status").isin(*QUALIFYING_STATUSES))
-            .join(small_side(kinds), "product_id", "left_semi")
+            .join(kinds, "product_id", "left_semi")
             .select("contract_id"))
 
 
@@ -74,9 +73,9 @@ def qualifying_operations(operations: DataFrame, contracts: DataFrame, products:
         if end is not None:
             ops = ops.filter(F.col("ts") < F.lit(end - dt.timedelta(hours=lo)))
     ops = (ops.select("series_id", "ts", "oper_id", "contract_id", "code")
-           .join(small_side(excluded.select("code").distinct()), "code", "left_anti")
-           .join(small_side(qualifying_contracts(contracts, products)), "contract_id", "left_semi")
-           .join(small_side(series), "series_id", "inner")
+           .join(excluded.select("code").distinct(), "code", "left_anti")
+           .join(qualifying_contracts(contracts, products), "contract_id", "left_semi")
+           .join(series, "series_id", "inner")
            .withColumn("local_ts", shift_hours("ts", "offset_hours")))
     if start is not None:
         ops = ops.filter(F.col("local_ts") >= F.lit(start))
@@ -97,7 +96,7 @@ def series_samples(samples: DataFrame, config: DataFrame,
             s = s.filter(F.col("epoch_s") >= int((start - epoch0).total_seconds()) - hi * 3600)
         if end is not None:
             s = s.filter(F.col("epoch_s") < int((end - epoch0).total_seconds()) - lo * 3600)
-    out = (s.join(small_side(series), "item_id", "inner")
+    out = (s.join(series, "item_id", "inner")
            .select("series_id", shift_hours(epoch_to_ts("epoch_s"), "offset_hours").alias("local_ts"),
                    "value"))
     if start is not None:
@@ -130,5 +129,5 @@ def incident_extract(incidents: DataFrame, service_map: DataFrame, as_of: dt.dat
     """
     recent = incidents.filter((F.col("started") >= F.lit(since))
                               & (F.col("updated") >= F.lit(as_of - dt.timedelta(hours=24))))
-    return (recent.join(small_side(service_map), "service", "inner")
+    return (recent.join(service_map, "service", "inner")
             .select("ticket", "series_id", "service", "started", "ended"))

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast import session
-from hourcast.operators.joins import small_side
 from hourcast.operators.quality import late_flag
 from hourcast.plans import store as st
 from hourcast.sources import extract, tables
@@ -48,9 +47,9 @@ def qualifying_stream(ops: DataFrame, contracts: DataFrame, products: DataFrame,
     series = extract.count_series(config)
     codes = excluded.select("code").distinct().withColumn("_x", F.lit(True))
     return (ops.filter(F.col("code").isNotNull() & F.col("contract_id").isNotNull())
-            .join(small_side(codes), "code", "left").filter(F.col("_x").isNull())
-            .join(small_side(extract.qualifying_contracts(contracts, products)), "contract_id", "left_semi")
-            .join(small_side(series), "series_id", "inner")
+            .join(codes, "code", "left").filter(F.col("_x").isNull())
+            .join(extract.qualifying_contracts(contracts, products), "contract_id", "left_semi")
+            .join(series, "series_id", "inner")
             .withColumn("local_ts", extract.shift_hours("ts", "offset_hours")))
 
 
@@ -102,7 +101,7 @@ def _sink_batch(spark: SparkSession, root: str, data_dir: str, zero_fill: bool):
                      .join(new, ["series_id", "date_start"], "left_anti"))
             updates = new.unionByName(zeros)
         table = st.store_table(spark, session.dataset_dir(spark, data_dir), data_dir)
-        table.write(st.keyed_update(table.read(), updates, ["series_id", "date_start"], ["fact"], insert=True))
+        table.update(updates, ["series_id", "date_start"], ["fact"], insert=True)
 
     return write
 
@@ -161,7 +160,7 @@ def stream_metric_sums(spark: SparkSession, data_dir: str, root: str | None = No
     root = root or f"{session.dataset_dir(spark, data_dir)}/streams/metric_sums"
     samples = _stream(spark, data_dir, "metric_samples", max_files, source)
     series = extract.sum_series(tables.read(spark, data_dir, "series_config"))
-    rows = (samples.join(small_side(series), "item_id", "inner")
+    rows = (samples.join(series, "item_id", "inner")
             .select("series_id", F.date_trunc("hour", extract.shift_hours(extract.epoch_to_ts("epoch_s"), "offset_hours")).alias("date_start"),
                     "value"))
 
@@ -171,7 +170,7 @@ def stream_metric_sums(spark: SparkSession, data_dir: str, root: str | None = No
         touched = spark.read.parquet(f"{root}/sink/batch_id={batch_id}").select("series_id", "date_start")
         totals = total_sums(spark, root).join(touched, ["series_id", "date_start"], "left_semi")
         table = st.store_table(spark, session.dataset_dir(spark, data_dir), data_dir)
-        table.write(st.keyed_update(table.read(), totals, ["series_id", "date_start"], ["fact"], insert=True))
+        table.update(totals, ["series_id", "date_start"], ["fact"], insert=True)
 
     (rows.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write)
      .trigger(availableNow=True).start().awaitTermination())

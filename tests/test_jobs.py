@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from hourcast import session
-from hourcast.operators import boxcox
+from hourcast.operators import boxcox, features
 from hourcast.plans import facts, modelling
 from hourcast.plans import store as st
 
@@ -77,3 +77,31 @@ def test_boxcox_lambda_of_series_at_a_high_level(spark, level):
     grid = np.arange(-5, 5.0001, 0.0005)
     spread = [np.var(np.expm1(x * c) / x) if abs(x) > 1e-9 else np.var(c) for x in grid]
     assert abs(found["best_lambda"] - grid[int(np.argmin(spread))]) <= 0.001
+
+
+def test_an_update_leaves_other_months_alone(spark, tmp_path):
+    hours = [dt.datetime(2025, 1, 31, 23), dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1)]
+    columns = "series_id string, date_start timestamp, fact double"
+    table = st.VersionedTable(spark, str(tmp_path / "store"), "series_store", partition_by=["date_start"])
+    table.write(spark.createDataFrame([("a", h, 1.0) for h in hours], columns).selectExpr("*", "cast(null as double) predict"))
+    before = table.current_paths()
+    key = ["series_id", "date_start"]
+    table.update(spark.createDataFrame([("a", hours[1], 5.0), ("b", hours[1], 7.0)], columns), key, ["fact"], insert=True)
+    assert len(set(before) & set(table.current_paths())) == 2
+    table.update(spark.createDataFrame([("a", dt.datetime(2025, 4, 1), 9.0)], columns), key, ["fact"])
+    found = sorted((r["series_id"], r["date_start"], r["fact"]) for r in table.read().collect())
+    assert found == [("a", hours[0], 1.0), ("a", hours[1], 5.0), ("a", hours[2], 1.0), ("b", hours[1], 7.0)]
+
+
+def test_feature_rows_with_many_lags_and_rolling_columns(spark):
+    start, values = dt.datetime(2025, 1, 1), np.random.default_rng(1).integers(0, 50, 24 * 7).astype(float)
+    hourly = spark.createDataFrame([("s", start + dt.timedelta(hours=i), float(v)) for i, v in enumerate(values)],
+                                   "series_id string, date_start timestamp, fact double")
+    calendar = spark.createDataFrame([(dt.date(2025, 1, 1),)], "day date")
+    rows = features.feature_table(hourly, calendar, n_lags=48, horizon=30, rolling=60).orderBy("date_start").collect()
+    assert [r["date_start"].day for r in rows] == [4, 5, 6]
+    for r in rows:
+        at = 24 * (r["date_start"].day - 1)
+        assert [r[f"lag_{i}"] for i in range(1, 49)] == list(values[at - 48:at][::-1])
+        assert [r[f"fact_{h}"] for h in range(30)] == list(values[at:at + 30])
+        assert np.isclose(r["rolling_mean"], values[at - 60:at].mean()) and np.isclose(r["rolling_std"], values[at - 60:at].std(ddof=1))
