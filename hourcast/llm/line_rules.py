@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from hourcast.llm.components import connected_components
 from hourcast.llm.scratch import stored
 
 #: White space that parts words.
@@ -21,6 +22,11 @@ WINDOW = 5
 #: A line in more than so many documents of one host, and in more than this share of them, is boilerplate.
 MAX_DOCUMENTS = 100
 MAX_PERCENT = 2
+#: Texts are near copies if they share this part of their runs of five words, as estimated from the least hashes of each.
+SIMILARITY = 0.8
+SKETCH = 128
+#: Texts are compared if they share one of so many least hashes.
+PROBES = 12
 #: A document is depleted if less than this part of its words is outside such lines.
 MIN_LEFT_PERCENT = 20
 
@@ -96,6 +102,37 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def _sketch(text: Column) -> Column:
+    """The least hashes of runs of five words, in order; a shorter text is one run."""
+
+    def least(words: Column) -> Column:
+        n = F.size(words)
+        runs = F.when(n >= WINDOW, F.transform(F.sequence(F.lit(0), n - WINDOW), lambda i: F.hash(*[F.get(words, i + k) for k in range(WINDOW)])))
+        return F.slice(F.sort_array(F.array_distinct(F.coalesce(runs, F.array(F.hash(words))))), 1, SKETCH)
+
+    return _let(F.transform(_words(text), lambda w: F.xxhash64(w)), least)
+
+
+def _similarity(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two sets, estimated from their sketches; exact for sets that fit into them."""
+    return _let(F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH), lambda both: F.size(F.array_intersect(F.array_intersect(a, b), both)) / F.size(both))
+
+
+def near_copies(texts: DataFrame) -> DataFrame:
+    """``(node, component)`` for those of ``texts (key, sketch)`` that have near copies; each group of them is a component.
+
+    Texts that share a hash are compared with the first and the last of them only, so a
+    group costs a few rows for each of its texts, however large it is.
+    """
+    probes = texts.select("key", F.explode(F.slice("sketch", 1, PROBES)).alias("hash"))
+    ends = probes.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")).filter("first <> last")
+    pairs = (probes.join(ends, "hash").select("key", F.explode(F.array("first", "last")).alias("other")).filter("key <> other")
+             .select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct())
+    links = (pairs.join(texts.select(F.col("key").alias("a"), F.col("sketch").alias("x")), "a").join(texts.select(F.col("key").alias("b"), F.col("sketch").alias("y")), "b")
+             .filter(_similarity(F.col("x"), F.col("y")) >= SIMILARITY).select("a", "b"))
+    return connected_components(links)
+
+
 def host_key(host: Column) -> Column:
     """A host as ``depleted_texts`` names it; null is a host of its own."""
     return F.coalesce(host.cast("string"), F.lit("\x00"))
@@ -107,9 +144,8 @@ def depleted_texts(documents: DataFrame, *, text: str = "text", host: str = "sou
 
     Lines are compared in lower case, with white space joined and digits as 0.
     A line is boilerplate on a host if more than ``max_documents`` documents of the host have it, and
-    more than ``max_percent`` of them.  Copies of a text count as one document, so
-    that a popular text isn't taken for boilerplate; the share keeps groups of near
-    copies from it.  A null host is a host of its own.
+    more than ``max_percent`` of them.  Copies and near copies of a text count as one
+    document, so that a popular text isn't taken for boilerplate.  A null host is a host of its own.
     """
 
     # The whole text is brought into its compared form at once; functions over array elements would be interpreted.
@@ -122,7 +158,14 @@ def depleted_texts(documents: DataFrame, *, text: str = "text", host: str = "sou
             .select("host", "key", "n_words", "at", F.xxhash64("line").alias("line"), (_count(F.col("line"), " ") + 1).alias("words")))
     rows = stored(rows, "lines")
     hosts = documents.groupBy(host_key(F.col(host)).alias("host")).agg((F.count("*") * max_percent / 100).alias("share"))
-    common = (rows.select("host", "line", "key").distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
+    # Only lines that many different texts have can be boilerplate; near copies are searched among these texts.
+    held = rows.select("host", "line", "key").distinct()
+    often = held.groupBy("host", "line").agg(F.count("*").alias("texts")).filter(F.col("texts") > max_documents).select("host", "line")
+    held = stored(held.join(often, ["host", "line"]), "shared-lines")
+    sketches = documents.select(text_key(F.col(text)).alias("key"), _sketch(F.coalesce(F.col(text), F.lit(""))).alias("sketch")).dropDuplicates(["key"])
+    copies = near_copies(stored(sketches.join(held.select("key").distinct(), "key"), "sketches")).withColumnRenamed("node", "key")
+    common = (held.join(copies, "key", "left").select("host", "line", F.coalesce("component", "key").alias("group")).distinct()
+              .groupBy("host", "line").agg(F.count("*").alias("documents"))
               .filter(F.col("documents") > max_documents).join(hosts, "host").filter("documents > share").select("host", "line"))
     # Copies of a text give the same lines at the same places, and are one text here.
     removed = (rows.join(common, ["host", "line"]).groupBy("host", "key", "at").agg(F.max(F.struct("n_words", "words")).alias("x"))

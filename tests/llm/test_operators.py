@@ -143,6 +143,25 @@ def test_boilerplate_leaves_copies_and_own_text(spark):
     assert sorted(r[0] for r in keys.join(depleted, ["host", "key"]).select("doc_id").collect()) == list(range(20))
 
 
+def _variants(count):
+    """Copies of one text of twelve lines; each has a few words of its own in two of them."""
+    lines = [_prose(5000 + i, 15).replace("\n", "") for i in range(12)]
+    rng = random.Random(3)
+    for k in range(count):
+        own = list(lines)
+        for at in rng.sample(range(12), 2):
+            own[at] = own[at].rsplit(" ", 1)[0] + f" own{k}x{at}"
+        yield "\n".join(own)
+
+
+def test_near_copies_are_no_boilerplate(spark):
+    rows = [(i, t, "h") for i, t in enumerate(_variants(400))] + [(1000 + i, _prose(i, 60), "h") for i in range(50)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert line_rules.depleted_texts(frame).isEmpty()
+    kept = near_duplicates.drop_near_duplicates(line_rules.apply_rules(frame)).collect()
+    assert [r["doc_id"] for r in kept if r["doc_id"] < 1000] == [0]
+
+
 def test_licences(spark, docs, empty):
     rows = [(1, "Some prose.\nReleased under the MIT License."), (2, f"{_prose(1, 100)} Licensed under the Apache License, Version 2.0. {_prose(2, 100)}"),
             (3, "Released under the terms of the EUPL 1.2 license."), (4, "Er kommt mit dem Zug nach Hause."), (5, None)]
