@@ -19,9 +19,8 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW = 5
-#: A line in more than so many documents of one host, and in more than this share of them, is boilerplate.
+#: A line in more than so many documents of one host is boilerplate.
 MAX_DOCUMENTS = 100
-MAX_PERCENT = 2
 #: Texts are near copies if they share this part of their runs of five words, as estimated from the least hashes of each.
 SIMILARITY = 0.8
 SKETCH = 128
@@ -139,13 +138,13 @@ def host_key(host: Column) -> Column:
 
 
 def depleted_texts(documents: DataFrame, *, text: str = "text", host: str = "source", max_documents: int = MAX_DOCUMENTS,
-                   max_percent: float = MAX_PERCENT, min_left_percent: int = MIN_LEFT_PERCENT) -> DataFrame:
+                   min_left_percent: int = MIN_LEFT_PERCENT) -> DataFrame:
     """``(host, key)`` of the texts that boilerplate lines leave too little of.
 
     Lines are compared in lower case, with white space joined and digits as 0.
-    A line is boilerplate on a host if more than ``max_documents`` documents of the host have it, and
-    more than ``max_percent`` of them.  Copies and near copies of a text count as one
-    document, so that a popular text isn't taken for boilerplate.  A null host is a host of its own.
+    A line is boilerplate on a host if more than ``max_documents`` documents of the host have it,
+    however many the host has.  Copies and near copies of a text count as one document,
+    so that a popular text isn't taken for boilerplate.  A null host is a host of its own.
     """
 
     # The whole text is brought into its compared form at once; functions over array elements would be interpreted.
@@ -157,7 +156,6 @@ def depleted_texts(documents: DataFrame, *, text: str = "text", host: str = "sou
             .filter("line != ''")
             .select("host", "key", "n_words", "at", F.xxhash64("line").alias("line"), (_count(F.col("line"), " ") + 1).alias("words")))
     rows = stored(rows, "lines")
-    hosts = documents.groupBy(host_key(F.col(host)).alias("host")).agg((F.count("*") * max_percent / 100).alias("share"))
     # Only lines that many different texts have can be boilerplate; near copies are searched among these texts.
     held = rows.select("host", "line", "key").distinct()
     often = held.groupBy("host", "line").agg(F.count("*").alias("texts")).filter(F.col("texts") > max_documents).select("host", "line")
@@ -166,7 +164,7 @@ def depleted_texts(documents: DataFrame, *, text: str = "text", host: str = "sou
     copies = near_copies(stored(sketches.join(held.select("key").distinct(), "key"), "sketches")).withColumnRenamed("node", "key")
     common = (held.join(copies, "key", "left").select("host", "line", F.coalesce("component", "key").alias("group")).distinct()
               .groupBy("host", "line").agg(F.count("*").alias("documents"))
-              .filter(F.col("documents") > max_documents).join(hosts, "host").filter("documents > share").select("host", "line"))
+              .filter(F.col("documents") > max_documents).select("host", "line"))
     # Copies of a text give the same lines at the same places, and are one text here.
     removed = (rows.join(common, ["host", "line"]).groupBy("host", "key", "at").agg(F.max(F.struct("n_words", "words")).alias("x"))
                .groupBy("host", "key").agg(F.sum("x.words").alias("removed"), F.first("x.n_words").alias("n_words")))

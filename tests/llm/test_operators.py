@@ -162,6 +162,14 @@ def test_near_copies_are_no_boilerplate(spark):
     assert [r["doc_id"] for r in kept if r["doc_id"] < 1000] == [0]
 
 
+def test_boilerplate_of_a_large_host(spark):
+    notice = "Accept all cookies to read on\n" * 3
+    rows = [(i, f"{notice}only {_prose(i, 1)} {i}", "h") for i in range(20)] + [(100 + i, _prose(100 + i, 20), "h") for i in range(1500)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    kept = line_rules.depleted_texts(frame, max_documents=10).join(frame.withColumn("key", line_rules.text_key(F.col("text"))), "key")
+    assert {r["doc_id"] for r in kept.collect()} >= set(range(20))
+
+
 def test_licences(spark, docs, empty):
     rows = [(1, "Some prose.\nReleased under the MIT License."), (2, f"{_prose(1, 100)} Licensed under the Apache License, Version 2.0. {_prose(2, 100)}"),
             (3, "Released under the terms of the EUPL 1.2 license."), (4, "Er kommt mit dem Zug nach Hause."), (5, None)]
