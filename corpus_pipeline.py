@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hourcast.llm import bpe, decontaminate, jobs, line_rules, near_duplicates, quality_model
 from hourcast.llm.scratch import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat themselves, are too short, or hold little but boilerplate."""
-    return line_rules.apply_rules(docs)
+    """Drop documents that repeat themselves, are too short, or hold little but boilerplate; remove boilerplate lines from the others."""
+    return line_rules.apply_rules(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

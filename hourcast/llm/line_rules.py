@@ -1,7 +1,7 @@
 """Quality rules for documents: counts within a text, and lines that very many documents of a host share.
 
 Everything is a DataFrame expression.  Texts are read where they lie: only hashes of lines
-are shuffled, and the rejected documents come back as a list of keys.
+are shuffled, and what to reject or remove comes back as a list of keys.
 """
 
 from __future__ import annotations
@@ -70,6 +70,10 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
 
+def _fails(measures: Column) -> Column:
+    return (measures["n_words"] < MIN_WORDS) | (100 * measures["n_repeat_words"] > MAX_REPEAT_PERCENT * measures["n_words"])
+
+
 def text_rules(documents: DataFrame, *, text: str = "text") -> DataFrame:
     """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` and ``base_failed``.
 
@@ -85,7 +89,7 @@ def text_rules(documents: DataFrame, *, text: str = "text") -> DataFrame:
             .withColumn("n_symbols", (F.length(whole) - F.length(F.regexp_replace(whole, f"[{SYMBOLS}]+", ""))).cast("bigint"))
             .withColumn("n_dup_lines", _let(_lines(whole), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint"))
             .withColumn("n_repeat_words", F.col("measures_.n_repeat_words"))
-            .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
+            .withColumn("base_failed", _fails(F.col("measures_")))
             .drop("measures_"))
 
 
@@ -137,10 +141,12 @@ def host_key(host: Column) -> Column:
     return F.coalesce(host.cast("string"), F.lit("\x00"))
 
 
-def depleted_texts(documents: DataFrame, *, text: str = "text", host: str = "source", max_documents: int = MAX_DOCUMENTS,
-                   min_left_percent: int = MIN_LEFT_PERCENT) -> DataFrame:
-    """``(host, key)`` of the texts that boilerplate lines leave too little of.
+def boilerplate(documents: DataFrame, *, text: str = "text", host: str = "source", max_documents: int = MAX_DOCUMENTS,
+                min_left_percent: int = MIN_LEFT_PERCENT) -> DataFrame:
+    """``(host, key, lines, depleted)`` of the texts with boilerplate lines.
 
+    ``lines`` are the places of these lines among the lines of the text that hold a word, from 0;
+    ``depleted`` tells whether they leave too little of it.
     Lines are compared in lower case, with white space joined and digits as 0.
     A line is boilerplate on a host if more than ``max_documents`` documents of the host have it,
     however many the host has.  Copies and near copies of a text count as one document,
@@ -167,14 +173,36 @@ def depleted_texts(documents: DataFrame, *, text: str = "text", host: str = "sou
               .filter(F.col("documents") > max_documents).select("host", "line"))
     # Copies of a text give the same lines at the same places, and are one text here.
     removed = (rows.join(common, ["host", "line"]).groupBy("host", "key", "at").agg(F.max(F.struct("n_words", "words")).alias("x"))
-               .groupBy("host", "key").agg(F.sum("x.words").alias("removed"), F.first("x.n_words").alias("n_words")))
+               .groupBy("host", "key").agg(F.sum("x.words").alias("removed"), F.first("x.n_words").alias("n_words"), F.collect_list("at").alias("lines")))
     left = F.col("n_words") - F.col("removed")
-    return removed.filter((100 * left < min_left_percent * F.col("n_words")) | (left < MIN_WORDS)).select("host", "key")
+    return removed.select("host", "key", "lines", ((100 * left < min_left_percent * F.col("n_words")) | (left < MIN_WORDS)).alias("depleted"))
+
+
+def depleted_texts(documents: DataFrame, **options) -> DataFrame:
+    """``(host, key)`` of the texts that boilerplate lines leave too little of; options as for ``boilerplate``."""
+    return boilerplate(documents, **options).filter("depleted").select("host", "key")
+
 
+def without_lines(text: Column, places: Column) -> Column:
+    """A text without some of its lines, given by their places among the lines that hold a word."""
 
-def apply_rules(documents: DataFrame, *, text: str = "text", host: str = "source") -> DataFrame:
-    """The documents that pass the rules within their text and aren't depleted, with their own columns."""
-    depleted = depleted_texts(documents, text=text, host=host)
+    def rest(lines: Column) -> Column:
+        worded = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(r"[^\x20\x09-\x0D]"), i)), lambda i: i.isNotNull())
+        gone = _let(worded, lambda found: F.transform(places, lambda at: F.get(found, at)))
+        return F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)), "\n")
+
+    return _let(F.split(text, "\n"), rest)
+
+
+def apply_rules(documents: DataFrame, *, text: str = "text", host: str = "source", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """The documents that pass the rules within their text and aren't depleted, without their boilerplate lines.
+
+    The rules within a text judge it as it came.  All other columns stay as they are.
+    """
+    found = boilerplate(documents, text=text, host=host, max_documents=max_documents).select(
+        F.col("host").alias("found_host_"), F.col("key").alias("found_key_"), F.col("lines").alias("found_lines_"), F.col("depleted").alias("depleted_"))
     key, at = text_key(documents[text]), host_key(documents[host])
-    kept = documents.join(depleted, (key == depleted["key"]) & (at == depleted["host"]), "left_anti")
-    return text_rules(kept, text=text).filter("not base_failed").select(documents.columns)
+    kept = documents.join(found, (key == F.col("found_key_")) & (at == F.col("found_host_")), "left").filter("depleted_ is null or not depleted_")
+    cleaned = F.when(F.col("found_lines_").isNull(), F.col(text)).otherwise(without_lines(F.col(text), F.col("found_lines_")))
+    passed = kept.filter(~_let(text_measures(F.coalesce(F.col(text), F.lit(""))), _fails))
+    return passed.select([cleaned.alias(c) if c == text else F.col(c) for c in documents.columns])

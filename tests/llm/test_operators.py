@@ -170,6 +170,15 @@ def test_boilerplate_of_a_large_host(spark):
     assert {r["doc_id"] for r in kept.collect()} >= set(range(20))
 
 
+def test_kept_texts_lose_boilerplate_lines(spark):
+    own = [_prose(i, 40).replace("\n", "") for i in range(60)]
+    rows = [(i, f"{a}\n\n  Page {i} of 99 \n \t\n{b}\n\npage 7  of 1\n", "h", "x") for i, (a, b) in enumerate(zip(own[::2], own[1::2]))]
+    rows += [(100, f"{own[0]}\nPage 1 of 99\n{own[1]}", None, "y")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_words string")
+    want = {(i, f"{a}\n\n \t\n{b}\n\n", "h", "x") for i, (a, b) in enumerate(zip(own[::2], own[1::2]))} | {rows[-1]}
+    assert {tuple(r) for r in line_rules.apply_rules(frame, max_documents=10).collect()} == want
+
+
 def test_licences(spark, docs, empty):
     rows = [(1, "Some prose.\nReleased under the MIT License."), (2, f"{_prose(1, 100)} Licensed under the Apache License, Version 2.0. {_prose(2, 100)}"),
             (3, "Released under the terms of the EUPL 1.2 license."), (4, "Er kommt mit dem Zug nach Hause."), (5, None)]
