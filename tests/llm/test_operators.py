@@ -243,3 +243,12 @@ def test_near_duplicate_classes(spark, docs, empty, piece):
         kept = near_duplicates.drop_near_duplicates(frame).collect()
         assert sorted(r["doc_id"] for r in kept if r["doc_id"] != 4) == sorted({c for *_, c in want} - {4})
         assert near_duplicates.near_duplicate_classes(empty).isEmpty()
+
+
+def test_near_duplicates_with_weighted_signatures(spark):
+    chorus = _prose(70, 12)
+    song = " ".join([_prose(71, 80), *[chorus] * 6])
+    rows = [(1, song), (2, song.replace(" ", " new ", 1)), (3, _prose(72, 80)), (4, None), (5, song)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = near_duplicates.near_duplicate_classes(frame, weighted=True).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 1}
