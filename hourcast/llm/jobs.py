@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hourcast.llm import bpe, decontaminate, licences, line_rules, near_duplicates, ngram_model, quality_model, sharding, token_counts, url_rules
+from hourcast.llm import bpe, decontaminate, licences, line_rules, near_duplicates, ngram_model, quality_model, repeats, sharding, token_counts, url_rules
 
 SHARDS = 24
 MAX_TOKENS = 1024
@@ -93,3 +93,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document its class of near copies, named by the least doc_id in it."""
     return near_duplicates.near_duplicate_classes(_read(spark, data_dir, "documents")).select("doc_id", "class_id")
+
+
+def unique_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document how much of it repeats strings of 200 bytes found elsewhere, and a digest of the rest."""
+    cut = repeats.remove_repeats(_read(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
