@@ -37,12 +37,12 @@ from hourcast.llm.wordhash import from_planes, mix, text_bytes, to_planes
 
 MIN_BYTES = 200
 #: Length of the grams that anchors are chosen from.
-GRAM_BYTES = 40
+GRAM_BYTES = 64
 CHUNK_BYTES = 4 << 20
 #: Entries that one task holds as levels.
 BUCKET_ENTRIES = 2_000_000
 
-_BLOCK = 1 << 17
+_BLOCK = 1 << 15
 _BASE = 0x5851F42D4C957F2D
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _ELSEWHERE, _FIRST = 1, 2
@@ -156,11 +156,18 @@ class Text:
 
 
 def _cover(length: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Which of ``length`` places lie in at least one of the ranges."""
-    depth = np.bincount(start, minlength=length + 1) - np.bincount(end, minlength=length + 1)
+    """Which of ``length`` places lie in at least one of the ranges; no two begin or end together."""
+    depth = np.zeros(length + 1, np.int32)
+    depth[start] += 1
+    depth[end] -= 1
     return np.cumsum(depth[:length]) > 0
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+
+
 def _pack(batches: Iterator[pa.RecordBatch], min_bytes: int, gram: int, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """One row per chunk: its documents, its texts, and its different anchors and runs in order."""
     chunk = (TaskContext.get().partitionId() << 32) + 1
@@ -172,7 +179,7 @@ def _pack(batches: Iterator[pa.RecordBatch], min_bytes: int, gram: int, chunk_by
             part = batch.slice(first, last - first)
             raw, at = text_bytes(part["text"])
             _, _, anchor, run, twice = Text(raw, at, min_bytes).runs(gram)
-            runs = np.unique(run)
+            runs = _distinct(run)
             # The run that an anchor has here; 0 if it has several, or one that may repeat strings itself.
             order = np.lexsort([np.where(twice, np.uint64(0), run), anchor])
             anchors, begin = np.unique(anchor[order], return_index=True)
@@ -235,7 +242,7 @@ def _read(chunk: pa.Table, min_bytes: int) -> tuple[Text, np.ndarray]:
 
 
 def _resolve(chunk: pa.Table, answers: pa.Table, min_bytes: int, gram: int) -> pa.Table:
-    """What is known after the first step: places where a repeated string begins, places still open, and the strings to look up."""
+    """What is known after the first step: where a repeated string surely begins, and where strings are to be looked up."""
     text, _ = _read(chunk, min_bytes)
     start, end, anchor, run, _ = text.runs(gram)
     states = _states(answers)
@@ -246,16 +253,17 @@ def _resolve(chunk: pa.Table, answers: pa.Table, min_bytes: int, gram: int) -> p
     mixed = states.get("anchors", none)[np.unique(anchor, return_inverse=True)[1]] & _ELSEWHERE > 0
     asked = mixed & (state & _FIRST > 0)
     length = len(text.begins)
-    known = _cover(length, start[repeated], end[repeated])
-    wanted = _cover(length, start[asked], end[asked])
-    strings, which, times = np.unique(text.strings(wanted), return_inverse=True, return_counts=True)
-    # A string that occurs twice in this chunk needs no answer, but others may need it.
-    at = np.flatnonzero(wanted)
-    known[at[times[which] > 1]] = True
-    still = ~known[at]
-    return pa.table({"chunk": chunk["chunk"], "known": [pa.compress(np.packbits(known).tobytes(), "zstd", asbytes=True)], "open": [at[still].astype(np.int64).tobytes()],
-                     "which": [which[still].astype(np.int64).tobytes()], "strings": [to_planes(strings)]},
-                    pa.schema({"chunk": pa.int64(), "known": pa.binary(), "open": pa.binary(), "which": pa.binary(), "strings": pa.binary()}))
+    known, wanted = _cover(length, start[repeated], end[repeated]), _cover(length, start[asked], end[asked])
+    return pa.table({"chunk": chunk["chunk"], "known": [_bits(known)], "wanted": [_bits(wanted)], "strings": [to_planes(_distinct(text.strings(wanted)))]},
+                    pa.schema({"chunk": pa.int64(), "known": pa.binary(), "wanted": pa.binary(), "strings": pa.binary()}))
+
+
+def _bits(flags: np.ndarray) -> bytes:
+    return pa.compress(np.packbits(flags).tobytes(), "zstd", asbytes=True)
+
+
+def _flags(data: bytes, length: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(pa.decompress(data, -(-length // 8), "zstd"), np.uint8), count=length).astype(bool)
 
 
 def _cut(chunk: pa.Table, found: pa.Table, min_bytes: int) -> pa.Table:
@@ -263,10 +271,10 @@ def _cut(chunk: pa.Table, found: pa.Table, min_bytes: int) -> pa.Table:
     text, at = _read(chunk, min_bytes)
     length = len(text.raw)
     step = found.filter(pc.is_valid(found["known"]))
-    repeated = np.unpackbits(np.frombuffer(pa.decompress(step["known"][0].as_py(), -(-length // 8), "zstd"), np.uint8), count=length).astype(bool)
+    repeated, wanted = (_flags(step[c][0].as_py(), length) for c in ("known", "wanted"))
     state = _states(found.filter(pc.is_valid(found["state"]))).get("strings", np.zeros(0, np.uint8))
-    place, which = (np.frombuffer(step[c][0].as_py(), np.int64) for c in ("open", "which"))
-    repeated[place[state[which] & _ELSEWHERE > 0]] = True
+    _, which, times = np.unique(text.strings(wanted), return_inverse=True, return_counts=True)
+    repeated[wanted] |= ((state & _ELSEWHERE > 0) | (times > 1))[which]
     begin = np.flatnonzero(repeated)
     removed = _cover(length, begin, begin + min_bytes)
     inside = np.concatenate([[False], removed, [False]])
@@ -304,7 +312,7 @@ def remove_repeats(documents: DataFrame, *, text: str = "text", min_bytes: int =
     texts = chunks.select("chunk", "ids", "places", "data")
     answers = _look_up(chunks, {"anchors": "own", "runs": None}, bucket_entries)
     steps = stored(texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        lambda a, b: _resolve(a, b, min_bytes, gram), "chunk bigint, known binary, open binary, which binary, strings binary"), "steps")
+        lambda a, b: _resolve(a, b, min_bytes, gram), "chunk bigint, known binary, wanted binary, strings binary"), "steps")
     found = steps.drop("strings").unionByName(_look_up(steps, {"strings": None}, bucket_entries), allowMissingColumns=True)
     return texts.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
         lambda a, b: _cut(a, b, min_bytes), f"doc_id {id_type}, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary")
