@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.functions.calendar import weekday, with_nonwork_flag
+from hourcast.functions.calendar import calendar_parts, with_nonwork_flag
 
 N_LAGS = 24
 HORIZON = 24
@@ -22,9 +22,10 @@ CALENDAR = ["weekend", "month", "weekday", "hour"]
 FEATURES = CALENDAR + LAGS
 
 
-def calendar_columns(ts: str = "date_start") -> list:
-    return [F.month(ts).cast("int").alias("month"), weekday(ts).alias("weekday"),
-            F.hour(ts).cast("int").alias("hour")]
+def calendar_columns(ts: str = "date_start", parts: tuple[str, ...] = ("month", "weekday", "hour")) -> list:
+    """Calendar attributes of ``ts``: any of those in ``calendar_parts``."""
+    found = calendar_parts(ts)
+    return [found[part].alias(part) for part in parts]
 
 
 def block_rows(hourly: DataFrame, cols: dict[str, str], target_hour: int = 0, n_lags: int = N_LAGS,
@@ -62,14 +63,15 @@ def block_rows(hourly: DataFrame, cols: dict[str, str], target_hour: int = 0, n_
 
 
 def feature_table(dense: DataFrame, calendar: DataFrame, target_hour: int = 0,
-                  n_lags: int = N_LAGS, horizon: int = HORIZON, rolling: int | None = None) -> DataFrame:
+                  n_lags: int = N_LAGS, horizon: int = HORIZON, rolling: int | None = None,
+                  parts: tuple[str, ...] = ("month", "weekday", "hour")) -> DataFrame:
     """Complete feature rows at hour ``target_hour`` of every day.
 
     A row exists only when all lags and targets are known facts; lags and
     targets come from 24-hour blocks (``block_rows``), then the calendar lookup
     (broadcast, one row per day) follows.  ``rolling`` adds ``rolling_mean`` and
     ``rolling_std`` (sample deviation) of so many hours before the origin, which
-    must all be known too.
+    must all be known too.  ``parts`` are the calendar attributes, for example ``quarter`` and ``week`` besides the usual ones.
     """
     if rolling is not None and rolling <= 1:
         raise ValueError("rolling window needs more than one hour")
@@ -85,7 +87,7 @@ def feature_table(dense: DataFrame, calendar: DataFrame, target_hour: int = 0,
         rows = rows.withColumn("rolling_std", F.sqrt(squares / (rolling - 1)))
         extra = ["rolling_mean", "rolling_std"]
     rows = with_nonwork_flag(rows, calendar)
-    return rows.select("series_id", "date_start", "weekend", *calendar_columns(), *lags, *extra, *targets)
+    return rows.select("series_id", "date_start", "weekend", *calendar_columns(parts=parts), *lags, *extra, *targets)
 
 
 def append_origin(series: DataFrame, calendar: DataFrame, as_of: dt.datetime,

@@ -43,32 +43,33 @@ ACTUALS = [f"actual_{h}" for h in range(HORIZON)]
 MIN_TRAIN_ORIGINS = 2
 
 
-def _inputs(spark: SparkSession, data_dir: str, current: bool = False):
+def model_inputs(spark: SparkSession, data_dir: str, current: bool = False):
     store = st.input_table(spark, data_dir, "series_store", current)
     config = tables.read(spark, data_dir, "series_config").select("series_id")
     cal = sr.load_calendar(tables.read(spark, data_dir, "nonwork_days"))
     return sr.input_series(store).join(config, "series_id", "left_semi"), cal
 
 
-def origin_rows(values: DataFrame, cal: DataFrame, with_targets: bool = True) -> DataFrame:
+def origin_rows(values: DataFrame, cal: DataFrame, with_targets: bool = True, n_lags: int = len(LAGS)) -> DataFrame:
     """Feature rows at midnight origins from ``(series_id, date_start, y, clean)``.
 
     Lags and targets are transformed values ``y``; ``actual_h`` are the cleaned
-    facts.  Only complete rows are kept.
+    facts.  Only rows with 24 lags and all targets are kept; lags before these are null where unknown.
     """
     hourly = dense_series(values.select("series_id", "date_start", "y", "clean"), values=("y", "clean"))
     names = {"y": "target", "clean": "actual"} if with_targets else {"y": "target"}
-    blocks = block_rows(hourly, names, 0, lag_col="y")
+    blocks = block_rows(hourly, names, 0, n_lags, lag_col="y")
+    earlier = [f"lag_{i}" for i in range(len(LAGS) + 1, n_lags + 1)]
     keep = LAGS + (TARGETS + ACTUALS if with_targets else [])
-    rows = blocks.select("series_id", "origin", *keep).dropna(subset=keep)
+    rows = blocks.select("series_id", "origin", *keep, *earlier).dropna(subset=keep)
     rows = with_nonwork_flag(rows, cal, ts="origin")
     return rows.select("series_id", "origin", "weekend", F.month("origin").cast("int").alias("month"),
                        weekday("origin").alias("weekday"), F.hour("origin").cast("int").alias("hour"),
-                       *LAGS, *((TARGETS + ACTUALS) if with_targets else []))
+                       *LAGS, *earlier, *((TARGETS + ACTUALS) if with_targets else []))
 
 
 def monthly_frame(spark: SparkSession, data_dir: str, as_of: dt.datetime, n_period: int = 1,
-                  fit_scope: str = "history", current: bool = False) -> dict:
+                  fit_scope: str = "history", current: bool = False, n_lags: int = len(LAGS)) -> dict:
     """Cleaned, transformed feature rows of the monthly model, with its fitted artifacts.
 
     ``fit_scope`` chooses the hours the profile and Box-Cox λ are fitted on:
@@ -78,7 +79,7 @@ def monthly_frame(spark: SparkSession, data_dir: str, as_of: dt.datetime, n_peri
     """
     session.work_dir(spark)
     p = periods(as_of, n_period)
-    hist, cal = _inputs(spark, data_dir, current)
+    hist, cal = model_inputs(spark, data_dir, current)
     hist = hist.filter(F.col("date_start") < F.lit(p["end"]))
     fit_hours = hist if fit_scope == "history" else hist.filter(F.col("date_start") < F.lit(p["split"]))
     if fit_scope == "history":
@@ -90,7 +91,7 @@ def monthly_frame(spark: SparkSession, data_dir: str, as_of: dt.datetime, n_peri
     params = bc.boxcox_fit(fit_clean.withColumnRenamed("clean", "fact")).checkpoint()
     values = (cleaned.join(params, "series_id")
               .withColumn("y", boxcox("clean", "const", "best_lambda")))
-    rows = origin_rows(values, cal)
+    rows = origin_rows(values, cal, n_lags=n_lags)
     split = F.when(F.col("origin") < F.lit(p["split"]), "train").otherwise("test")
     rows = rows.withColumn("split", split).checkpoint()
     first = hist.groupBy("series_id").agg(F.min("date_start").alias("date_start_train"))
@@ -319,7 +320,7 @@ def backcast(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURRENT_AS
     """Predict every complete day of ``as_of``'s month so far with the saved monthly model."""
     art = ensure_artifacts(spark, data_dir, as_of, current)
     month = month_start(as_of)
-    hist, cal = _inputs(spark, data_dir, current)
+    hist, cal = model_inputs(spark, data_dir, current)
     recent = hist.filter((F.col("date_start") >= F.lit(month - dt.timedelta(hours=24)))
                          & (F.col("date_start") < F.lit(as_of)))
     values = _transformed(recent, art, cal)
@@ -344,7 +345,7 @@ def forecast_next_day(spark: SparkSession, data_dir: str, as_of: dt.datetime = C
     """
     art = ensure_artifacts(spark, data_dir, as_of, current)
     d = dt.datetime(as_of.year, as_of.month, as_of.day)
-    hist, cal = _inputs(spark, data_dir, current)
+    hist, cal = model_inputs(spark, data_dir, current)
     recent = hist.filter((F.col("date_start") >= F.lit(d - dt.timedelta(hours=24))) & (F.col("date_start") < F.lit(d)))
     values = _transformed(recent, art, cal)
     lags = [F.max(F.when(F.col("date_start") == F.lit(d - dt.timedelta(hours=i)), F.col("y"))).alias(f"lag_{i}")
