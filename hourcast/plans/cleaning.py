@@ -63,7 +63,7 @@ def replace_outliers_past_years(spark: SparkSession, data_dir: str, as_of: dt.da
 
 def save_profile(spark: SparkSession, data_dir: str, profile: DataFrame, version: dt.date) -> str:
     path = artifact_root(spark, data_dir, "profile_cleaning")
-    st.save_artifact(profile.withColumn("version", F.lit(version)), path)
+    st.save_artifact(profile.withColumn("version", F.lit(version)), path, key=())
     return path
 
 

@@ -183,7 +183,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def save_artifact(df: DataFrame, path: str, version_col: str = "version", key: tuple[str, ...] = ("series_id",)) -> None:
     """Write ``df`` partitioned by ``version``; rows saved earlier under other keys of a version stay.
 
-    Saving some series therefore never removes what is saved for the others.
+    Saving some series therefore never removes what is saved for the others.  With an
+    empty ``key`` the rows are the whole version and replace all of it.
     """
     spark = df.sparkSession
     if exists(spark, path):

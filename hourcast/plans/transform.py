@@ -22,7 +22,7 @@ def boxcox_fit(spark: SparkSession, data_dir: str, end: dt.datetime | None = Non
         return params
     path = artifact_root(spark, data_dir, "boxcox_params")
     version = end.strftime("%Y-%m-%dT%H") if end is not None else "all"
-    st.save_artifact(params.withColumn("version", F.lit(version)), path)
+    st.save_artifact(params.withColumn("version", F.lit(version)), path, key=())
     return st.load_artifact(spark, path, version).select("series_id", "n", "const", "best_lambda")
 
 

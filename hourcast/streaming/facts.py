@@ -1,34 +1,28 @@
 """Streaming hourly facts: distinct qualifying operations and monitoring sums.
 
 The batch jobs recompute the last 24 hours every hour.  Here the same facts are
-kept up to date by a stream: raw rows are enriched with static dimension
-tables (stream-static joins), repeated operations are dropped with watermarked
-state, and hourly tumbling windows are aggregated in update mode.  Each
-micro-batch lands in a sink table keyed by batch id (rewriting a batch after a
-restart replaces it, so nothing is counted twice), and the latest value of
-each hour is merged into the series store.  Operation rows loaded 24 hours or
+kept up to date by a stream.  Each micro-batch leaves what it contributes in a
+ledger, by day and batch: the distinct operations, or partial sums.  The facts of the hours that
+it touches are then added up from the ledger, of which only those days are read.  So the result depends neither on
+the order in which rows arrive nor on how they fall into batches, no clock is
+needed to decide what to remember, and a batch repeated after a restart replaces its own part and counts once.  The
+latest value of each hour is merged into the series store.  Operation rows loaded 24 hours or
 more after the start of their hour are diverted to a late-rows table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast import session
 from hourcast.operators.quality import late_flag
+from hourcast.operators.resample import safe_sum
 from hourcast.plans import store as st
 from hourcast.sources import extract, tables
 
-# Rows are accepted for 24 h after their hour starts.
-CORRECTION_HOURS = 24
-
-
-def watermark(config: DataFrame) -> str:
-    """How long operations are waited for: the correction window plus the largest offset between source and local clock."""
-    offset = config.agg(F.max(F.abs("offset_hours"))).first()[0]
-    return f"{CORRECTION_HOURS + (offset or 0)} hours"
-
 
 def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None, source: str | None):
     """Stream table ``name`` from ``source`` (a landing folder of arriving files), else the table file."""
@@ -64,20 +58,33 @@ def _latest_bounds(spark: SparkSession, root: str, before: int) -> DataFrame | N
     return spark.read.parquet(f"{root}/bounds/batch_id={max(ids)}") if ids else None
 
 
-def _sink_batch(spark: SparkSession, root: str, data_dir: str, zero_fill: bool):
-    """foreachBatch writer: batch rows to the sink, then their hours into the store.
+def _ledger_facts(ledger: DataFrame, batch_id: int, total: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Facts of all hours that a batch touches, from this and all earlier batches."""
+    ledger = ledger.filter(F.col("batch_id") <= batch_id)
+    touched = ledger.filter(F.col("batch_id") == batch_id).select("day", "series_id", "date_start").distinct()
+    days = [r["day"] for r in touched.select("day").distinct().collect()]
+    return total(ledger.filter(F.col("day").isin(days)).join(touched.drop("day"), ["series_id", "date_start"], "left_semi"))
+
+
+def _batch_writer(spark: SparkSession, root: str, data_dir: str, keep: Callable[[DataFrame], DataFrame],
+                  total: Callable[[DataFrame], DataFrame], zero_fill: bool) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer: what a batch contributes (``keep``) to the ledger, its hours' facts (``total``) to the sink and the store.
 
     With ``zero_fill``, hours a series newly spans (between its earlier first
     and last hour and this batch's) get 0 unless the batch counts them; a
     small per-series bounds table carries first and last hours between
-    batches, so a batch never re-reads the sink.  Rewriting a batch after a
-    restart replaces its sink and bounds folders.
+    batches, so a batch never re-reads the sink.  Repeating a batch after a
+    restart replaces its ledger, sink and bounds folders.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("series_id", F.col("window.start").alias("date_start"),
-                            F.col("fact").cast("double").alias("fact"), F.lit(batch_id).alias("batch_id"))
-        rows.write.mode("overwrite").parquet(f"{root}/sink/batch_id={batch_id}")
+        part = keep(batch).withColumn("day", F.date_format("date_start", "yyyy-MM-dd")).withColumn("batch_id", F.lit(batch_id))
+        # a day of all series is spread over several tasks
+        spread = F.pmod(F.xxhash64("series_id"), F.lit(st.SERIES_BUCKETS))
+        (part.repartition("day", spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").parquet(f"{root}/ledger"))
+        facts = _ledger_facts(spark.read.schema(part.schema).parquet(f"{root}/ledger"), batch_id, total).withColumn("batch_id", F.lit(batch_id))
+        facts.write.mode("overwrite").parquet(f"{root}/sink/batch_id={batch_id}")
         new = spark.read.parquet(f"{root}/sink/batch_id={batch_id}").select("series_id", "date_start", "fact")
         updates = new
         if zero_fill:
@@ -113,13 +120,14 @@ def latest_facts(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.max_by("fact", "batch_id").alias("fact")))
 
 
-def _run(query_df: DataFrame, spark: SparkSession, root: str, data_dir: str, zero_fill: bool,
-         name: str) -> None:
-    q = (query_df.writeStream.outputMode("update")
-         .option("checkpointLocation", f"{root}/checkpoint")
-         .foreachBatch(_sink_batch(spark, root, data_dir, zero_fill))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+def _run(rows: DataFrame, root: str, write: Callable[[DataFrame, int], None]) -> None:
+    (rows.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def _count_distinct(operations: DataFrame) -> DataFrame:
+    distinct = operations.select("series_id", "date_start", "ts", "oper_id").distinct()
+    return distinct.groupBy("series_id", "date_start").agg(F.count(F.lit(1)).cast("double").alias("fact"))
 
 
 def stream_hourly_facts(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -140,22 +148,14 @@ def stream_hourly_facts(spark: SparkSession, data_dir: str, root: str | None = N
     (late.select("series_id", "ts", "oper_id", "loaded_at").writeStream.format("parquet")
      .option("checkpointLocation", f"{root}/late_checkpoint").option("path", f"{root}/late")
      .trigger(availableNow=True).start().awaitTermination())
-    on_time = (q.filter(~late_flag())
-               .withWatermark("local_ts", watermark(config))
-               .dropDuplicates(["series_id", "ts", "oper_id", "local_ts"]))
-    counts = (on_time.groupBy("series_id", F.window("local_ts", "1 hour"))
-              .agg(F.count(F.lit(1)).alias("fact")))
-    _run(counts, spark, root, data_dir, zero_fill=True, name=None)
+    on_time = q.filter(~late_flag()).select("series_id", F.date_trunc("hour", "local_ts").alias("date_start"), "ts", "oper_id")
+    _run(on_time, root, _batch_writer(spark, root, data_dir, DataFrame.distinct, _count_distinct, zero_fill=True))
     return latest_facts(spark, root)
 
 
 def stream_metric_sums(spark: SparkSession, data_dir: str, root: str | None = None,
                        max_files: int | None = None, source: str | None = None) -> DataFrame:
-    """Run the monitoring-sample stream to the end of the available input and return hourly sums.
-
-    Sums need no state: each micro-batch saves its part, and parts are added up.
-    So no sample comes too late, and a batch repeated after a restart replaces its part.
-    """
+    """Run the monitoring-sample stream to the end of the available input and return hourly sums; no sample comes too late."""
     session.prepare(spark)
     root = root or f"{session.dataset_dir(spark, data_dir)}/streams/metric_sums"
     samples = _stream(spark, data_dir, "metric_samples", max_files, source)
@@ -164,22 +164,11 @@ def stream_metric_sums(spark: SparkSession, data_dir: str, root: str | None = No
             .select("series_id", F.date_trunc("hour", extract.shift_hours(extract.epoch_to_ts("epoch_s"), "offset_hours")).alias("date_start"),
                     "value"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy("series_id", "date_start").agg(F.coalesce(F.sum("value"), F.lit(0)).cast("double").alias("fact"))
-        part.write.mode("overwrite").parquet(f"{root}/sink/batch_id={batch_id}")
-        touched = spark.read.parquet(f"{root}/sink/batch_id={batch_id}").select("series_id", "date_start")
-        totals = total_sums(spark, root).join(touched, ["series_id", "date_start"], "left_semi")
-        table = st.store_table(spark, session.dataset_dir(spark, data_dir), data_dir)
-        table.update(totals, ["series_id", "date_start"], ["fact"], insert=True)
+    def add(column: str) -> Callable[[DataFrame], DataFrame]:
+        return lambda parts: parts.groupBy("series_id", "date_start").agg(safe_sum(column).alias("fact"))
 
-    (rows.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write)
-     .trigger(availableNow=True).start().awaitTermination())
-    return total_sums(spark, root)
-
-
-def total_sums(spark: SparkSession, root: str) -> DataFrame:
-    """Sum per series and hour over all micro-batches, in whatever order their samples came."""
-    return spark.read.parquet(f"{root}/sink").groupBy("series_id", "date_start").agg(F.sum("fact").alias("fact"))
+    _run(rows, root, _batch_writer(spark, root, data_dir, add("value"), add("fact"), zero_fill=False))
+    return latest_facts(spark, root)
 
 
 # Reference SQL (DuckDB dialect): the final result of each stream over the whole table.

@@ -7,11 +7,13 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hourcast import session
-from hourcast.operators import boxcox, features
-from hourcast.plans import facts, modelling
+from hourcast.operators import boxcox, features, resample
+from hourcast.plans import cleaning, facts, modelling, transform
 from hourcast.plans import store as st
+from hourcast.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +107,22 @@ def test_feature_rows_with_many_lags_and_rolling_columns(spark):
         assert [r[f"lag_{i}"] for i in range(1, 49)] == list(values[at - 48:at][::-1])
         assert [r[f"fact_{h}"] for h in range(30)] == list(values[at:at + 30])
         assert np.isclose(r["rolling_mean"], values[at - 60:at].mean()) and np.isclose(r["rolling_std"], values[at - 60:at].std(ddof=1))
+
+
+def test_a_sum_beyond_64_bits_stops_no_series(spark):
+    hour = dt.datetime(2025, 1, 1)
+    samples = spark.createDataFrame([("huge", hour, 2**62)] * 3 + [("other", hour, 2), ("other", hour, None)], "series_id string, local_ts timestamp, value bigint")
+    assert {r["series_id"]: r["fact"] for r in resample.sum_facts(samples).collect()} == {"huge": 3.0 * 2**62, "other": 2.0}
+
+
+def test_a_series_that_left_the_store_leaves_profile_and_parameters(spark, sf_dir, tmp_path):
+    for name in ("series_store", "nonwork_days"):
+        os.symlink(f"{sf_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    data = str(tmp_path)
+    jobs = (transform.boxcox_fit, cleaning.artifact_roundtrip)
+    before = [{r[0] for r in job(spark, data).select("series_id").distinct().collect()} for job in jobs]
+    gone = min(before[0])
+    rows = tables.read(spark, sf_dir, "series_store").filter(F.col("series_id") != gone)
+    os.unlink(tmp_path / "series_store.parquet")
+    rows.write.parquet(f"{data}/series_store.parquet")
+    assert [{r[0] for r in job(spark, data).select("series_id").distinct().collect()} for job in jobs] == [b - {gone} for b in before]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -82,3 +83,23 @@ def test_metric_sums_do_not_depend_on_the_order_of_arrival(spark, sf_dir, duck,
     stored = st.store_table(spark, session.dataset_dir(spark, data), data).read().withColumnRenamed("fact", "stored")
     joined = got.join(stored, ["series_id", "date_start"], "left")
     assert joined.filter(~F.col("stored").eqNullSafe(F.col("fact"))).isEmpty()
+
+
+def test_counts_do_not_depend_on_order_or_batches(spark, tmp_path):
+    """Series whose clocks are six hours apart, newest file first: each on-time operation counts once.  All rows are made up."""
+    start, ops = dt.datetime(2025, 3, 10), []
+    for i in range(96):
+        ts = start + dt.timedelta(hours=i)
+        for series in ("early", "late"):
+            ops += [(series, ts, f"{series}{i}", 1, "C", ts + dt.timedelta(hours=delay)) for delay in (0, i % 30)]
+    inputs = {"operations": ops, "contracts": [(1, 1, 2, start.date())], "products": [(1, 3, "p")], "excluded_codes": [("X", "")],
+              "series_config": [("early", "e", "operations", "count", -3, None), ("late", "l", "operations", "count", 3, None)], "series_store": []}
+    for name, rows in inputs.items():
+        spark.createDataFrame(rows, tables.SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    results = []
+    for batch_files in (1, 100):
+        folder, files = _land(spark, str(tmp_path), "operations", F.desc("loaded_at"), 6)
+        _stage(folder, files, 6)
+        found = streams.stream_hourly_facts(spark, str(tmp_path), root=str(tmp_path / f"stream{batch_files}"), max_files=batch_files, source=folder)
+        results.append(sorted(map(tuple, found.select("series_id", "date_start", "fact").collect())))
+    assert results[0] == results[1] == sorted((s, start + dt.timedelta(hours=i + shift), 1.0) for s, shift in (("early", -3), ("late", 3)) for i in range(96))
