@@ -28,11 +28,17 @@ BLOCK_CHARS = 10_000_000
 #: Characters of texts that a task compares at once, beyond one text.
 TEXT_CHARS = 1_000_000
 
+#: Places of q-grams in passages that are looked at together.
+HITS = 500_000
+
 _FILTER_BITS = 22
 
 
 class Passages(NamedTuple):
-    """Pieces of passages and where each of their q-grams occurs, in the order of the hashes."""
+    """Pieces of passages and where each of their q-grams occurs, in the order of the hashes.
+
+    A q-gram that a piece repeats has one entry for all neighbouring places, from ``place`` to ``last``.
+    """
 
     items: np.ndarray
     codes: list[np.ndarray]
@@ -42,6 +48,7 @@ class Passages(NamedTuple):
     begins: np.ndarray
     piece: np.ndarray
     place: np.ndarray
+    last: np.ndarray
     filter: np.ndarray
 
 
@@ -85,10 +92,14 @@ def index_passages(texts: list[str], q: int = Q, edit_rate: float = EDIT_RATE) -
     piece = np.repeat(np.arange(len(codes)), [len(g) for g in grams])
     place = np.concatenate([*[np.arange(len(g)) for g in grams], np.zeros(0, np.int64)]).astype(np.int64)
     order = np.argsort(flat, kind="stable")
-    distinct, begins = np.unique(flat[order], return_index=True)
+    flat, piece, place = flat[order], piece[order], place[order]
+    near = (flat[1:] == flat[:-1]) & (piece[1:] == piece[:-1]) & (np.diff(place) <= edits[piece[1:]] + 1)
+    first = np.flatnonzero(np.concatenate([[True] * bool(len(flat)), ~near]))
+    last = place[np.append(first[1:], len(flat)) - 1] if len(first) else place
+    distinct, begins = np.unique(flat[first], return_index=True)
     known = np.zeros(1 << _FILTER_BITS, bool)
     known[(distinct >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
-    return Passages(np.array(items, np.int64), codes, edits, size + 1 - q * (edits + 1), distinct, np.append(begins, len(flat)), piece[order], place[order], known)
+    return Passages(np.array(items, np.int64), codes, edits, size + 1 - q * (edits + 1), distinct, np.append(begins, len(first)), piece[first], place[first], last, known)
 
 
 def align(passage: np.ndarray, text: np.ndarray, edits: int, band: int) -> tuple[int, int] | None:
@@ -115,6 +126,36 @@ def align(passage: np.ndarray, text: np.ndarray, edits: int, band: int) -> tuple
     return int(cost[best]), len(passage) + best - edits
 
 
+def _expand(values: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """``values[i]``, ``values[i] + 1``, ..., ``times[i]`` numbers for each i."""
+    return np.repeat(values - np.cumsum(times) + times, times) + np.arange(times.sum())
+
+
+def _bands(at: np.ndarray, slot: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """Bands of diagonals of each piece (piece << 40 | band) and how many places of the text share a q-gram with it there.
+
+    A place counts once for a band, however often the piece repeats its q-gram, since an
+    alignment uses it once.  Places are worked through in portions, so memory doesn't grow with the number of hits.
+    """
+    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    total = np.cumsum(passages.begins[slot + 1] - passages.begins[slot])
+    first = 0
+    while first < len(at):
+        part = slice(first, max(first + 1, int(np.searchsorted(total, (total[first - 1] if first else 0) + HITS, "right"))))
+        times = passages.begins[slot[part] + 1] - passages.begins[slot[part]]
+        hit, place = _expand(passages.begins[slot[part]], times), np.repeat(at[part], times) + PIECE_CHARS
+        piece = passages.piece[hit]
+        step = passages.edits[piece] + 1
+        low, high = (place - passages.last[hit]) // step, (place - passages.place[hit]) // step
+        # Bands are two steps wide and begin at every step, so any k + 1 diagonals lie in one of them.
+        low = np.maximum(low - 1, 0)
+        band, new = np.unique(np.repeat(piece << 40, high - low + 1) | _expand(low, high - low + 1), return_counts=True)
+        keys, which = np.unique(np.concatenate([keys, band]), return_inverse=True)
+        counts = np.bincount(which, np.concatenate([counts, new]), len(keys)).astype(np.int64)
+        first = part.stop
+    return keys, counts
+
+
 def find_passages(texts: list[str], passages: Passages, q: int = Q) -> list[tuple[int, int, int, int]]:
     """``(text, item, end, edits)`` for each text and passage piece that it holds, at the best place."""
     codes = [code_points(t) for t in texts]
@@ -127,13 +168,7 @@ def find_passages(texts: list[str], passages: Passages, q: int = Q) -> list[tupl
     slot = np.minimum(np.searchsorted(passages.grams, grams[at]), len(passages.grams) - 1)
     known = passages.grams[slot] == grams[at]
     at, slot = at[known], slot[known]
-    times = passages.begins[slot + 1] - passages.begins[slot]
-    hit = np.repeat(passages.begins[slot] - np.cumsum(times) + times, times) + np.arange(times.sum())
-    piece, diagonal = passages.piece[hit], np.repeat(at, times) - passages.place[hit] + PIECE_CHARS
-    step = passages.edits[piece] + 1
-    low = diagonal // step
-    # Bands are two steps wide and begin at every step, so any k + 1 diagonals lie in one of them.
-    keys, counts = np.unique(np.concatenate([piece << 40 | low, piece << 40 | (low - 1)]), return_counts=True)
+    keys, counts = _bands(at, slot, passages)
     found: dict[tuple[int, int], tuple[int, int]] = {}
     for key in keys[counts >= passages.bound[keys >> 40]]:
         p, band = int(key >> 40), int(key & ((1 << 40) - 1))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, functions as F
 from hourcast.llm.components import connected_components
 from hourcast.llm.darts import signatures
 from hourcast.llm.scratch import stored
-from hourcast.llm.wordhash import hash_shingles, hash_words, mix
+from hourcast.llm.wordhash import hash_shingles, hash_words, mix, portions
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -41,8 +41,7 @@ HUBS = 256
 
 def _sign(batches: Iterator[pa.RecordBatch], weighted: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first in range(0, batch.num_rows, 256):
-            part = batch.slice(first, 256)
+        for part in portions(batch, "text", 256):
             runs = hash_shingles(hash_words(part["text"]), SHINGLE_WORDS)
             sets, counts = [], []
             for begin, end in zip(np.r_[0, runs.ends[:-1]], runs.ends):
@@ -117,23 +116,30 @@ def _link_hubs(table: pa.Table) -> pa.Table:
 def _link_pieces(members: DataFrame, labels: DataFrame, hubs: int) -> DataFrame:
     """Join the clusters of groups that lie in more than one piece; returns their ``(node, label)``.
 
-    Each step sends about ``hubs`` texts of every group to all pieces of the group.
-    The cluster that is largest at the start, its home, needs no hubs: a link to
-    it is found from the other side.
+    Each step sends about ``hubs`` texts of every group to all pieces of the group.  First come the
+    texts that name a cluster, one each, which joins most clusters of a large class at once; then
+    the others that still are outside.  The cluster that is largest at the start, its home, needs no hubs: a link to
+    it is found from the other side.  So the number of steps grows with the texts outside the largest class, not with its size.
     """
-    state = stored(members.join(labels, "node"), "pieces")
+    state = stored(members.join(labels, "node").withColumn("names", F.col("node") == F.col("label")), "pieces")
     sizes = state.groupBy("component", "label").agg(F.count("*").alias("n"))
-    groups = stored(sizes.groupBy("component").agg(F.max_by("label", F.struct("n", "label")).alias("home"), F.ceil(F.sum("n") / hubs).alias("steps")), "groups")
+    homes = stored(sizes.groupBy("component").agg(F.max_by("label", F.struct("n", "label")).alias("home")), "homes")
     pieces = stored(state.select("component", "piece").distinct(), "piece-list")
     columns = ["component", "piece", "hub", "label", "shingles"]
-    for step in range(groups.agg(F.max("steps")).first()[0] or 0):
-        sent = (state.join(groups, "component").filter((F.col("label") != F.col("home")) & (F.pmod(F.xxhash64("node"), "steps") == step))
-                .drop("piece").join(pieces, "component").withColumn("hub", F.lit(True)))
-        links = (state.withColumn("hub", F.lit(False)).select(columns).unionByName(sent.select(columns))
-                 .groupBy("component", "piece").applyInArrow(_link_hubs, "a binary, b binary"))
-        merged = stored(connected_components(links).toDF("label", "joined"), "merged")
-        state = stored(state.join(merged, "label", "left").withColumn("label", F.coalesce("joined", "label")).drop("joined"), "pieces")
-        groups = stored(groups.join(merged.withColumnRenamed("label", "home"), "home", "left").withColumn("home", F.coalesce("joined", "home")).drop("joined"), "homes")
+    for names in (True, False):
+        outside = state.join(homes, "component").filter((F.col("label") != F.col("home")) & (F.col("names") == names))
+        steps = stored(outside.groupBy("component").agg(F.ceil(F.count("*") / hubs).alias("steps")), "steps")
+        for step in range(steps.agg(F.max("steps")).first()[0] or 0):
+            sent = (state.join(homes, "component").join(steps, "component")
+                    .filter((F.col("label") != F.col("home")) & (F.col("names") == names) & (F.pmod(F.xxhash64("node"), "steps") == step)))
+            if sent.isEmpty():
+                continue
+            sent = sent.drop("piece").join(pieces, "component").withColumn("hub", F.lit(True))
+            links = (state.withColumn("hub", F.lit(False)).select(columns).unionByName(sent.select(columns))
+                     .groupBy("component", "piece").applyInArrow(_link_hubs, "a binary, b binary"))
+            merged = stored(connected_components(links).toDF("label", "joined"), "merged")
+            state = stored(state.join(merged, "label", "left").withColumn("label", F.coalesce("joined", "label")).drop("joined"), "pieces")
+            homes = stored(homes.join(merged.withColumnRenamed("label", "home"), "home", "left").withColumn("home", F.coalesce("joined", "home")).drop("joined"), "homes")
     return state.select("node", "label")
 
 

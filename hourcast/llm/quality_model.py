@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from hourcast.llm.scratch import stored
-from hourcast.llm.wordhash import hash_shingles, hash_words, text_bytes
+from hourcast.llm.wordhash import hash_shingles, hash_words, portions, text_bytes
 
 FEATURES = 200
 FOLDS = 3
@@ -105,8 +105,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, *, text: str = "text",
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
+            for part in portions(batch, "text", 1000):
                 rows = text_statistics(part["text"])
                 yield pa.record_batch({"doc_id": part["doc_id"], "statistics": pa.ListArray.from_arrays(
                     pa.array(np.arange(len(rows) + 1) * STATISTICS, pa.int32()), pa.array(rows.reshape(-1)))})
@@ -160,8 +159,7 @@ def score_quality(documents: DataFrame, model: QualityModel, *, text: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
+            for part in portions(batch, text, 1000):
                 raw = _fourier(text_statistics(part[text]), model.mean, model.scale) @ model.weights
                 yield pa.RecordBatch.from_arrays([*[part[c] for c in kept], pa.array(np.interp(raw, model.score_at, model.quality))], [*kept, column])
 

@@ -42,5 +42,8 @@ def shuffle_to_shards(documents: DataFrame, shards: int, *, text: str = "text",
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder ``shard=N`` per shard, its rows in the order of their slots over one or more files."""
-    sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write one folder ``shard=N`` per shard, its rows in the order of their slots over one or more files.
+
+    The random order is written down before rows move again, so a repeated task can't change it halfway.
+    """
+    stored(sharded, "order").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

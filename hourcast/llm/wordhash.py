@@ -7,6 +7,7 @@ tasks, machines and runs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -49,13 +50,27 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]], at - at[0]
 
 
+def portions(batch: pa.RecordBatch, text: str, rows: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts of at most ``rows`` rows and ``size`` bytes of text, or one longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < batch.num_rows:
+        fits = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + size, "right"))
+        last = min(max(fits, first + 1), first + rows)
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def hash_words(texts: pa.Array, lower: bool = False, block: int = 1 << 21) -> Words:
-    """Hash every word of every text; ``lower`` folds A-Z.  Memory is bounded by ``block`` bytes or one text."""
+    """Hash every word of every text; ``lower`` folds A-Z.  Memory beyond the hashes is bounded by ``block`` bytes or one word."""
     raw, at = text_bytes(texts)
     hashes, counts, first = [], [], 0
     while first < len(at) - 1:
         last = max(first + 1, int(np.searchsorted(at, at[first] + block, "right")) - 1)
-        h, n = _hash_block(raw[at[first]:at[last]], at[first:last + 1] - at[first], lower)
+        if at[last] - at[first] <= block:
+            h, n = _hash_block(raw[at[first]:at[last]], at[first:last + 1] - at[first], lower)
+        else:
+            h, n = _hash_long(raw[at[first]:at[last]], lower, block)
         hashes.append(h)
         counts.append(n)
         first = last
@@ -64,6 +79,21 @@ def hash_words(texts: pa.Array, lower: bool = False, block: int = 1 << 21) -> Wo
     return Words(np.concatenate(hashes), np.cumsum(np.concatenate(counts)))
 
 
+def _hash_long(raw: np.ndarray, lower: bool, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of one long text, in parts that end at white space."""
+    found, begin = [], 0
+    while begin < len(raw):
+        end = begin + block
+        while end < len(raw) and not _SPACE[raw[end:end + block]].any():
+            end += block
+        end = min(end, len(raw))
+        end += int(np.argmax(_SPACE[raw[end:end + block]])) if end < len(raw) else 0
+        found.append(_hash_block(raw[begin:end], np.array([0, end - begin]), lower)[0])
+        begin = end
+    hashes = np.concatenate(found)
+    return hashes, np.array([len(hashes)])
+
+
 def _hash_block(raw: np.ndarray, at: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of one block and the number of words of each text.
 
