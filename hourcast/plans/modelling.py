@@ -210,8 +210,8 @@ def monthly_tuning(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURR
     work = session.dataset_dir(spark, data_dir)
     tuning_t = st.trials_table(spark, work, data_dir, "tuning_trials")
     best_t = st.trials_table(spark, work, data_dir, "best_trials")
-    v = tuning_t.write(trials.upsert_trials(tuning_t.read(), res))
-    new_trials = tables.read_path(spark, tuning_t.path_of(v), "tuning_trials")
+    tuning_t.write(trials.upsert_trials(tuning_t.read(), res))
+    new_trials = tuning_t.read()
     names = res.select("model_name").distinct()
     kept = best_t.read().join(names, "model_name", "left_anti")
     winners = trials.best_trial(new_trials.join(names, "model_name", "left_semi"))

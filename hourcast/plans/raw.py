@@ -99,8 +99,8 @@ def operations_quality_report(spark: SparkSession, data_dir: str, quarantine: bo
     if quarantine:
         root = f"{session.dataset_dir(spark, data_dir)}/operations_quarantine"
         q = quality.quarantine_rows(classified)
-        # one version per run; readers take the newest complete one
-        q.write.mode("errorifexists").parquet(st.next_version_path(spark, root))
+        # one folder per run, named by its time
+        q.write.mode("errorifexists").parquet(f"{root}/{dt.datetime.now():%Y%m%dT%H%M%S%f}")
     return quality.operations_quality(classified)
 
 

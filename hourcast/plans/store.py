@@ -1,17 +1,22 @@
 """Versioned Parquet tables, keyed updates and artifacts.
 
 Parquet has no row-level update and a path must not be overwritten while the
-plan writing it still reads it.  A table is therefore a folder of numbered
-versions; a write produces the next version from a plan that reads
-the previous one, and readers take the newest version with a ``_SUCCESS``
-marker.  A table split by month writes only the months that an update touches;
-readers take each month from the newest version that has it.  Artifacts (profiles, Box-Cox parameters, models) are Parquet tables
+plan writing it still reads it.  So a write puts its rows into a new folder, and a
+small manifest names the folders that make up the table from then on.  Manifests are numbered; a
+new one appears in one step, and only if its number is free.  A write that stops
+midway is never seen, and of two writers that
+finish together one has to start again from what the other wrote.  A table split by month writes only the months that an
+update touches; its manifest takes the others from the one before.  Artifacts (profiles, Box-Cox parameters, models) are Parquet tables
 partitioned by ``version``; saving a version again overwrites only that
 partition (dynamic partition overwrite).
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +32,10 @@ def _fs(spark: SparkSession, path: str):
 
 #: Groups of series that are written apart within a month.
 SERIES_BUCKETS = 64
+#: How often an update starts again because another writer was faster.
+ATTEMPTS = 10
+#: Folders of tables that this process has written; only these may be removed.
+_written: set[str] = set()
 
 
 class ConcurrentWrite(RuntimeError):
@@ -34,7 +43,7 @@ class ConcurrentWrite(RuntimeError):
 
 
 class VersionedTable:
-    """A table stored as numbered versions under ``root``.
+    """A table stored under ``root``, with a numbered manifest for each version.
 
     ``base`` is the path read while no version has been written yet (the
     table as delivered by its source system).
@@ -45,60 +54,84 @@ class VersionedTable:
         self.spark, self.root, self.schema_name = spark, root.rstrip("/"), schema_name
         self.base, self.partition_by, self.seen = base, partition_by or [], None
 
-    def versions(self, complete: bool = True) -> list[int]:
-        """Version numbers present; with ``complete`` only those whose write finished (``_SUCCESS``)."""
-        p, fs = _fs(self.spark, self.root)
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if not name.startswith("v="):
-                continue
-            done = fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-            if done or not complete:
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def next_version(self) -> int:
-        """After every folder present, finished or not: a write that died half way is never reused."""
-        return (self.versions(complete=False) or [0])[-1] + 1
-
-    def path_of(self, version: int) -> str:
-        return f"{self.root}/v={version:06d}"
+    def versions(self) -> list[int]:
+        """Numbers of the versions that have a manifest."""
+        p, fs = _fs(self.spark, f"{self.root}/manifests")
+        names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(int(name[:-5]) for name in names if name.endswith(".json"))
+
+    def manifest(self, version: int) -> dict[str, str]:
+        """Folder of each month in a version; a table that isn't split has one folder, under an empty name."""
+        if not version:
+            return {}
+        p, fs = _fs(self.spark, self._manifest_path(version))
+        stream = fs.open(p)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/manifests/{version:08d}.json"
+
+    def _latest(self) -> int:
+        return (self.versions() or [0])[-1]
+
+    def _publish(self, version: int, folders: dict[str, str]) -> bool:
+        """Put a complete manifest in place in one step; False if another writer has taken the number."""
+        context = self.spark.sparkContext
+        jvm = context._jvm
+        draft, fs = _fs(self.spark, f"{self.root}/drafts/{uuid.uuid4().hex}")
+        target = jvm.org.apache.hadoop.fs.Path(self._manifest_path(version))
+        fs.mkdirs(target.getParent())
+        stream = fs.create(draft)
+        stream.write(bytearray(json.dumps(folders).encode()))
+        stream.close()
+        kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = context._gateway.new_array(kind, 1)
+        options[0] = kind.NONE
+        try:
+            jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), context._jsc.hadoopConfiguration()).rename(draft, target, options)
+        except Py4JJavaError as error:
+            if not fs.exists(target):
+                raise error
+            fs.delete(draft, False)
+            return False
+        return True
 
     def current_paths(self, months: list[str] | None = None) -> list[str]:
         """Folders that make up the table now; ``months`` (``yyyy-MM``) keeps those of some months."""
-        versions = self.versions()
-        if not versions:
+        latest = self._latest()
+        if not latest:
             return [self.base] if self.base else []
-        if not self.partition_by:
-            return [self.path_of(versions[-1])]
-        p, fs = _fs(self.spark, f"{self.root}/v=*/_part=*")
-        newest: dict[str, tuple[int, str]] = {}
-        for st in fs.globStatus(p):
-            path = st.getPath()
-            version, month = int(path.getParent().getName()[2:]), path.getName()[len("_part="):]
-            if version in versions and (months is None or month in months):
-                newest[month] = max(newest.get(month, (0, "")), (version, path.toString()))
-        return [path for _, path in newest.values()]
+        return [path for month, path in self.manifest(latest).items() if months is None or month in months]
 
     def read(self, months: list[str] | None = None) -> DataFrame:
         """The table now, or only some of its months once it has been written by month."""
-        self.seen = (self.versions() or [0])[-1]
+        self.seen = self._latest()
         if not self.seen and self.base is None:
             raise FileNotFoundError(self.root)
-        paths, schema = self.current_paths(months), tables.SCHEMAS[self.schema_name]
+        folders = self.manifest(self.seen) if self.seen else {"": self.base}
+        paths = [path for month, path in folders.items() if not self.seen or months is None or month in months]
+        schema = tables.SCHEMAS[self.schema_name]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def update(self, updates: DataFrame, key: list[str], set_cols: list[str], insert: bool = False) -> int:
-        """``keyed_update`` as the next version, reading and writing only the months of ``updates``."""
-        months = None
-        if self.partition_by and self.versions():
-            months = [r[0] for r in updates.select(self._month()).distinct().collect()]
-        return self.write(keyed_update(self.read(months), updates, key, set_cols, insert))
+        """``keyed_update`` as the next version, reading and writing only the months of ``updates``.
+
+        If another writer changes the same months meanwhile, the update is applied
+        again to what it wrote, so the changes of both stay.
+        """
+        months = [r[0] for r in updates.select(self._month()).distinct().collect()] if self.partition_by else None
+        for attempt in range(ATTEMPTS):
+            try:
+                return self.write(keyed_update(self.read(months), updates, key, set_cols, insert))
+            except ConcurrentWrite:
+                if attempt == ATTEMPTS - 1:
+                    raise
+        raise AssertionError("unreachable")
 
     def _month(self):
         return F.date_format(F.col(self.partition_by[0]), "yyyy-MM")
@@ -106,28 +139,49 @@ class VersionedTable:
     def write(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number.
 
-        In a table split by month, months without rows in ``df`` stay as they are.  Fails if another job has written a version since this object last read the
-        table, as its changes would be lost.
+        In a table split by month, months without rows in ``df`` stay as they are.  Fails if another job has changed any of
+        the written months since this object last read the table, as its changes would be lost.
         """
-        if self.seen not in (None, (self.versions() or [0])[-1]):
-            raise ConcurrentWrite(self.root)
-        v = self.next_version()
-        cols = [f.name for f in tables.SCHEMAS[self.schema_name].fields]
-        w = df.select(*cols)
+        seen, folder = self.seen, f"{self.root}/data/{uuid.uuid4().hex}"
+        w = df.select(*[f.name for f in tables.SCHEMAS[self.schema_name].fields])
         if self.partition_by:
             w = w.withColumn("_part", self._month())
             # a month of all series is spread over several tasks, each series in one of them
             spread = F.pmod(F.xxhash64(w.columns[0]), F.lit(SERIES_BUCKETS))
-            w.repartition("_part", spread).write.mode("errorifexists").partitionBy("_part").parquet(self.path_of(v))
+            w.repartition("_part", spread).write.mode("errorifexists").partitionBy("_part").parquet(folder)
+            p, fs = _fs(self.spark, f"{folder}/_part=*")
+            new = {st.getPath().getName()[len("_part="):]: st.getPath().toString() for st in fs.globStatus(p)}
         else:
-            w.write.mode("errorifexists").parquet(self.path_of(v))
-        return v
+            w.write.mode("errorifexists").parquet(folder)
+            new = {"": folder}
+        before = None if seen is None else self.manifest(seen)
+        while True:
+            latest = self._latest()
+            now = self.manifest(latest)
+            if before is not None and any(now.get(month) != before.get(month) for month in new):
+                _remove(self.spark, folder)
+                raise ConcurrentWrite(self.root)
+            if self._publish(latest + 1, now | new):
+                _written.update(new.values())
+                self.seen = latest + 1
+                return latest + 1
+
+    def remove_outdated(self, keep: int = 2) -> int:
+        """Remove the folders that none of the last ``keep`` versions uses, and return how many.
+
+        Only folders written by this process are removed; readers of older versions must have finished.
+        """
+        used = {path for version in self.versions()[-keep:] for path in self.manifest(version).values()}
+        outdated = {path for path in _written if f"{self.root}/data/" in path} - used
+        for path in outdated:
+            _remove(self.spark, path)
+        _written.difference_update(outdated)
+        return len(outdated)
 
 
-def next_version_path(spark: SparkSession, root: str) -> str:
-    """Folder of the next version of a free-form versioned table under ``root``."""
-    t = VersionedTable(spark, root, "series_store")
-    return t.path_of(t.next_version())
+def _remove(spark: SparkSession, folder: str) -> None:
+    p, fs = _fs(spark, folder)
+    fs.delete(p, True)
 
 
 def store_table(spark: SparkSession, work: str, data_dir: str) -> VersionedTable:

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 # Bumped whenever the meaning of saved tables or artifacts changes, so that
 # older derived data in a shared work folder is never read back.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
 
 UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

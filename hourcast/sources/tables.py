@@ -35,6 +35,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "products": _schema(("product_id", L), ("kind", I), ("name", S)),
     "excluded_codes": _schema(("code", S), ("note", S)),
     "metric_samples": _schema(("item_id", L), ("epoch_s", L), ("value", L)),
+    "metric_arrivals": _schema(("item_id", L), ("epoch_s", L), ("value", L), ("loaded_at", TS)),
     "incidents": _schema(("ticket", S), ("service", S), ("started", TS), ("ended", TS),
                          ("updated", TS), ("summary", S)),
     "service_map": _schema(("service", S), ("series_id", S)),

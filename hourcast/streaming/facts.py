@@ -130,6 +130,10 @@ def _count_distinct(operations: DataFrame) -> DataFrame:
     return distinct.groupBy("series_id", "date_start").agg(F.count(F.lit(1)).cast("double").alias("fact"))
 
 
+def _add_up(column: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy("series_id", "date_start").agg(safe_sum(column).alias("fact"))
+
+
 def stream_hourly_facts(spark: SparkSession, data_dir: str, root: str | None = None,
                         max_files: int | None = None, source: str | None = None) -> DataFrame:
     """Run the operations stream to the end of the available input and return hourly counts.
@@ -164,10 +168,26 @@ def stream_metric_sums(spark: SparkSession, data_dir: str, root: str | None = No
             .select("series_id", F.date_trunc("hour", extract.shift_hours(extract.epoch_to_ts("epoch_s"), "offset_hours")).alias("date_start"),
                     "value"))
 
-    def add(column: str) -> Callable[[DataFrame], DataFrame]:
-        return lambda parts: parts.groupBy("series_id", "date_start").agg(safe_sum(column).alias("fact"))
+    _run(rows, root, _batch_writer(spark, root, data_dir, _add_up("value"), _add_up("fact"), zero_fill=False))
+    return latest_facts(spark, root)
+
 
-    _run(rows, root, _batch_writer(spark, root, data_dir, add("value"), add("fact"), zero_fill=False))
+def stream_metric_sums_late(spark: SparkSession, data_dir: str, root: str | None = None,
+                            max_files: int | None = None, source: str | None = None) -> DataFrame:
+    """Hourly sums of samples as they arrive, each hour correctable until 24 hours after its start.
+
+    Samples that come later are set aside in the late-rows table and change no sum.
+    """
+    session.prepare(spark)
+    root = root or f"{session.dataset_dir(spark, data_dir)}/streams/metric_sums_late"
+    samples = _stream(spark, data_dir, "metric_arrivals", max_files, source)
+    series = extract.sum_series(tables.read(spark, data_dir, "series_config"))
+    rows = samples.join(series, "item_id", "inner").withColumn("ts", extract.epoch_to_ts("epoch_s"))
+    late = rows.filter(late_flag()).select("series_id", "item_id", "epoch_s", "value", "loaded_at")
+    (late.writeStream.format("parquet").option("checkpointLocation", f"{root}/late_checkpoint").option("path", f"{root}/late")
+     .trigger(availableNow=True).start().awaitTermination())
+    on_time = rows.filter(~late_flag()).select("series_id", F.date_trunc("hour", extract.shift_hours("ts", "offset_hours")).alias("date_start"), "value")
+    _run(on_time, root, _batch_writer(spark, root, data_dir, _add_up("value"), _add_up("fact"), zero_fill=False))
     return latest_facts(spark, root)
 
 
@@ -191,3 +211,12 @@ SELECT c.series_id,
        coalesce(sum(m.value), 0)::DOUBLE AS fact
 FROM metric_samples m JOIN series_config c ON c.item_id = m.item_id AND c.mode = 'sum' GROUP BY ALL
 """
+
+STREAM_METRIC_SUMS_LATE_SQL = """
+SELECT c.series_id,
+       date_trunc('hour', TIMESTAMP '1970-01-01' + to_seconds(m.epoch_s) + to_hours(c.offset_hours)) AS date_start,
+       sum(m.value)::DOUBLE AS fact
+FROM metric_arrivals m JOIN series_config c ON c.item_id = m.item_id AND c.mode = 'sum'
+WHERE m.loaded_at < date_trunc('hour', TIMESTAMP '1970-01-01' + to_seconds(m.epoch_s)) + INTERVAL 24 HOUR
+GROUP BY ALL
+"""

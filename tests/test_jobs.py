@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -126,3 +127,22 @@ def test_a_series_that_left_the_store_leaves_profile_and_parameters(spark, sf_di
     os.unlink(tmp_path / "series_store.parquet")
     rows.write.parquet(f"{data}/series_store.parquet")
     assert [{r[0] for r in job(spark, data).select("series_id").distinct().collect()} for job in jobs] == [b - {gone} for b in before]
+
+
+def test_writers_at_the_same_time_keep_each_others_changes(spark, tmp_path):
+    """Eight writers change one column each row; a folder without a manifest, left by a writer that stopped, is never read."""
+    hour, columns = dt.datetime(2025, 1, 1), "series_id string, date_start timestamp, fact double"
+    root = str(tmp_path / "store")
+
+    def table():
+        return st.VersionedTable(spark, root, "series_store", partition_by=["date_start"])
+
+    first = spark.createDataFrame([(str(i), hour, 0.0) for i in range(8)], columns).selectExpr("*", "cast(null as double) predict")
+    table().write(first)
+    first.write.parquet(f"{root}/data/stopped/_part=2025-01")
+    updates = [spark.createDataFrame([(str(i), hour, float(i + 1))], columns) for i in range(8)]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda rows: table().update(rows, ["series_id", "date_start"], ["fact"]), updates))
+    assert sorted((r["series_id"], r["fact"]) for r in table().read().collect()) == [(str(i), i + 1.0) for i in range(8)]
+    assert len(table().versions()) == 9
+    assert table().remove_outdated(keep=1) == 8 and table().read().count() == 8

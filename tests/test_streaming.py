@@ -103,3 +103,14 @@ def test_counts_do_not_depend_on_order_or_batches(spark, tmp_path):
         found = streams.stream_hourly_facts(spark, str(tmp_path), root=str(tmp_path / f"stream{batch_files}"), max_files=batch_files, source=folder)
         results.append(sorted(map(tuple, found.select("series_id", "date_start", "fact").collect())))
     assert results[0] == results[1] == sorted((s, start + dt.timedelta(hours=i + shift), 1.0) for s, shift in (("early", -3), ("late", 3)) for i in range(96))
+
+
+def test_late_samples_are_set_aside_whatever_the_batches(spark, sf_dir, duck, tmp_path):
+    want = duck.sql(streams.STREAM_METRIC_SUMS_LATE_SQL).df()
+    folder, files = _land(spark, sf_dir, "metric_arrivals", "loaded_at", 4)
+    _stage(folder, files, 2)
+    streams.stream_metric_sums_late(spark, sf_dir, root=str(tmp_path / "s"), max_files=1, source=folder)
+    _stage(folder, files, 4)
+    got = streams.stream_metric_sums_late(spark, sf_dir, root=str(tmp_path / "s"), max_files=2, source=folder)
+    assert_same(got.toPandas()[["series_id", "date_start", "fact"]], want)
+    assert not spark.read.parquet(str(tmp_path / "s" / "late")).isEmpty()

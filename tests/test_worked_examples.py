@@ -152,14 +152,3 @@ def test_keyed_update_and_upsert(spark):
     again = keyed_update(keyed_update(store, upd, ["series_id", "date_start"], ["fact"], insert=True), upd,
                          ["series_id", "date_start"], ["fact"], insert=True)
     assert again.count() == 3
-
-
-def test_unfinished_version_is_skipped_and_never_reused(spark):
-    import os
-    import tempfile
-
-    from hourcast.plans.store import VersionedTable
-    root = tempfile.mkdtemp(prefix="versions-")
-    t = VersionedTable(spark, root, "best_trials")
-    os.makedirs(os.path.join(root, "v=000001"))  # a write that died before finishing
-    assert t.versions() == [] and t.next_version() == 2
