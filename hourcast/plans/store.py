@@ -243,7 +243,7 @@ def save_artifact(df: DataFrame, path: str, version_col: str = "version", key: t
     spark = df.sparkSession
     if exists(spark, path):
         df = df.checkpoint()
-        saved = spark.read.parquet(path).withColumn(version_col, F.col(version_col).cast(df.schema[version_col].dataType))
+        saved = spark.read.schema(df.schema).parquet(path)  # nothing to infer it from if only empty results were saved
         kept = (saved.join(F.broadcast(df.select(version_col).distinct()), version_col, "left_semi")
                 .join(df.select(version_col, *key).distinct(), [version_col, *key], "left_anti"))
         df = df.unionByName(kept.select(df.columns)).checkpoint()  # the files read are replaced below

@@ -42,9 +42,17 @@ SCHEMAS: dict[str, T.StructType] = {
     "series_config": _schema(("series_id", S), ("title", S), ("source", S), ("mode", S),
                              ("offset_hours", I), ("item_id", L)),
     "nonwork_days": _schema(("day", DT), ("kind", S)),
+    "nonwork_days_past": _schema(("day", DT), ("kind", S)),
     "series_store": _schema(("series_id", S), ("date_start", TS), ("fact", D), ("predict", D)),
+    "series_archive": _schema(("series_id", S), ("date_start", TS), ("fact", D), ("exported", DT)),
     "tuning_trials": _schema(*TRIAL_FIELDS),
     "best_trials": _schema(*TRIAL_FIELDS),
+    # written by jobs only
+    "history_differences": _schema(("series_id", S), ("date_start", TS), ("fact", D), ("archived", D)),
+    "profile_sketches": _schema(("series_id", S), ("lot", DT), ("weekend", I), ("month", I), ("hour", I),
+                                ("fact_count", L), ("fact_sum", D), ("sketch", T.BinaryType())),
+    "profile_versions": _schema(("series_id", S), ("version", DT), ("weekend", I), ("month", I), ("hour", I), ("fact_count", L), ("fact_mean", D),
+                                ("fact_median", D), ("fact_q25", D), ("fact_q75", D), ("fact_q2", D), ("fact_q98", D), ("fact_q1", D), ("fact_q99", D)),
 }
 
 
