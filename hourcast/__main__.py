@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from hourcast.plans import cleaning, evaluation, facts, modelling, raw, series, transform
+from hourcast.plans import cleaning, evaluation, facts, history, modelling, raw, runs, series, transform
 from hourcast.streaming import facts as streams
 
-MODULES = [raw, series, cleaning, transform, evaluation, facts, modelling, streams]
+MODULES = [raw, series, cleaning, transform, evaluation, facts, history, modelling, runs, streams]
 
 
 def jobs() -> dict:

@@ -234,6 +234,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def finished_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders directly under ``root`` that were written completely, in order."""
+    p, fs = _fs(spark, f"{root}/*/_SUCCESS")
+    return sorted(found.getPath().getParent().toString() for found in fs.globStatus(p) or [])
+
+
 def save_artifact(df: DataFrame, path: str, version_col: str = "version", key: tuple[str, ...] = ("series_id",)) -> None:
     """Write ``df`` partitioned by ``version``; rows saved earlier under other keys of a version stay.
 

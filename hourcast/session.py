@@ -53,6 +53,19 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+class Branch(str):
+    """A data folder whose written tables are kept apart under a name.
+
+    Any job takes it in place of the folder's path: it reads the delivered tables, but
+    keeps stores, trials and models of its own and sees only those.
+    """
+
+    def __new__(cls, data_dir: str, name: str) -> Branch:
+        found = super().__new__(cls, data_dir)
+        found.name = name
+        return found
+
+
 def dataset_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder under the work folder for everything derived from the tables in ``data_dir``.
 
@@ -64,4 +77,5 @@ def dataset_dir(spark: SparkSession, data_dir: str) -> str:
     name = os.path.basename(data_dir.rstrip("/")) or "data"
     slug = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in name)
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    return f"{work_dir(spark)}/hourcast-v{LAYOUT_VERSION}/{slug}-{digest}"
+    branch = f"/branches/{data_dir.name}" if isinstance(data_dir, Branch) else ""
+    return f"{work_dir(spark)}/hourcast-v{LAYOUT_VERSION}/{slug}-{digest}{branch}"
