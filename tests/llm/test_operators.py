@@ -183,10 +183,30 @@ def test_licences(spark, docs, empty):
     rows = [(1, "Some prose.\nReleased under the MIT License."), (2, f"{_prose(1, 100)} Licensed under the Apache License, Version 2.0. {_prose(2, 100)}"),
             (3, "Released under the terms of the EUPL 1.2 license."), (4, "Er kommt mit dem Zug nach Hause."), (5, None)]
     found = licences.scan_licences(docs.select("doc_id", "text").unionByName(spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("doc_id", -F.col("doc_id"))))
-    assert {(r["doc_id"], r["family"]) for r in found.collect()} == {(-1, "mit"), (-2, "apache")}
+    assert {(r["doc_id"], r["family"]) for r in found.collect()} == {(-1, "mit"), (-2, "apache"), (-3, "eupl")}
     assert licences.scan_licences(empty).isEmpty()
 
 
+def test_licence_families_and_unlisted_licences():
+    model = licences.train_licences([_prose(i, 12) for i in range(300)])
+    wanted = {  # none of these wordings is one that the model learns from
+        "lgpl": "This module is distributed under the GNU Lesser General Public License, version 3.", "agpl": "Licensed under the AGPL-3.0", "isc": "Released under the terms of the ISC license",
+        "boost": "Distributed under the Boost Software License 1.0", "eclipse": "Available under the terms of the Eclipse Public License v2", "gpl": "SPDX-License-Identifier: GPL-3.0-or-later",
+        "public-domain": "The text is dedicated to the public domain under CC0 1.0", "unknown": "Released under the terms of the Zebra Licence, version 2.", "mit": "Available under the MIT License."}
+    ordinary = ["He got his driver's license under bad weather.", "The licence of the pub was extended in May.", "The Apache helicopter was released in version two.", "", _prose(7, 40)]
+    found = licences.classify_paragraphs([*wanted.values(), *ordinary], model)
+    assert {i: family for i, family, *_ in found} == dict(enumerate(wanted))
+    assert licences.classify_paragraphs([], model) == []
+
+
+def test_licence_model_depends_on_texts_only(spark, docs):
+    """Copies, the order of rows and the number of partitions don't change any probability."""
+    rows = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(-1, "Some prose.\nReleased under the MIT License.")], "doc_id bigint, text string"))
+    one = licences.scan_licences(rows.coalesce(1).orderBy("text"), ordinary=5).collect()
+    many = licences.scan_licences(rows.unionByName(rows).repartition(7), ordinary=5).distinct().collect()
+    assert one and sorted(one) == sorted(many)
+
+
 def test_shards(docs, empty, tmp_path):
     dealt = sharding.shuffle_to_shards(docs, 5, bucket_bytes=4000)
     rows = dealt.collect()
