@@ -65,6 +65,19 @@ def operations_quality(classified: DataFrame) -> DataFrame:
                                      ["n_rows"] + RULES + ["repeated", "late", "qualifying"]])
 
 
+def completeness_by_age(classified: DataFrame, series: DataFrame, max_age: int) -> DataFrame:
+    """Per series and age in hours, how many of all its qualifying operations were loaded that long after their hour ended."""
+    loaded = (classified.filter(~F.greatest(*[F.col(r) for r in RULES])).join(series.select("series_id"), "series_id", "left_semi")
+              .groupBy("series_id", "ts", "oper_id").agg(F.min("loaded_at").alias("loaded_at")))
+    since_end = F.unix_micros("loaded_at") - F.unix_micros(F.date_trunc("hour", "ts")) - F.lit(3_600_000_000)
+    age = F.greatest(F.floor(since_end / 3.6e9) + 1, F.lit(0))
+    counts = loaded.groupBy("series_id", F.least(age, F.lit(max_age + 1)).alias("age")).agg(F.count("*").alias("n"))
+    known = F.array(*[F.coalesce(F.sum(F.when(F.col("age") <= i, F.col("n"))), F.lit(0)) for i in range(max_age + 1)])
+    return (counts.groupBy("series_id").agg(F.sum("n").alias("total"), known.alias("by_age"))
+            .select("series_id", "total", F.posexplode("by_age").alias("age", "known"))
+            .select("series_id", "age", "known", "total", (F.col("known") / F.col("total")).alias("share")))
+
+
 def quarantine_rows(classified: DataFrame) -> DataFrame:
     """Rows failing at least one rule, with the names of the rules they fail."""
     reasons = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]), lambda x: x.isNotNull())

@@ -93,6 +93,17 @@ def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.best_trial(tables.read(spark, data_dir, "tuning_trials"))
 
 
+def model_drift(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURRENT_AS_OF) -> DataFrame:
+    """Error of this month's published forecasts beside the test error each model was chosen for; above 0 where it got worse."""
+    month = periods(as_of)["end"]
+    hours = (ps.store(spark, data_dir).filter((F.col("date_start") >= F.lit(month)) & (F.col("date_start") < F.lit(as_of)))
+             .dropna(subset=["fact", "predict"]).distinct())
+    live = (hours.groupBy("series_id").agg(F.count("*").alias("n_hours"), F.avg(F.abs(F.col("fact") - F.col("predict")) / (F.col("fact") + 1)).alias("live_mape"))
+            .withColumn("model_name", trials.model_name(F.col("series_id"), month)))
+    chosen = best_trial(spark, data_dir).select("model_name", F.col("mape_test").alias("test_mape"))
+    return live.join(chosen, "model_name", "left").select("series_id", "model_name", "n_hours", "live_mape", "test_mape", (F.col("live_mape") - F.col("test_mape")).alias("drift"))
+
+
 def best_params_lookup(spark: SparkSession, data_dir: str, as_of: dt.datetime = CURRENT_AS_OF) -> DataFrame:
     """This month's winning depth and iterations per configured series."""
     return trials.best_params(tables.read(spark, data_dir, "series_config"),
@@ -173,6 +184,14 @@ SELECT * EXCLUDE (rn) FROM (
   FROM (SELECT DISTINCT * FROM tuning_trials) WHERE mape_test IS NOT NULL) WHERE rn = 1
 """
 
+MODEL_DRIFT_SQL = f"""
+SELECT s.series_id, s.model_name, n_hours, live_mape, b.mape_test AS test_mape, live_mape - b.mape_test AS drift
+FROM (SELECT series_id, 'model_cb_' || series_id || '_01032025.cbm' AS model_name, count(*) AS n_hours, avg(abs(fact - predict) / (fact + 1)) AS live_mape
+      FROM (SELECT DISTINCT * FROM series_store WHERE date_start >= TIMESTAMP '2025-03-01' AND date_start < TIMESTAMP '2025-03-25' AND fact IS NOT NULL AND predict IS NOT NULL)
+      GROUP BY ALL) s
+LEFT JOIN ({BEST_TRIAL_SQL}) b USING (model_name)
+"""
+
 BEST_PARAMS_LOOKUP_SQL = """
 SELECT series_id, model_name, depth, iter FROM (
   SELECT c.series_id, b.model_name, b.depth, b.iter,

@@ -91,6 +91,12 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals(ops)
 
 
+def fact_completeness(spark: SparkSession, data_dir: str, max_age: int = 48) -> DataFrame:
+    """Share of each count series' operations loaded 0 to ``max_age`` hours after their hour ended, to judge the correction window."""
+    *inputs, config = _t(spark, data_dir, "operations", "contracts", "products", "excluded_codes", "series_config")
+    return quality.completeness_by_age(quality.classify_operations(*inputs), config.filter("mode = 'count'"), max_age)
+
+
 def operations_quality_report(spark: SparkSession, data_dir: str, quarantine: bool = True) -> DataFrame:
     """Per series counts of rows failing each extraction rule; failing rows go to quarantine."""
     ops, contracts, products, excluded = _t(spark, data_dir, "operations", "contracts", "products",
@@ -167,6 +173,18 @@ SELECT series_id, ts, oper_id, loaded_at,
 FROM operations WHERE loaded_at >= date_trunc('hour', ts) + INTERVAL 24 HOUR
 """
 
+FACT_COMPLETENESS_SQL = """
+WITH q AS (
+  SELECT o.series_id, o.ts, o.oper_id, min(o.loaded_at) AS loaded_at
+  FROM operations o
+  JOIN series_config c ON c.series_id = o.series_id AND c.mode = 'count'
+  JOIN contracts k ON k.contract_id = o.contract_id AND k.status IN (2, 3, 17)
+  JOIN products p ON p.product_id = k.product_id AND p.kind = 3
+  WHERE o.code IS NOT NULL AND o.code NOT IN (SELECT code FROM excluded_codes) GROUP BY ALL)
+SELECT series_id, age::INT AS age, count(*) FILTER (loaded_at < date_trunc('hour', ts) + to_hours(1 + age::INT)) AS known, count(*) AS total, known / total AS share
+FROM q, range(49) AS a(age) GROUP BY ALL
+"""
+
 OPERATIONS_QUALITY_SQL = """
 WITH r AS (
   SELECT o.*, k.contract_id IS NOT NULL AS found, k.status, p.kind,
