@@ -230,16 +230,11 @@ FROM (SELECT series_id, CASE WHEN date_start <= TIMESTAMP '2025-02-28 23:00' THE
 """
 
 APPEND_ORIGIN_SQL = f"""
-SELECT series_id, TIMESTAMP '2025-03-25' AS origin, (SELECT count(*) FROM nonwork_days WHERE day = DATE '2025-03-25') > 0
-       AS weekend_flag, 3 AS month, 1 AS weekday, 0 AS hour,
+SELECT series_id, TIMESTAMP '2025-03-25' AS origin, ((SELECT count(*) FROM nonwork_days WHERE day = DATE '2025-03-25') > 0)::INT AS weekend, 3 AS month, 1 AS weekday, 0 AS hour,
        {", ".join(f"max(fact) FILTER (date_start = TIMESTAMP '2025-03-25' - INTERVAL {i} HOUR) AS lag_{i}" for i in range(1, 25))}
 FROM ({_INPUT}) WHERE date_start >= TIMESTAMP '2025-03-24' AND date_start < TIMESTAMP '2025-03-25'
 GROUP BY series_id HAVING count(*) = 24
 """
-APPEND_ORIGIN_SQL = APPEND_ORIGIN_SQL.replace(
-    "(SELECT count(*) FROM nonwork_days WHERE day = DATE '2025-03-25') > 0\n       AS weekend_flag",
-    "((SELECT count(*) FROM nonwork_days WHERE day = DATE '2025-03-25') > 0)::INT AS weekend")
-
 _NAIVE_ALL = naive_sql("1970-01-01", "2025-03-24")
 
 SCORE_SUMMARY_SQL = f"""
