@@ -43,8 +43,9 @@ def boxcox_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boxcox_histogram(spark: SparkSession, data_dir: str, nbins: int = 20) -> DataFrame:
     s = ps.input_series(spark, data_dir)
-    y = bc.apply_params(s, bc.boxcox_fit(s))
-    return dg.histogram(y.select("series_id", "y"), "y", nbins)
+    # kept once: the histogram reads it several times, and each reading would sort all hours again in the same task
+    y = bc.apply_params(s, bc.boxcox_fit(s)).select("series_id", "y").checkpoint()
+    return dg.histogram(y, "y", nbins)
 
 
 def histogram(spark: SparkSession, data_dir: str, nbins: int = 20) -> DataFrame:

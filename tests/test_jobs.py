@@ -146,3 +146,11 @@ def test_writers_at_the_same_time_keep_each_others_changes(spark, tmp_path):
     assert sorted((r["series_id"], r["fact"]) for r in table().read().collect()) == [(str(i), i + 1.0) for i in range(8)]
     assert len(table().versions()) == 9
     assert table().remove_outdated(keep=1) == 8 and table().read().count() == 8
+
+
+def test_boxcox_histogram_doesnt_read_the_store_again(spark, data):
+    found = transform.boxcox_histogram(spark, data, nbins=5)
+    assert not found.inputFiles()
+    sizes = {row.series_id: row.n for row in found.groupBy("series_id").agg(F.sum("n").alias("n")).collect()}
+    hours = tables.read(spark, data, "series_store").filter("fact IS NOT NULL").groupBy("series_id").agg(F.count_distinct("date_start").alias("n"))
+    assert sizes == {row.series_id: row.n for row in hours.collect()}
