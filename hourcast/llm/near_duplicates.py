@@ -37,6 +37,19 @@ BAND_ROWS = 5
 PIECE_SHINGLES = 4_000_000
 #: Texts of a group in pieces that are compared with all its pieces in one step.
 HUBS = 256
+#: Shingles looked up at once, or those of one larger text.
+BLOCK = 1 << 18
+
+
+def _sets(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The shingles of each text, as views of the column's memory."""
+    found = []
+    for chunk in column.chunks:
+        _, offsets, data = chunk.buffers()
+        ends = np.frombuffer(offsets, np.int32)[chunk.offset:chunk.offset + len(chunk) + 1].tolist()
+        raw = np.frombuffer(data or b"", np.uint8)
+        found += [raw[begin:end].view(np.uint32) for begin, end in zip(ends, ends[1:])]
+    return found
 
 
 def _sign(batches: Iterator[pa.RecordBatch], weighted: bool) -> Iterator[pa.RecordBatch]:
@@ -64,7 +77,13 @@ def _sign(batches: Iterator[pa.RecordBatch], weighted: bool) -> Iterator[pa.Reco
 
 def _overlaps(hub: np.ndarray, values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Jaccard similarity of ``hub`` with each set; sets lie one after another in ``values`` and aren't empty."""
-    shared = np.add.reduceat(hub[np.minimum(np.searchsorted(hub, values), len(hub) - 1)] == values, starts, dtype=np.int64)
+    shared, ends, first = np.empty(len(starts), np.int64), starts + sizes, 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + BLOCK, "right")))
+        part = values[starts[first]:ends[last - 1]]
+        found = hub[np.minimum(np.searchsorted(hub, part), len(hub) - 1)] == part
+        shared[first:last] = np.add.reduceat(found, starts[first:last] - starts[first], dtype=np.int64)
+        first = last
     return shared / (len(hub) + sizes - shared)
 
 
@@ -91,7 +110,7 @@ def cluster(sets: list[np.ndarray], similarity: float) -> np.ndarray:
 def _cluster_piece(table: pa.Table) -> pa.Table:
     nodes = table["node"].to_pylist()
     order = sorted(range(len(nodes)), key=nodes.__getitem__)
-    sets = [np.frombuffer(x, np.uint32) for x in table["shingles"].to_pylist()]
+    sets = _sets(table["shingles"])
     label = cluster([sets[i] for i in order], SIMILARITY)
     return pa.table({"node": pa.array([nodes[i] for i in order], pa.binary()), "label": pa.array([nodes[order[i]] for i in label], pa.binary())})
 
@@ -99,7 +118,7 @@ def _cluster_piece(table: pa.Table) -> pa.Table:
 def _link_hubs(table: pa.Table) -> pa.Table:
     """Links between the clusters of a piece's texts and those of the hubs sent to it."""
     is_hub = np.array(table["hub"].to_pylist())
-    sets = [np.frombuffer(x, np.uint32) for x in table["shingles"].to_pylist()]
+    sets = _sets(table["shingles"])
     labels = np.array(table["label"].to_pylist(), object)
     own = np.array([i for i in np.flatnonzero(~is_hub) if len(sets[i])], int)
     found = set()

@@ -44,6 +44,14 @@ def test_a_long_text_has_the_same_words_in_parts():
         assert np.array_equal(whole.hashes, parts.hashes) and np.array_equal(whole.ends, parts.ends)
 
 
+def test_a_full_piece_is_compared_in_little_memory():
+    common = np.arange(400, dtype=np.uint32) * 7
+    sets = [np.sort(np.r_[common[:-1], np.uint32(10_000 + i)]) for i in range(10_000)]
+    piece = pa.table({"node": [i.to_bytes(4) for i in range(10_000)], "shingles": [x.tobytes() for x in sets]})
+    found, megabytes = _peak(lambda: near_duplicates._cluster_piece(piece))
+    assert set(found["label"].to_pylist()) == {bytes(4)} and megabytes < 50
+
+
 def test_steps_do_not_grow_with_a_class(spark, monkeypatch):
     """One class of 150 near copies over many pieces needs few steps, however few texts are sent in each."""
     rng, steps = random.Random(3), []
