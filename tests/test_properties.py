@@ -73,7 +73,7 @@ def test_boxcox_round_trip(spark, sf_dir):
 def test_boxcox_histogram_counts_all_hours(spark, sf_dir):
     h = transform.boxcox_histogram(spark, sf_dir).toPandas()
     n = series.input_series(spark, sf_dir).groupBy("series_id").count().toPandas().set_index("series_id")["count"]
-    assert (h.groupby("series_id").n.sum() == n.loc[h.series_id.unique()]).all()
+    assert (h.groupby("series_id").n.sum() == n.loc[sorted(h.series_id.unique())]).all()
 
 
 def test_flattened_values_equal_input_facts(spark, sf_dir):
