@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from hourcast.plans import evaluation, raw, series
+from hourcast.plans import evaluation, modelling, raw, series
 
 
 def plan_of(df) -> str:
@@ -40,3 +40,11 @@ def test_feature_rows_join_calendar_by_broadcast(spark, sf_dir):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     data_shuffles = [s for s in re.findall(r"Exchange hashpartitioning\(([^,)]*)", plan) if s.startswith("series_id")]
     assert len(data_shuffles) == 1
+
+
+def test_fits_read_the_cleaned_hours_instead_of_cleaning_again(spark, sf_dir, monkeypatch):
+    plans, fit = [], modelling.bc.boxcox_fit
+    monkeypatch.setattr(modelling.bc, "boxcox_fit", lambda hours: plans.append(plan_of(hours)) or fit(hours))
+    for scope in ("history", "train"):
+        modelling.monthly_frame(spark, sf_dir, modelling.CURRENT_AS_OF, fit_scope=scope)
+    assert len(plans) == 2 and not any("Window" in plan or "Join" in plan for plan in plans)
