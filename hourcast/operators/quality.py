@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourcast.sources.extract import QUALIFYING_PRODUCT_KIND, QUALIFYING_STATUSES
 
 LATE_AFTER_HOURS = 24  # an hour is refreshed for this long after it starts
+CONTRACT_PARTS = 16  # tasks among which the operations of one contract are spread while they are joined with it
 
 
 def late_flag(ts: str = "ts", loaded: str = "loaded_at") -> Column:
@@ -22,15 +23,24 @@ def late_arrivals(operations: DataFrame) -> DataFrame:
             .select("series_id", "ts", "oper_id", "loaded_at", delay.alias("delay_hours")))
 
 
+def with_contracts(operations: DataFrame, contracts: DataFrame, products: DataFrame) -> DataFrame:
+    """Raw operations with the status and the kind of product of their contract, if it is known.
+
+    A few contracts, and the operations without any, can hold a large share of all rows.  Every contract is
+    therefore joined in ``CONTRACT_PARTS`` copies, each with its part of the operations.
+    """
+    c = contracts.select("contract_id", "status", "product_id", F.lit(True).alias("_c_found"))
+    copies = (c.join(products.select("product_id", "kind"), "product_id", "left")
+              .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(CONTRACT_PARTS - 1)))))
+    part = F.pmod(F.xxhash64("oper_id", "ts"), F.lit(CONTRACT_PARTS)).cast("int")
+    return operations.withColumn("_part", part).join(copies, ["contract_id", "_part"], "left")
+
+
 def classify_operations(operations: DataFrame, contracts: DataFrame, products: DataFrame,
                         excluded: DataFrame) -> DataFrame:
     """Raw operations with one boolean column per extraction rule they fail."""
-    c = contracts.select("contract_id", "status", "product_id", F.lit(True).alias("_c_found"))
-    p = products.select("product_id", "kind")
-    cp = c.join(p, "product_id", "left")
     x = excluded.select("code").distinct().withColumn("_excluded", F.lit(True))
-    rows = (operations.join(cp, "contract_id", "left")
-            .join(x, "code", "left"))
+    rows = with_contracts(operations, contracts, products).join(x, "code", "left")
     found = F.coalesce(F.col("_c_found"), F.lit(False))
     return rows.select(
         "series_id", "ts", "oper_id", "contract_id", "code", "loaded_at",

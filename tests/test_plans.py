@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
+from hourcast.operators import quality
 from hourcast.plans import evaluation, modelling, raw, series
 
 
@@ -48,3 +52,25 @@ def test_fits_read_the_cleaned_hours_instead_of_cleaning_again(spark, sf_dir, mo
     for scope in ("history", "train"):
         modelling.monthly_frame(spark, sf_dir, modelling.CURRENT_AS_OF, fit_scope=scope)
     assert len(plans) == 2 and not any("Window" in plan or "Join" in plan for plan in plans)
+
+
+def test_operations_of_one_contract_are_spread_over_tasks(spark):
+    noon = dt.datetime(2025, 3, 1, 12)
+    operations = spark.range(400).select(
+        F.lit("a").alias("series_id"), F.lit(noon).alias("ts"), F.col("id").cast("string").alias("oper_id"),
+        F.when(F.col("id") < 200, 7).cast("long").alias("contract_id"), F.lit("x").alias("code"), F.lit(noon).alias("loaded_at"))
+    contracts = spark.createDataFrame([(7, 1, 2)], "contract_id long, product_id long, status int")
+    products = spark.createDataFrame([(1, 3)], "product_id long, kind int")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    old = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = quality.with_contracts(operations, contracts, products)
+        found = joined.groupBy("contract_id", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    for contract in (7, None):
+        rows = [r["count"] for r in found if r["contract_id"] == contract]
+        assert sum(rows) == 200 and max(rows) < 150
