@@ -17,6 +17,7 @@ One pass over a text from left to right carries the state and adds up logarithms
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from math import log10
 
 import numpy as np
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from hourcast.llm.scratch import stored
+from hourcast.llm.scratch import arrow_batches, stored
 from hourcast.llm.wordhash import from_planes, hash_words, mix, to_planes
 
 ORDER = 2
@@ -33,6 +34,12 @@ PRIOR = 20.0
 CHUNK_BYTES = 2 << 20
 #: Requests that one task adds up, in n-grams.
 BUCKET_GRAMS = 1_500_000
+#: Chunks whose texts are passed to Python together.
+CHUNKS_AT_ONCE = 4
+#: Tokens whose part of the model is built at once, or one longer text.
+PART_TOKENS = 1 << 15
+#: Bytes of text that are hashed at once.
+HASH_BYTES = 1 << 18
 
 _END = np.uint64(0x51ED270B9F1C3A55)
 
@@ -42,18 +49,20 @@ def _pack(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Re
     chunk = TaskContext.get().partitionId() << 32
     for batch in batches:
         size = np.cumsum([0 if n is None else n for n in batch["size"].to_pylist()])
-        first = 0
-        while first < batch.num_rows:
-            last = max(first + 1, int(np.searchsorted(size, (size[first - 1] if first else 0) + chunk_bytes, "right")))
+        if not len(size):
+            continue
+        n = max(1, round(size[-1] / chunk_bytes))  # of nearly equal sizes, so that no small rest is left
+        cuts = np.unique([0, *np.searchsorted(size, size[-1] * np.arange(1, n) / n) + 1, batch.num_rows]).tolist()
+        for first, last in pairwise(cuts):
             part = batch.slice(first, last - first)
-            words = hash_words(part["text"], lower=True)
+            words = hash_words(part["text"], lower=True, block=HASH_BYTES)
             hashes = np.insert(words.hashes, words.ends, _END)
             distinct, tokens = np.unique(hashes, return_inverse=True)
             row = {"ids": part["doc_id"], "train": part["train"], "ends": pa.array(words.ends + np.arange(1, part.num_rows + 1))}
             columns = {k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for k, v in row.items()}
             yield pa.record_batch({"chunk": pa.array([chunk]), **columns, "words": pa.array([to_planes(distinct)], pa.binary()),
                                    "tokens": pa.array([to_planes(tokens.astype(np.int32))], pa.binary())})
-            chunk, first = chunk + 1, last
+            chunk += 1
 
 
 def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,14 +103,14 @@ def _answer(table: pa.Table) -> pa.Table:
     lengths = table["length"].to_numpy()
     answers: list[bytes] = [b""] * len(lengths)
     tokens, types = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    grams, counts = table["grams"].to_pylist(), table["counts"].to_pylist()
+    grams, counts = ([x.as_buffer() for x in table[c]] for c in ("grams", "counts"))
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
         distinct, which = np.unique(np.concatenate([from_planes(grams[i], np.uint64) for i in rows]), return_inverse=True)
         total = np.bincount(which, np.concatenate([from_planes(counts[i], np.uint32) for i in rows]), len(distinct)).astype(np.int64)
         begin = 0
         for i in rows:
-            end = begin + len(grams[i]) // 8
+            end = begin + grams[i].size // 8
             answers[i], begin = to_planes(total[which[begin:end]]), end
         if length == 1:
             tokens[rows[0]], types[rows[0]] = total.sum(), (total > 0).sum()
@@ -109,7 +118,10 @@ def _answer(table: pa.Table) -> pa.Table:
 
 
 class Automaton:
-    """The states and arcs of the model that one chunk's texts can reach."""
+    """The states and arcs of the model that some texts can reach.
+
+    ``totals`` holds for each length the corpus count of the n-gram that ends at each position.
+    """
 
     def __init__(self, hashes: np.ndarray, tokens: np.ndarray, place: np.ndarray, totals: list[np.ndarray], n_tokens: int, n_types: int, prior: float) -> None:
         order, self.words = len(totals), int(tokens.max(initial=0)) + 1
@@ -117,8 +129,9 @@ class Automaton:
         self.fail, self.fail_weight = [0], [0.0]
         # State, count and probability of the n-gram of the last length that ends at each position.
         state, count, chance = np.zeros(len(tokens), np.int64), np.zeros(len(tokens), np.int64), np.zeros(len(tokens))
-        for length, ((at, _, first, which), total) in enumerate(zip(_grams(hashes, place, order), totals), 1):
+        for length, ((at, _, first, which), counts) in enumerate(zip(_grams(hashes, place, order), totals), 1):
             where = at[first]
+            total = counts[where]
             if length == 1:
                 context, p, used = np.zeros(len(where), np.int64), (total + 1) / (n_tokens + n_types + 1), np.ones(len(where), bool)
             else:
@@ -151,16 +164,24 @@ def _score(chunk: pa.Table, answers: pa.Table, n_tokens: int, n_types: int, orde
     totals = [np.concatenate([from_planes(t, np.int64) for k, _, t in found if k == length] or [np.zeros(0, np.int64)]) for length in range(1, order + 1)]
     row = chunk.to_pylist()[0]
     hashes, tokens, place = _read(row)
-    model = Automaton(hashes, tokens, place, totals, n_tokens, n_types, prior)
-    counts = totals[0][tokens]  # words are numbered in the order of their hashes
+    for length, (at, _, _, which) in enumerate(_grams(hashes, place, order)):
+        found, totals[length] = totals[length][which], np.zeros(len(tokens), np.int64)
+        totals[length][at] = found
+    counts = totals[0]
     base = np.log10((counts + 1) / (n_tokens + n_types + 1))
     ends = np.array(row["ends"])
     begins = np.concatenate([[0], ends[:-1]])
-    numbers = tokens.tolist()
+    scores, first = [], 0
+    while first < len(ends):
+        last = max(first + 1, int(np.searchsorted(ends, begins[first] + PART_TOKENS, "right")))
+        part = slice(begins[first], ends[last - 1])
+        model = Automaton(hashes[part], tokens[part], place[part], [t[part] for t in totals], n_tokens, n_types, prior)
+        scores += [model.score(tokens[a:b].tolist()) for a, b in zip(begins[first:last], ends[first:last])]
+        first = last
     return pa.table({
         "doc_id": chunk["ids"].combine_chunks().flatten(), "held_out": [not x for x in row["train"]],
         "n_tokens": ends - begins, "n_known": np.add.reduceat(counts > 0, begins, dtype=np.int64), "base_score": np.add.reduceat(base, begins),
-        "score": [model.score(numbers[a:b]) for a, b in zip(begins, ends)]})
+        "score": scores})
 
 
 def score_texts(documents: DataFrame, train: Column, *, text: str = "text", order: int = ORDER, prior: float = PRIOR,
@@ -176,12 +197,16 @@ def score_texts(documents: DataFrame, train: Column, *, text: str = "text", orde
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = documents.select("doc_id", whole.alias("text"), F.coalesce(train, F.lit(False)).alias("train"), F.octet_length(whole).alias("size"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    chunks = stored(rows.mapInArrow(lambda batches: _pack(batches, chunk_bytes),
-                                    f"chunk bigint, ids array<{id_type}>, train array<boolean>, ends array<bigint>, words binary, tokens binary"), "chunks")
+    spark = documents.sparkSession
+    with arrow_batches(spark, CHUNKS_AT_ONCE * chunk_bytes):
+        chunks = stored(rows.mapInArrow(lambda batches: _pack(batches, chunk_bytes),
+                                        f"chunk bigint, ids array<{id_type}>, train array<boolean>, ends array<bigint>, words binary, tokens binary"), "chunks")
     n = chunks.agg(F.sum(F.octet_length("tokens") / 4)).first()[0] or 0
     buckets = int(n * order // bucket_grams) + 1
-    answers = stored(chunks.mapInArrow(lambda batches: _request(batches, order, buckets), "bucket bigint, chunk bigint, length int, grams binary, counts binary")
-                     .groupBy("bucket").applyInArrow(_answer, "chunk bigint, length int, bucket bigint, totals binary, tokens bigint, types bigint"), "counts")
+    requests = chunks.select("chunk", "train", "ends", "words", "tokens").mapInArrow(
+        lambda batches: _request(batches, order, buckets), "bucket bigint, chunk bigint, length int, grams binary, counts binary")
+    with arrow_batches(spark, CHUNKS_AT_ONCE * chunk_bytes):
+        answers = stored(requests.groupBy("bucket").applyInArrow(_answer, "chunk bigint, length int, bucket bigint, totals binary, tokens bigint, types bigint"), "counts")
     n_tokens, n_types = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("types")).first())
     scored = chunks.groupBy("chunk").cogroup(answers.select("chunk", "length", "bucket", "totals").groupBy("chunk")).applyInArrow(
         lambda a, b: _score(a, b, n_tokens, n_types, order, prior),

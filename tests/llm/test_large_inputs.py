@@ -8,7 +8,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from hourcast.llm import near_duplicates, quality_model
+from hourcast.llm import near_duplicates, ngram_model, quality_model
 from hourcast.llm.decontaminate import find_passages, index_passages
 from hourcast.llm.wordhash import hash_words, portions
 
@@ -65,3 +65,18 @@ def test_steps_do_not_grow_with_a_class(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "connected_components", lambda edges: steps.append(1) or joined(edges))
     found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string"), piece_shingles=4000, hubs=10)
     assert {r["class_id"] for r in found.collect()} == {0} and len(steps) <= 3
+
+
+def test_a_chunk_is_packed_and_scored_in_little_memory(monkeypatch):
+    monkeypatch.setattr(ngram_model.TaskContext, "get", lambda: type("Task", (), {"partitionId": lambda self: 0})())
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(60_000)}" for _ in range(300)) for _ in range(1000)]
+    rows = pa.record_batch({"doc_id": range(1000), "text": texts, "train": [True] * 1000, "size": [len(t) for t in texts]})
+    (chunk,), packing = _peak(lambda: list(ngram_model._pack([rows], 2 << 20)))
+    table = pa.Table.from_batches([chunk])
+    hashes, _, place = ngram_model._read(table.to_pylist()[0])
+    totals = [np.bincount(which) for *_, which in ngram_model._grams(hashes, place, 2)]
+    answers = pa.table({"length": [1, 2], "bucket": [0, 0], "totals": [ngram_model.to_planes(t) for t in totals]})
+    scored, scoring = _peak(lambda: ngram_model._score(table, answers, len(hashes), len(totals[0]), 2, 20.0))
+    assert scored["n_known"].to_pylist() == [301] * 1000
+    assert packing < 40 and scoring < 75
