@@ -213,6 +213,15 @@ def test_constant_series_gets_lambda_one(spark):
     assert r.best_lambda == 1.0 and r.const == 5.0
 
 
+def test_boxcox_search_is_spread_over_tasks(spark, monkeypatch):
+    from hourcast.operators import boxcox as bc
+    df = spark.range(2000).selectExpr("concat('s', id % 40) series_id", "timestamp_seconds(3600 * id) date_start", "double(id * id % 97) fact")
+    used, search = [], bc._grid_pass
+    monkeypatch.setattr(bc, "_grid_pass", lambda z, *grid: used.append(z.select(F.spark_partition_id()).distinct().count()) or search(z, *grid))
+    assert bc.boxcox_fit(df).count() == 40
+    assert min(used) >= min(8, spark.sparkContext.defaultParallelism)
+
+
 def test_publish_scores_every_horizon_and_saves_models(spark, odd_dir):
     as_of = dt.datetime(2025, 3, 25)
     ids = [r.series_id for r in tables.read(spark, odd_dir, "series_config").select("series_id").collect()]
